@@ -97,3 +97,130 @@ def lead_sponsor_phase_summary(spark: SparkSession, root: str) -> DataFrame:
 def adverse_event_totals(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import analytics
     return analytics.adverse_event_totals(_t(spark, root, "reported_events"), _t(spark, root, "studies"))
+
+
+# --- XML registry ----------------------------------------------------------------
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.sources.xml import landed_documents, parse_documents
+    return parse_documents(landed_documents(_t(spark, root, "trial_xml")))
+
+
+def _accepted(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans.shred import accepted_documents
+    return accepted_documents(_parsed(spark, root))
+
+
+def scan_xml(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.sources.xml import scan_xml as scan
+    return scan(_t(spark, root, "trial_xml"))
+
+
+def xml_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_quarantine(_parsed(spark, root))
+
+
+def xml_trials(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_trials(_accepted(spark, root))
+
+
+def xml_participant_details(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_participant_details(_accepted(spark, root)).select(
+        "isrctn_id", "age_range", "lower_age_limit", "lower_age_unit", "upper_age_limit", "upper_age_unit",
+        "gender", "target_enrolment", "recruitment_start")
+
+
+def xml_participant_types(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_participant_types(_accepted(spark, root)).select("isrctn_id", "position", "participant_type")
+
+
+def xml_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_outcomes(_accepted(spark, root)).select(
+        "isrctn_id", "outcome_id", "outcome_type", "variable", "method", "timepoints")
+
+
+def xml_interventional_designs(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_interventional_designs(_accepted(spark, root))
+
+
+def xml_trial_purposes(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_trial_purposes(_accepted(spark, root)).select("isrctn_id", "position", "purpose")
+
+
+def xml_external_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_external_identifiers(_accepted(spark, root))
+
+
+def xml_secondary_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_secondary_identifiers(_accepted(spark, root))
+
+
+def xml_recruitment_countries(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_recruitment_countries(_accepted(spark, root)).select("isrctn_id", "position", "country")
+
+
+def xml_trial_centres(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_trial_centres(_accepted(spark, root)).select(
+        "isrctn_id", "centre_id", "rts_id", "name", "address", "city", "state", "country", "zip")
+
+
+def xml_ethics_committees(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_ethics_committees(_accepted(spark, root)).select(
+        "isrctn_id", "committee_id", "approval_status", "status_date", "committee_name", "committee_reference",
+        "city", "country", "email")
+
+
+def xml_conditions(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_conditions(_accepted(spark, root)).select(
+        "isrctn_id", "position", "description", "disease_class1", "disease_class2")
+
+
+def xml_interventions(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_interventions(_accepted(spark, root)).select(
+        "isrctn_id", "position", "description", "intervention_type", "phase", "drug_names")
+
+
+def xml_data_outputs(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_data_outputs(_accepted(spark, root)).select(
+        "isrctn_id", "output_id", "output_type", "artefact_type", "date_created", "peer_reviewed", "external_url",
+        "file_id", "file_length", "description")
+
+
+def xml_attached_files(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_attached_files(_accepted(spark, root)).select(
+        "isrctn_id", "file_id", "download_url", "name", "description", "is_public", "mime_type", "length")
+
+
+def xml_organizations(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_organizations(_accepted(spark, root)).select(
+        "isrctn_id", "org_id", "org_role", "organization_name", "sponsor_type", "ror_id", "commercial_status",
+        "fund_ref")
+
+
+def xml_contacts(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_contacts(_accepted(spark, root)).select(
+        "isrctn_id", "contact_id", "title", "forename", "surname", "orcid", "privacy", "city", "country",
+        "telephone", "email")
+
+
+def xml_contact_types(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import shred
+    return shred.xml_contact_types(_accepted(spark, root)).select("isrctn_id", "contact_id", "position", "contact_type")
