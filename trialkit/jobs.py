@@ -224,3 +224,149 @@ def xml_contacts(spark: SparkSession, root: str) -> DataFrame:
 def xml_contact_types(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
     return shred.xml_contact_types(_accepted(spark, root)).select("isrctn_id", "contact_id", "position", "contact_type")
+
+
+# --- ledger ----------------------------------------------------------------------
+
+def _run_ts():
+    from pyspark.sql import functions as F
+    return F.current_timestamp()
+
+
+def _write(df: DataFrame, name: str) -> str:
+    """Write a result table to a fresh folder below the shared checkpoint folder."""
+    from trialkit.session import scratch_path
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def ledger_status(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import ledger as L
+    return L.ledger_status(_t(spark, root, "load_ledger"))
+
+
+def ledger_seed(spark: SparkSession, root: str) -> DataFrame:
+    """Queue unseen source ids as pending; writes the new ledger and returns the counts."""
+    from trialkit.plans import ledger as L
+    new, counts = L.ledger_seed(_t(spark, root, "load_ledger"),
+                                L.seed_candidates(_t(spark, root, "studies"), _t(spark, root, "trial_xml")), _run_ts())
+    _write(new, "ledger")
+    return counts
+
+
+def ledger_select(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import ledger as L
+    return L.ledger_select(_t(spark, root, "load_ledger"), "pending", 500)
+
+
+def ledger_requeue(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import ledger as L
+    return L.ledger_requeue(_t(spark, root, "load_ledger"), "processing", None).select(
+        "source_record_id", "source_code", "status", "error_message", "created_at")
+
+
+def ledger_record(spark: SparkSession, root: str) -> DataFrame:
+    """Validate outstanding records against their sources and record the outcomes."""
+    from trialkit.plans import ledger as L
+    from trialkit.plans import shred
+    ledger = _t(spark, root, "load_ledger")
+    selected = L.ledger_select(ledger, "retry", 1 << 30)
+    outcomes = L.validation_outcomes(selected, C.registry_quarantine(_t(spark, root, "studies")),
+                                     shred.xml_quarantine(_parsed(spark, root)))
+    return L.ledger_record(ledger, outcomes, _run_ts())
+
+
+# --- profiling, lookups and reconciliation ----------------------------------------
+
+def _sources(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    return {n: _t(spark, root, n) for n in names}
+
+
+def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import profile as P
+    from trialkit.schemas import ALL_SOURCE_TABLES
+    from trialkit.sources.tables import table_path
+    tables = _sources(spark, root, ALL_SOURCE_TABLES)
+    stored = {n: spark.read.parquet(table_path(root, n)).schema for n in ALL_SOURCE_TABLES}
+    return P.profile_tables(spark, tables, stored)
+
+
+def preview_tables(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import profile as P
+    return P.preview_tables(_sources(spark, root, ["studies", "conditions", "sponsors", "facilities",
+                                                   "reported_events", "load_ledger"]), 5)
+
+
+def trial_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every trial's rows from every relational table, capped at 1,000 per table."""
+    from trialkit.plans import profile as P
+    from trialkit.schemas import RELATIONAL_TABLES
+    tables = _sources(spark, root, RELATIONAL_TABLES)
+    return P.trial_records(tables, tables["studies"], 1000)
+
+
+def cohort_sample(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import profile as P
+    return P.cohort_sample(_t(spark, root, "studies"), _t(spark, root, "result_groups"), 2)
+
+
+def nest_trial(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import profile as P
+    return P.nest_trial(_t(spark, root, "studies"), _t(spark, root, "sponsors"), _t(spark, root, "design_groups"),
+                        _t(spark, root, "interventions"), _t(spark, root, "facilities"))
+
+
+def trial_related_entities(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import profile as P
+    return P.trial_related_entities(_t(spark, root, "studies"), _t(spark, root, "sponsors"),
+                                    _t(spark, root, "overall_officials"), _t(spark, root, "facilities"),
+                                    _t(spark, root, "conditions"))
+
+
+def trial_site_counts(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import profile as P
+    return P.trial_site_counts(_t(spark, root, "studies"), _t(spark, root, "facilities"), _t(spark, root, "sponsors"),
+                               _t(spark, root, "design_groups"), _t(spark, root, "result_groups"))
+
+
+def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import reconcile as R
+    from trialkit.schemas import RELATIONAL_TABLES
+    return R.reconcile_counts(_sources(spark, root, RELATIONAL_TABLES))
+
+
+def reconcile_lookups(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import reconcile as R
+    from trialkit.schemas import RELATIONAL_TABLES
+    return R.reconcile_lookups(_sources(spark, root, RELATIONAL_TABLES))
+
+
+def snapshot_change_history(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import history
+    return history.snapshot_change_history(_t(spark, root, "studies"))
+
+
+def scan_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The 2026-06-01 snapshot of studies, exact repeats once, uncleaned."""
+    from trialkit.sources.tables import scan_snapshot as scan
+    return scan(spark, root, "2026-06-01", ["nct_id", "snapshot_date", "brief_title", "overall_status", "enrollment",
+                                            "last_update_submitted_date"])
+
+
+# --- cross-registry and lineage -------------------------------------------------
+
+def cross_registry_links(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import crossref
+    return crossref.cross_registry_links(_accepted(spark, root), _t(spark, root, "studies"))
+
+
+def cross_registry_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import crossref
+    return crossref.cross_registry_clusters(_accepted(spark, root), _t(spark, root, "studies"),
+                                            _t(spark, root, "trial_xml"))
+
+
+def raw_landing_hash(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import lineage
+    return lineage.raw_landing_hash(_t(spark, root, "trial_xml"))
