@@ -370,3 +370,25 @@ def cross_registry_clusters(spark: SparkSession, root: str) -> DataFrame:
 def raw_landing_hash(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import lineage
     return lineage.raw_landing_hash(_t(spark, root, "trial_xml"))
+
+
+# --- XML structure census ---------------------------------------------------------
+
+def xml_path_census(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import census
+    return census.xml_path_census(_t(spark, root, "trial_xml"))
+
+
+def xml_top_paths(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import census
+    return census.xml_top_paths(_t(spark, root, "trial_xml"), 10)
+
+
+def xml_value_samples(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import census
+    return census.xml_value_samples(_t(spark, root, "trial_xml"))
+
+
+def xml_union_template(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import census
+    return census.xml_union_template(_t(spark, root, "trial_xml"))
