@@ -121,9 +121,14 @@ def xml_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return shred.xml_quarantine(_parsed(spark, root))
 
 
+XML_TRIAL_SUMMARY = ["isrctn_id", "last_updated", "version", "is_visible_to_public", "title", "acronym",
+                     "plain_english_summary", "trial_types", "overall_end_date", "data_policy", "raw_xml"]
+
+
 def xml_trials(spark: SparkSession, root: str) -> DataFrame:
+    """The root trial table's identifying and descriptive columns (the full table has 37)."""
     from trialkit.plans import shred
-    return shred.xml_trials(_accepted(spark, root))
+    return shred.xml_trials(_accepted(spark, root)).select(*XML_TRIAL_SUMMARY)
 
 
 def xml_participant_details(spark: SparkSession, root: str) -> DataFrame:
@@ -392,3 +397,43 @@ def xml_value_samples(spark: SparkSession, root: str) -> DataFrame:
 def xml_union_template(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import census
     return census.xml_union_template(_t(spark, root, "trial_xml"))
+
+
+# --- whole loads ----------------------------------------------------------------
+
+def conform_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine and conform the snapshot into all model tables, written to a fresh run folder.
+
+    Returns the number of rows written per table.
+    """
+    from trialkit.plans import registry as R
+    from trialkit.schemas import RELATIONAL_TABLES
+    from trialkit.session import scratch_path
+    tables = _sources(spark, root, RELATIONAL_TABLES + ["load_ledger"])
+    return R.load_registry(spark, tables, scratch_path(spark, "registry"))
+
+
+def registry_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Seed unqueued trials, requeue interrupted ones, then load all outstanding trials in batches.
+
+    Returns the final ledger records of the relational source.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from trialkit.plans import incremental as I
+    from trialkit.plans import ledger as L
+    from trialkit.schemas import RELATIONAL_TABLES
+    from trialkit.session import scratch_path
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    tables = _sources(spark, root, RELATIONAL_TABLES)
+    state = scratch_path(spark, "registry-incremental")
+    candidates = tables["studies"].select(F.col("nct_id").alias("source_record_id")).distinct().withColumn(
+        "source_code", F.lit("ctgov"))
+    seeded, _ = L.ledger_seed(_t(spark, root, "load_ledger"), candidates, F.lit(run_ts).cast("timestamp"))
+    seeded.transform(I.requeue_interrupted).write.parquet(f"{state}/base_ledger")
+    base = spark.read.parquet(f"{state}/base_ledger")
+    log = I.run_incremental_load(spark, tables, base, f"{state}/log", batches=4, run_ts=run_ts)
+    return I.current_ledger(base, log).where(F.col("source_code") == "ctgov").select(
+        "source_record_id", "source_code", "status", "error_message")

@@ -97,15 +97,20 @@ def ledger_claim(ledger: DataFrame, selected: DataFrame, run_ts: Column) -> Data
         "processed_at", F.when(hit, run_ts).otherwise(F.col("updated_at")).alias("updated_at"))
 
 
-def ledger_record(ledger: DataFrame, outcomes: DataFrame, run_ts: Column) -> DataFrame:
+def ledger_record(ledger: DataFrame, outcomes: DataFrame, run_ts: Column | None = None,
+                  stamp_col: str | None = None) -> DataFrame:
     """Apply per-record outcomes `(source_code, source_record_id, ok, error_message)`.
 
     Success completes the record, stamps processed_at and clears the error;
     failure sets 'error' with the message cut to 500 characters.  Records
-    without an outcome are unchanged.
+    without an outcome are unchanged.  The stamp is `run_ts`, or the
+    outcome's own `stamp_col` when outcomes come from several runs.
     """
+    extra = [F.col(stamp_col).alias("_stamp")] if stamp_col else []
     o = outcomes.select("source_code", "source_record_id", F.col("ok").alias("_ok"),
-                        F.col("error_message").alias("_msg")).withColumn("_has", F.lit(True))
+                        F.col("error_message").alias("_msg"), *extra).withColumn("_has", F.lit(True))
+    if stamp_col:
+        run_ts = F.col("_stamp")
     j = ledger.join(o, ["source_code", "source_record_id"], "left")
     has = F.col("_has").isNotNull()
     ok = has & F.col("_ok")
