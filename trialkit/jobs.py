@@ -437,3 +437,36 @@ def registry_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     log = I.run_incremental_load(spark, tables, base, f"{state}/log", batches=4, run_ts=run_ts)
     return I.current_ledger(base, log).where(F.col("source_code") == "ctgov").select(
         "source_record_id", "source_code", "status", "error_message")
+
+
+# --- streams ----------------------------------------------------------------------
+
+def trial_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the studies table into the trial hub until drained; returns the final hub."""
+    from trialkit.session import scratch_path
+    from trialkit.sources.tables import stream_table
+    from trialkit.streaming import trials as S
+    state = scratch_path(spark, "trial-stream")
+    q = S.start_trial_upserts(stream_table(spark, root, "studies"), f"{state}/hub", f"{state}/checkpoint")
+    q.awaitTermination()
+    return S.stored_hub(spark, f"{state}/hub").select(
+        "primary_registry_id", "title", "status", "enrollment_planned", "enrollment_actual", "source_last_updated")
+
+
+def xml_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed documents through quarantine and shredding until drained; returns the final trials."""
+    from trialkit.session import scratch_path
+    from trialkit.sources.tables import stream_table
+    from trialkit.streaming import documents as S
+    state = scratch_path(spark, "xml-stream")
+    q = S.start_document_ingest(stream_table(spark, root, "trial_xml"), f"{state}/tables", f"{state}/checkpoint")
+    q.awaitTermination()
+    return S.stored_table(spark, f"{state}/tables", "trials").select("isrctn_id", "version", "title")
+
+
+def xml_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parse, quarantine and shred every landed document and record the ledger; rows per table."""
+    from trialkit.plans import xml_load
+    from trialkit.session import scratch_path
+    return xml_load.load_documents(spark, _t(spark, root, "trial_xml"), _t(spark, root, "load_ledger"),
+                                   scratch_path(spark, "xml-load"), _run_ts())

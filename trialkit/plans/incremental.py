@@ -68,14 +68,9 @@ def stored_model(log: BatchLog) -> dict[str, DataFrame]:
 
 
 def _batch_outcomes(selected: DataFrame, verdicts: DataFrame, run_id: str, run_ts) -> DataFrame:
-    """One outcome per selected record: accepted, rejected with a reason, or missing from the source."""
-    v = verdicts.groupBy(F.col("nct_id").alias("source_record_id")).agg(
-        F.max("accepted").alias("_acc"), F.min("reason").alias("_reason"))
-    j = selected.select(*LEDGER_KEY).join(v, "source_record_id", "left")
-    msg = (F.when(F.col("_acc").isNull(), F.lit("not found in source"))
-           .when(~F.col("_acc"), F.concat(F.lit("rejected: "), F.col("_reason"))))
-    return j.select(*LEDGER_KEY, F.coalesce(F.col("_acc"), F.lit(False)).alias("ok"), msg.alias("error_message"),
-                    F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp").alias("recorded_at"))
+    """One outcome per selected record, tagged with the run and its time."""
+    o = L.verdict_outcomes(selected, verdicts, "nct_id")
+    return o.select("*", F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp").alias("recorded_at"))
 
 
 def load_batch(spark: SparkSession, log: BatchLog, batch: int, tables: Mapping[str, DataFrame],

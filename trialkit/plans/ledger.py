@@ -155,3 +155,19 @@ def validation_outcomes(selected: DataFrame, registry_verdicts: DataFrame, xml_v
     msg = (F.when(F.col("_acc").isNull(), F.lit("not found in source"))
            .when(~F.col("_acc"), F.concat(F.lit("rejected: "), F.col("_reason"))))
     return j.select("source_code", "source_record_id", ok.alias("ok"), msg.alias("error_message"))
+
+
+def verdict_outcomes(selected: DataFrame, verdicts: DataFrame, id_col: str) -> DataFrame:
+    """Outcome per selected record from per-version verdicts `(id_col, accepted, reason)`.
+
+    A record succeeds when any of its versions is accepted; it fails with the
+    smallest rejection reason, or with 'not found in source' when its source
+    holds no version.
+    """
+    v = verdicts.groupBy(F.col(id_col).alias("source_record_id")).agg(
+        F.max("accepted").alias("_acc"), F.min("reason").alias("_reason"))
+    j = selected.select("source_code", "source_record_id").join(v, "source_record_id", "left")
+    msg = (F.when(F.col("_acc").isNull(), F.lit("not found in source"))
+           .when(~F.col("_acc"), F.concat(F.lit("rejected: "), F.col("_reason"))))
+    return j.select("source_code", "source_record_id", F.coalesce(F.col("_acc"), F.lit(False)).alias("ok"),
+                    msg.alias("error_message"))

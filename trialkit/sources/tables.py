@@ -66,3 +66,18 @@ def scan_snapshot(spark: SparkSession, root: str, snapshot_date: str, columns: I
     if columns is not None:
         snap = snap.select(*columns)
     return snap.distinct()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A source table read as a file stream with its declared schema.
+
+    The file stream source lists a folder; the path is given as a one-name
+    glob so that a table stored as a single file and one stored as a folder
+    of part files are both accepted.  Files landing later are picked up by
+    the next trigger.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema_of(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
