@@ -470,3 +470,48 @@ def xml_ingest(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.session import scratch_path
     return xml_load.load_documents(spark, _t(spark, root, "trial_xml"), _t(spark, root, "load_ledger"),
                                    scratch_path(spark, "xml-load"), _run_ts())
+
+
+# --- exports, codes and the XML registry in the unified model ------------------------
+
+EXPORT_TABLES = ["studies", "conditions", "sponsors", "facilities", "reported_events"]
+
+
+def export_sectioned_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every trial's rows of the exported tables as one sectioned CSV text per trial."""
+    from trialkit.plans import export
+    tables = _sources(spark, root, EXPORT_TABLES)
+    return export.export_sectioned_csv(tables, tables["studies"])
+
+
+def scan_sectioned_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory of every trial's sectioned export: tables, headers and row counts per file."""
+    from pyspark.sql import functions as F
+
+    from trialkit.plans import export
+    texts = export_sectioned_csv(spark, root).select(
+        F.concat(F.lit("trial_data_"), F.col("nct_id"), F.lit(".csv")).alias("file"), "text")
+    return export.scan_sectioned_csv(texts)
+
+
+def export_json(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed trials serialized as JSON records, with ids, explicit nulls and ISO dates."""
+    from trialkit.plans import export
+    from trialkit.plans import registry as R
+    trials = C.conform_trial(_t(spark, root, "studies"))
+    from pyspark.sql import functions as F
+    src = R.source_id(R.SOURCE_CODE)
+    with_ids = trials.select(R.trial_id(src, "primary_registry_id").alias("trial_id"), src.alias("source_id"), "*")
+    return export.export_json(with_ids, "trial_id").select(
+        "trial_id", F.col("json").alias("record"))
+
+
+def standard_codes(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans import codes
+    return codes.standard_codes(C.conform_trial(_t(spark, root, "studies")))
+
+
+def xml_to_unified(spark: SparkSession, root: str) -> DataFrame:
+    """The XML registry's trials as rows of the unified trial hub."""
+    from trialkit.plans import shred, unify
+    return unify.unify_xml(shred.shred_all(_accepted(spark, root)))["trial"]
