@@ -130,6 +130,22 @@ def _explode(docs: DataFrame, arr: Column, cols, position: bool = True) -> DataF
     return e.select(*out, *[c(F.col("_x")).alias(n) for n, c in cols])
 
 
+def _explode_tagged(docs: DataFrame, lists, cols) -> DataFrame:
+    """Explode several lists of one element type in a single pass.
+
+    `lists` is `[(array_column, tag), ...]`; each item keeps its 1-based
+    position within its own list (`position`) and its list's tag (`_tag`),
+    so one scan and one parse serve all the lists.
+    """
+    def tagger(tag: str):
+        return lambda x, i: F.struct(F.lit(tag).alias("tag"), (i + 1).alias("pos"), x.alias("x"))
+
+    tagged = [F.coalesce(F.transform(arr, tagger(tag)), F.array()) for arr, tag in lists]
+    e = docs.select("isrctn_id", F.explode(F.concat(*tagged)).alias("_e"))
+    return e.select("isrctn_id", F.col("_e.pos").cast("int").alias("position"), F.col("_e.tag").alias("_tag"),
+                    *[c(F.col("_e.x")).alias(n) for n, c in cols])
+
+
 # --- root and one-row tables -----------------------------------------------------
 
 def trial_columns() -> dict[str, Column]:
@@ -266,11 +282,10 @@ def xml_outcomes(accepted: DataFrame) -> DataFrame:
     d = latest(accepted)
     cols = [("outcome_id", lambda x: x["_id"]), ("variable", _t("variable")), ("method", _t("method")),
             ("timepoints", _t("timepoints"))]
-    p = _explode(d, F.col(f"{DESC}.primaryOutcomes.outcomeMeasure"), cols).withColumn("outcome_type", F.lit("primary"))
-    s = _explode(d, F.col(f"{DESC}.secondaryOutcomes.outcomeMeasure"), cols).withColumn(
-        "outcome_type", F.lit("secondary"))
-    return p.unionByName(s).select("isrctn_id", "outcome_id", "outcome_type", "variable", "method", "timepoints",
-                                   "position")
+    e = _explode_tagged(d, [(F.col(f"{DESC}.primaryOutcomes.outcomeMeasure"), "primary"),
+                            (F.col(f"{DESC}.secondaryOutcomes.outcomeMeasure"), "secondary")], cols)
+    return e.select("isrctn_id", "outcome_id", F.col("_tag").alias("outcome_type"), "variable", "method", "timepoints",
+                    "position")
 
 
 def xml_trial_purposes(accepted: DataFrame) -> DataFrame:
@@ -357,11 +372,10 @@ def xml_organizations(accepted: DataFrame) -> DataFrame:
                                                        leading_text(x["name"]))),
             ("sponsor_type", _t("sponsorType")), ("ror_id", _t("rorId")),
             ("commercial_status", _t("commercialStatus")), ("fund_ref", _t("fundRef"))]
-    s = _explode(d, F.col(f"{D}.sponsor"), cols).withColumn("org_role", F.lit("SPONSOR")).withColumn("_o", F.lit(0))
-    f = _explode(d, F.col(f"{D}.funder"), cols).withColumn("org_role", F.lit("FUNDER")).withColumn("_o", F.lit(1))
-    u = s.unionByName(f)
-    return u.select("isrctn_id", "org_id", "org_role", "organization_name", "sponsor_type", "ror_id",
-                    "commercial_status", "fund_ref", ((F.col("_o") * 1_000_000) + F.col("position")).alias("position"))
+    e = _explode_tagged(d, [(F.col(f"{D}.sponsor"), "SPONSOR"), (F.col(f"{D}.funder"), "FUNDER")], cols)
+    order = F.when(F.col("_tag") == "FUNDER", F.lit(1_000_000)).otherwise(F.lit(0)) + F.col("position")
+    return e.select("isrctn_id", "org_id", F.col("_tag").alias("org_role"), "organization_name", "sponsor_type",
+                    "ror_id", "commercial_status", "fund_ref", order.alias("position"))
 
 
 def xml_contacts(accepted: DataFrame) -> DataFrame:

@@ -112,8 +112,17 @@ def parse_documents(landed: DataFrame, xml_col: str = "raw_xml") -> DataFrame:
 
 
 def landed_documents(trial_xml: DataFrame) -> DataFrame:
-    """Distinct landed documents: rows equal in (isrctn_id, fetched_at) are copies."""
-    return trial_xml.dropDuplicates(["isrctn_id", "fetched_at"])
+    """Distinct landed documents: rows equal in (isrctn_id, fetched_at) are copies.
+
+    Documents are hash-partitioned by trial into `spark.sql.shuffle.partitions`
+    partitions and deduplicated within them (the dedup reuses that
+    partitioning).  The count is explicit because parsing costs CPU per
+    document, not per shuffled byte: left to adaptive coalescing, a corpus
+    that compresses well would be parsed by a single task.  A trial has a
+    handful of documents, so the key cannot skew.
+    """
+    n = int(trial_xml.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return trial_xml.repartition(n, "isrctn_id").dropDuplicates(["isrctn_id", "fetched_at"])
 
 
 def scan_xml(trial_xml: DataFrame) -> DataFrame:
