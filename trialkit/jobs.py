@@ -515,3 +515,16 @@ def xml_to_unified(spark: SparkSession, root: str) -> DataFrame:
     """The XML registry's trials as rows of the unified trial hub."""
     from trialkit.plans import shred, unify
     return unify.unify_xml(shred.shred_all(_accepted(spark, root)))["trial"]
+
+
+def criteria_split(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered inclusion and exclusion items of every XML-registry trial's eligibility texts."""
+    from pyspark.sql import functions as F
+
+    from trialkit.plans import satellites, shred
+    t = shred.xml_trials(_accepted(spark, root))
+    texts = t.select("isrctn_id", F.lit("inclusion").alias("criterion_type"),
+                     F.col("inclusion_criteria").alias("criteria")).unionByName(
+        t.select("isrctn_id", F.lit("exclusion").alias("criterion_type"),
+                 F.col("exclusion_criteria").alias("criteria")))
+    return satellites.criteria_split(texts, "isrctn_id", "criteria", "criterion_type")
