@@ -118,3 +118,52 @@ def test_document(spark, keys):
     d = frame(spark, "provided_documents", [(1, "NCT1", "Protocol", dt.date(2020, 1, 1), "http://x"),
                                             (2, "NCT1", "Protocol", dt.date(2020, 1, 1), "http://x")])
     assert rows(S.document(d, keys, "ctgov")) == [("NCT1", "Protocol", "http://x", dt.date(2020, 1, 1), "ctgov")]
+
+
+def test_whole_model_keys_unique_and_links_resolve(spark, odd):
+    """With satellite tables present the whole load builds every table; keys are unique, no link dangles."""
+    from trialkit.plans import registry as R
+    from trialkit.schemas import RELATIONAL_TABLES
+    from trialkit.sources.tables import read_table
+    tables = {n: read_table(spark, odd, n) for n in RELATIONAL_TABLES}
+    some = [r.nct_id for r in tables["studies"].select("nct_id").distinct().orderBy("nct_id").limit(3).collect()]
+    a, b, c = some
+    tables["designs"] = frame(spark, "designs", [(1, a, "RANDOMIZED", None, None, "TREATMENT", None, "")])
+    tables["id_information"] = frame(spark, "id_information", [(1, a, "X", None), (2, b, "X", "org")])
+    tables["keywords"] = frame(spark, "keywords", [(1, a, "k"), (2, a, "k")])
+    tables["central_contacts"] = frame(spark, "central_contacts", [(1, a, "n", None, None), (2, a, "n", None, None)])
+    tables["provided_documents"] = frame(spark, "provided_documents", [(1, b, "Protocol", None, "u")])
+    tables["study_references"] = frame(spark, "study_references", [(1, a, "9", "RESULT", "cit"), (2, b, "9", None, "")])
+    tables["eligibilities"] = frame(spark, "eligibilities", [(1, c, "Inclusion Criteria:\n* x")])
+    tables["design_outcomes"] = frame(spark, "design_outcomes", [(1, a, "PRIMARY", "m", "t", None),
+                                                                 (2, a, "PRIMARY", " m", "t2", None)])
+    tables["outcomes"] = frame(spark, "outcomes", [(5, a, "PRIMARY", "m", None, "t3"), (6, b, "SECONDARY", "", None, None)])
+    rg = tables["result_groups"].where(F.col("nct_id") == a).select("id").limit(1).collect()
+    gid = rg[0].id if rg else -1
+    tables["outcome_measurements"] = frame(spark, "outcome_measurements", [
+        (1, a, 5, gid, None, None, "t", None, None, None, "1", 1.0, None, None, None, None, None, None)])
+    tables["outcome_analyses"] = frame(spark, "outcome_analyses", [
+        (7, a, 5, None, None, None, None, None, None, None, 0.03, None, None, None, None, None, None, None)])
+    tables["outcome_analysis_groups"] = frame(spark, "outcome_analysis_groups", [(1, a, 7, gid), (2, a, 7, gid)])
+    model = R.conform_model(tables)
+    assert set(model) == set(R.MODEL_TABLES)
+    for name, key in R.MODEL_KEYS.items():
+        df = model[name]
+        assert df.groupBy(*key).count().where("count > 1").count() == 0, name
+    trials = model["trial"].select("trial_id")
+    for name, df in model.items():
+        if "trial_id" in df.columns and name != "trial":
+            assert df.join(trials, "trial_id", "left_anti").count() == 0, name
+    for child, parent, col in [("trial_sponsor", "organization", "organization_id"),
+                               ("trial_site", "site", "site_id"), ("trial_indication", "indication", "indication_id"),
+                               ("trial_publication", "publication", "publication_id"),
+                               ("outcome_measurement", "outcome", "outcome_id"),
+                               ("outcome_analysis_group", "outcome_analysis", "analysis_id"),
+                               ("arm_intervention", "intervention", "intervention_id"),
+                               ("adverse_event", "result_group", "result_group_id"),
+                               ("trial_investigator", "organization", "organization_id"),
+                               ("trial_investigator", "person", "person_id")]:
+        dangling = model[child].where(F.col(col).isNotNull()).join(model[parent].select(col), col, "left_anti")
+        assert dangling.count() == 0, child
+    assert model["outcome_measurement"].count() == (1 if rg else 0)
+    assert model["contact"].count() == 2

@@ -84,7 +84,7 @@ def load_batch(spark: SparkSession, log: BatchLog, batch: int, tables: Mapping[s
     ts = F.lit(run_ts).cast("timestamp")
 
     deltas: dict[str, DataFrame] = {}
-    for name in R.DIMENSIONS:
+    for name in [n for n in R.DIMENSIONS if n in model]:
         known = log.read_all(name)
         d = model[name]
         if known is not None:
@@ -99,7 +99,7 @@ def load_batch(spark: SparkSession, log: BatchLog, batch: int, tables: Mapping[s
                           R.source_id(source_code), ts)
     deltas["trial"] = hub
     for name in R.MODEL_TABLES:
-        if name in R.DIMENSIONS or name == "trial":
+        if name in R.DIMENSIONS or name == "trial" or name not in model:
             continue
         df = model[name]
         if "trial_id" not in df.columns:

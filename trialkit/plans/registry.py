@@ -26,11 +26,15 @@ from trialkit.sources.batch_log import write_concurrently
 
 SOURCE_CODE = "ctgov"
 
-# Write order: every table's parents come before it.
+# Write order: every table's parents come before it.  The tables from
+# `publication` on are built only when their source tables are given.
 MODEL_TABLES = [
     "source", "organization", "indication", "person", "site", "trial",
     "trial_indication", "trial_sponsor", "trial_investigator", "trial_site",
     "arm", "intervention", "arm_intervention", "result_group", "adverse_event",
+    "publication", "design_attribute", "secondary_identifier", "subject_tag", "contact", "document",
+    "trial_publication", "eligibility_criterion", "outcome", "outcome_measurement", "outcome_analysis",
+    "outcome_analysis_group",
 ]
 
 # Natural key of each table, used by reloads to merge or replace rows.
@@ -41,9 +45,16 @@ MODEL_KEYS = {
     "trial_investigator": ["trial_id", "person_id", "role"], "trial_site": ["trial_id", "site_id"],
     "arm": ["arm_id"], "intervention": ["intervention_id"], "arm_intervention": ["arm_id", "intervention_id"],
     "result_group": ["result_group_id"], "adverse_event": ["adverse_event_id"],
+    "publication": ["publication_id"], "design_attribute": ["trial_id", "attribute_type", "attribute_value"],
+    "secondary_identifier": ["trial_id", "identifier_value", "identifier_type"],
+    "subject_tag": ["trial_id", "subject_tag"], "contact": ["contact_id"],
+    "document": ["trial_id", "document_type", "document_url", "document_date"],
+    "trial_publication": ["trial_id", "publication_id"], "eligibility_criterion": ["trial_id", "sequence_no"],
+    "outcome": ["outcome_id"], "outcome_measurement": ["measurement_id"], "outcome_analysis": ["analysis_id"],
+    "outcome_analysis_group": ["analysis_id", "result_group_id"],
 }
 
-DIMENSIONS = ["source", "organization", "indication", "person", "site"]
+DIMENSIONS = ["source", "organization", "indication", "person", "site", "publication"]
 
 
 def source_id(code: str | Column) -> Column:
@@ -143,6 +154,65 @@ def conform_model(tables: Mapping[str, DataFrame], source_code: str = SOURCE_COD
     out["adverse_event"] = ae.select(
         surrogate_key("adverse_event", F.lit(source_code), "source_id").alias("adverse_event_id"),
         tid.alias("trial_id"), ae_group.alias("result_group_id"), *value_cols)
+    out.update(conform_satellites(tables, keys, source_code))
+    return out
+
+
+def conform_satellites(tables: Mapping[str, DataFrame], keys: DataFrame, source_code: str) -> dict[str, DataFrame]:
+    """The model tables whose source tables are present in `tables`, with ids."""
+    from trialkit.plans import satellites as S
+    tid = _nct_trial_id(source_id(source_code))
+    out: dict[str, DataFrame] = {}
+    if "designs" in tables:
+        out["design_attribute"] = S.design_attribute(tables["designs"], keys).select(
+            tid.alias("trial_id"), "attribute_type", "attribute_value")
+    if "id_information" in tables:
+        out["secondary_identifier"] = S.secondary_identifier(tables["id_information"], keys).select(
+            tid.alias("trial_id"), "identifier_value", "identifier_type")
+    if "keywords" in tables:
+        out["subject_tag"] = S.subject_tag(tables["keywords"], keys).select(tid.alias("trial_id"), "subject_tag")
+    if "central_contacts" in tables:
+        c = tables["central_contacts"].join(keys, "nct_id", "left_semi").dropDuplicates(["id"])
+        out["contact"] = c.select(surrogate_key("contact", F.lit(source_code), "id").alias("contact_id"),
+                                  tid.alias("trial_id"), "name", "phone", "email")
+    if "provided_documents" in tables:
+        out["document"] = S.document(tables["provided_documents"], keys, source_code).select(
+            tid.alias("trial_id"), "document_type", "document_url", "document_date",
+            source_id(source_code).alias("source_id"))
+    if "study_references" in tables:
+        pub_id = surrogate_key("publication", "pmid")
+        out["publication"] = S.dim_publication(tables["study_references"], keys).select(
+            pub_id.alias("publication_id"), "pmid", "title")
+        out["trial_publication"] = S.trial_publication(tables["study_references"], keys).select(
+            tid.alias("trial_id"), pub_id.alias("publication_id"), "relationship_type")
+    if "eligibilities" in tables:
+        out["eligibility_criterion"] = S.eligibility_criterion(tables["eligibilities"], keys).select(
+            tid.alias("trial_id"), "criterion_type", "criterion_text", "sequence_no")
+    if "design_outcomes" in tables:
+        outcome_id = surrogate_key("outcome", tid, "outcome_type", "measure")
+        planned = S.design_outcome(tables["design_outcomes"], keys)
+        crosswalk = None
+        if "outcomes" in tables:
+            planned, crosswalk = S.result_outcome(planned, tables["outcomes"], keys)
+        out["outcome"] = planned.select(outcome_id.alias("outcome_id"), tid.alias("trial_id"), "outcome_type",
+                                        "measure", "time_frame", "description", "sequence_no")
+        groups = C.result_group_crosswalk(tables["result_groups"], keys)
+        group_id = surrogate_key("result_group", tid, "group_code", "result_type")
+        if crosswalk is not None and "outcome_measurements" in tables:
+            m = S.outcome_measurement(tables["outcome_measurements"], crosswalk, groups, keys)
+            out["outcome_measurement"] = m.select(
+                surrogate_key("outcome_measurement", F.lit(source_code), "source_id").alias("measurement_id"),
+                outcome_id.alias("outcome_id"), group_id.alias("result_group_id"), tid.alias("trial_id"),
+                *S.MEASUREMENT_VALUES)
+        if crosswalk is not None and "outcome_analyses" in tables:
+            a = S.outcome_analysis(tables["outcome_analyses"], crosswalk, keys)
+            out["outcome_analysis"] = a.select("analysis_id", outcome_id.alias("outcome_id"), tid.alias("trial_id"),
+                                               *S.ANALYSIS_VALUES)
+            if "outcome_analysis_groups" in tables:
+                g = S.outcome_analysis_group(tables["outcome_analysis_groups"], tables["outcome_analyses"],
+                                             crosswalk, groups, keys)
+                out["outcome_analysis_group"] = g.select("analysis_id", group_id.alias("result_group_id"),
+                                                         tid.alias("trial_id"))
     return out
 
 

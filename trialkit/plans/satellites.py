@@ -181,7 +181,8 @@ def outcome_measurement(measurements: DataFrame, outcome_crosswalk: DataFrame,
     oc = outcome_crosswalk.select(F.col("source_id").alias("outcome_id"), "outcome_type", "measure")
     gc = group_crosswalk.select(F.col("source_id").alias("result_group_id"), "group_code", "result_type")
     j = m.join(oc, "outcome_id").join(gc, "result_group_id")
-    return j.select("nct_id", "outcome_type", "measure", "group_code", "result_type", *MEASUREMENT_VALUES)
+    return j.select(F.col("id").alias("source_id"), "nct_id", "outcome_type", "measure", "group_code", "result_type",
+                    *MEASUREMENT_VALUES)
 
 
 def analysis_id(source_id) -> F.Column:
