@@ -99,8 +99,10 @@ def test_incremental_load_resumes_to_the_full_load(spark, odd):
     L.ledger_requeue(I.requeue_interrupted(seeded), "completed").write.parquet(base_path)
     base = spark.read.parquet(base_path)
     state = tempfile.mkdtemp(prefix="inc-")
-    I.run_incremental_load(spark, tables, base, state, batches=3, max_batches=1)
-    log = I.run_incremental_load(spark, tables, base, state, batches=3)
+    size = max(1, base.where("source_code = 'ctgov'").count() // 3)
+    I.run_incremental_load(spark, tables, base, state, batch_size=size, max_batches=1)
+    log = I.run_incremental_load(spark, tables, base, state, batch_size=size)
+    assert len(log.commits()) >= 3
     loaded = I.stored_model(log)
     full = R.conform_model(tables)
     for name in ["trial", "organization", "site", "trial_sponsor", "trial_site", "intervention", "result_group",

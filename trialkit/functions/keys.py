@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from trialkit.functions.text import _col
 
+_UUID_GROUPS = r"^(.{8})(.{4})(.{4})(.{4})(.{12})$"
 UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 
 
 def md5_uuid(text) -> Column:
-    """MD5 of a text, formatted 8-4-4-4-12 as a UUID string."""
-    h = F.md5(_col(text))
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                      F.substring(h, 17, 4), F.substring(h, 21, 12))
+    """MD5 of a text, formatted 8-4-4-4-12 as a UUID string (one regex rewrite of the hex digest)."""
+    return F.regexp_replace(F.md5(_col(text)), _UUID_GROUPS, "$1-$2-$3-$4-$5")
 
 
 def surrogate_key(entity: str, *cols) -> Column:

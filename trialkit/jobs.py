@@ -434,7 +434,7 @@ def registry_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     seeded, _ = L.ledger_seed(_t(spark, root, "load_ledger"), candidates, F.lit(run_ts).cast("timestamp"))
     seeded.transform(I.requeue_interrupted).write.parquet(f"{state}/base_ledger")
     base = spark.read.parquet(f"{state}/base_ledger")
-    log = I.run_incremental_load(spark, tables, base, f"{state}/log", batches=4, run_ts=run_ts)
+    log = I.run_incremental_load(spark, tables, base, f"{state}/log", run_ts=run_ts)
     return I.current_ledger(base, log).where(F.col("source_code") == "ctgov").select(
         "source_record_id", "source_code", "status", "error_message")
 

@@ -22,10 +22,10 @@ claimed again in the same run.  A rejected trial keeps its earlier rows.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import uuid
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +75,26 @@ def _batch_outcomes(selected: DataFrame, verdicts: DataFrame, run_id: str, run_t
 
 def load_batch(spark: SparkSession, log: BatchLog, batch: int, tables: Mapping[str, DataFrame],
                selected: DataFrame, run_id: str, run_ts: dt.datetime, source_code: str = R.SOURCE_CODE) -> None:
-    """Load the selected trials as one committed batch."""
+    """Load the selected trials as one committed batch.
+
+    The batch's slices of the source tables feed every target table, so they
+    are persisted for the batch's duration; their size is bounded by the
+    batch, not by the corpus.
+    """
     keys = selected.select(F.col("source_record_id").alias("nct_id"))
-    restricted = {n: (d.join(keys, "nct_id", "left_semi") if "nct_id" in d.columns else d) for n, d in tables.items()}
-    verdicts = C.registry_quarantine(restricted["studies"])
+    restricted = {n: (d.join(keys, "nct_id", "left_semi") if "nct_id" in d.columns else d)
+                  .persist(StorageLevel.MEMORY_AND_DISK) for n, d in tables.items()}
+    verdicts = C.registry_quarantine(restricted["studies"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _load_restricted(log, batch, restricted, verdicts, selected, run_id, run_ts, source_code)
+    finally:
+        verdicts.unpersist()
+        for d in restricted.values():
+            d.unpersist()
+
+
+def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFrame], verdicts: DataFrame,
+                     selected: DataFrame, run_id: str, run_ts: dt.datetime, source_code: str) -> None:
     accepted = verdicts.where("accepted").select("nct_id").distinct()
     model = R.conform_model(restricted, source_code, accepted)
     ts = F.lit(run_ts).cast("timestamp")
@@ -110,11 +126,17 @@ def load_batch(spark: SparkSession, log: BatchLog, batch: int, tables: Mapping[s
     log.commit(batch, deltas, {"trial": batch_trials})
 
 
+DEFAULT_BATCH_SIZE = 100_000
+
+
 def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], ledger: DataFrame, state_root: str,
-                         batches: int = 4, policy: str = "retry", source_code: str = R.SOURCE_CODE,
-                         run_ts: dt.datetime | None = None, max_batches: int | None = None) -> BatchLog:
-    """Load every outstanding record of `source_code` in about `batches` batches.
+                         batch_size: int = DEFAULT_BATCH_SIZE, policy: str = "retry",
+                         source_code: str = R.SOURCE_CODE, run_ts: dt.datetime | None = None,
+                         max_batches: int | None = None) -> BatchLog:
+    """Load every outstanding record of `source_code`, oldest first, `batch_size` records per batch.
 
+    A batch costs a fixed number of Spark jobs whatever its size, so batches
+    should be large; the default takes a full registry in a handful.
     `max_batches` stops the run early (as a crash would); calling again with
     the same `state_root` resumes where the last commit left off.
     """
@@ -129,8 +151,7 @@ def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], l
         view = view.withColumn("status", L.normalized_status())
         return view.where(F.col("status").isin(*statuses) & ~F.col("last_run").eqNullSafe(F.lit(run_id)))
 
-    total = outstanding().count()
-    size = max(1, math.ceil(total / max(1, batches)))
+    size = max(1, batch_size)
     done = 0
     while max_batches is None or done < max_batches:
         sel = outstanding().orderBy("created_at", "source_record_id").limit(size).select(*LEDGER_KEY)

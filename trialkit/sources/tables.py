@@ -27,25 +27,29 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """One source table read with its declared schema, optionally pruned.
+    """One source table with its declared columns and types, optionally pruned.
 
-    The stored schema is checked first (a footer read); missing columns and
-    type mismatches raise instead of reading as NULL.
+    The stored schema (from the file footers) is checked against the
+    declared one: a missing column or a type mismatch raises instead of
+    reading as NULL.  Zone-less timestamps are read as session-zone (UTC)
+    timestamps.
     """
     declared = schema_of(name)
     path = table_path(root, name)
     try:
-        stored = spark.read.parquet(path).schema
+        df = spark.read.parquet(path)
     except Exception as exc:
         raise SourceSchemaError(f"source table {name!r} not found at {path}") from exc
-    stored_types = {f.name: f.dataType for f in stored.fields}
+    stored_types = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
     for f in declared.fields:
         if f.name not in stored_types:
             raise SourceSchemaError(f"source table {name!r} lacks column {f.name!r}")
         if not _compatible(stored_types[f.name], f.dataType):
             raise SourceSchemaError(
                 f"column {name}.{f.name} is {stored_types[f.name].simpleString()}, expected {f.dataType.simpleString()}")
-    df = spark.read.schema(declared).parquet(path)
+        cols.append(f.name if stored_types[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name))
+    df = df.select(*cols)
     if columns is not None:
         df = df.select(*columns)
     return df
