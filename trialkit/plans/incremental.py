@@ -96,33 +96,41 @@ def load_batch(spark: SparkSession, log: BatchLog, batch: int, tables: Mapping[s
 def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFrame], verdicts: DataFrame,
                      selected: DataFrame, run_id: str, run_ts: dt.datetime, source_code: str) -> None:
     accepted = verdicts.where("accepted").select("nct_id").distinct()
-    model = R.conform_model(restricted, source_code, accepted)
+    builders = R.model_builders(restricted, source_code, accepted)
     ts = F.lit(run_ts).cast("timestamp")
-
-    deltas: dict[str, DataFrame] = {}
-    for name in [n for n in R.DIMENSIONS if n in model]:
-        known = log.read_all(name)
-        d = model[name]
-        if known is not None:
-            d = d.join(known.select(*R.MODEL_KEYS[name]), R.MODEL_KEYS[name], "left_anti")
-        deltas[name] = d
-
-    stored = stored_trials(log)
-    batch_trials = model["trial"].select("trial_id")
-    if stored is not None:
-        stored = stored.join(batch_trials, "trial_id", "left_semi")
-    hub = C.upsert_trials(stored, restricted["studies"].join(accepted, "nct_id", "left_semi"),
-                          R.source_id(source_code), ts)
+    batch_trials = builders["trial"]().select("trial_id")
+
+    def new_keys(name: str):
+        def build() -> DataFrame:
+            d = builders[name]()
+            known = log.read_all(name)
+            if known is None:
+                return d
+            return d.join(known.select(*R.MODEL_KEYS[name]), R.MODEL_KEYS[name], "left_anti")
+        return build
+
+    def hub() -> DataFrame:
+        stored = stored_trials(log)
+        if stored is not None:
+            stored = stored.join(batch_trials, "trial_id", "left_semi")
+        return C.upsert_trials(stored, restricted["studies"].join(accepted, "nct_id", "left_semi"),
+                               R.source_id(source_code), ts)
+
+    def child(name: str):
+        def build() -> DataFrame:
+            df = builders[name]()
+            if "trial_id" not in df.columns:
+                # Links between two trial children carry the trial through their arm.
+                df = df.join(builders["arm"]().select("arm_id", "trial_id"), "arm_id")
+            return df
+        return build
+
+    deltas: dict = {name: new_keys(name) for name in R.DIMENSIONS if name in builders}
     deltas["trial"] = hub
     for name in R.MODEL_TABLES:
-        if name in R.DIMENSIONS or name == "trial" or name not in model:
-            continue
-        df = model[name]
-        if "trial_id" not in df.columns:
-            # Links between two trial children carry the trial through their arm.
-            df = df.join(model["arm"].select("arm_id", "trial_id"), "arm_id")
-        deltas[name] = df
-    deltas[OUTCOMES] = _batch_outcomes(selected, verdicts, run_id, run_ts)
+        if name in builders and name not in R.DIMENSIONS and name != "trial":
+            deltas[name] = child(name)
+    deltas[OUTCOMES] = lambda: _batch_outcomes(selected, verdicts, run_id, run_ts)
     log.commit(batch, deltas, {"trial": batch_trials})
 
 

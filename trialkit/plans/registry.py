@@ -10,12 +10,15 @@ dimensions; the only joins left are the ones that resolve source row ids
 Trial versions are quarantined first: children and dimensions are built only
 from trials with an accepted version, so a rejected trial leaves no
 organization, site or person behind.  `write_model` writes parents before
-children, and `load_registry` does both for one run folder.
+children, and `load_registry` does both for one run folder.  The tables are
+given to the writer as builder functions (`model_builders`), so each
+table's plan is built in the thread that writes it and plan building
+overlaps with the other tables' jobs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,74 +91,122 @@ def conform_model(tables: Mapping[str, DataFrame], source_code: str = SOURCE_COD
     the load to trials with an accepted version and defaults to the
     quarantine's verdict over `studies`.
     """
+    return {name: build() for name, build in model_builders(tables, source_code, accepted).items()}
+
+
+def model_builders(tables: Mapping[str, DataFrame], source_code: str = SOURCE_CODE,
+                   accepted: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """One function per target table that builds its plan.
+
+    The tables are independent plans over the same sources, so a writer can
+    build and run them side by side.
+    """
     studies = tables["studies"]
     keys = accepted if accepted is not None else accepted_trial_keys(studies)
     src = source_id(source_code)
     tid = _nct_trial_id(src)
-    out: dict[str, DataFrame] = {}
 
-    codes = studies.sparkSession.range(1).select(F.lit(source_code).alias("source_code"))
-    if "load_ledger" in tables:
-        codes = codes.unionByName(tables["load_ledger"].select("source_code"))
-    out["source"] = C.dim_source(codes).select("source_id", "source_code")
-
-    org = C.dim_organization(tables["sponsors"], tables["overall_officials"], keys)
-    out["organization"] = org.select(organization_id("normalized_name", "organization_type").alias("organization_id"),
-                                     "organization_name", "normalized_name", "organization_type")
-    ind = C.dim_indication(tables["conditions"], keys)
-    out["indication"] = ind.select(surrogate_key("indication", "name").alias("indication_id"), "name",
-                                   "normalized_name")
-    per = C.dim_person(tables["overall_officials"], keys)
-    out["person"] = per.select(surrogate_key("person", "full_name").alias("person_id"), "full_name")
-    site = C.dim_site(tables["facilities"], keys)
-    out["site"] = site.select(surrogate_key("site", *C.SITE_KEY).alias("site_id"), *C.SITE_KEY)
-
-    trial = C.latest_accepted_versions(studies.join(keys, "nct_id", "left_semi"))
-    out["trial"] = trial.select(trial_id(src, "primary_registry_id").alias("trial_id"), src.alias("source_id"),
-                                *C.TRIAL_COLUMNS)
-
-    ti = C.trial_indication(tables["conditions"], keys)
-    out["trial_indication"] = ti.select(tid.alias("trial_id"),
-                                        surrogate_key("indication", "indication_name").alias("indication_id"),
-                                        "is_primary")
-    ts = C.trial_sponsor(tables["sponsors"], keys)
-    out["trial_sponsor"] = ts.select(tid.alias("trial_id"),
-                                     organization_id("normalized_name", "organization_type").alias("organization_id"),
-                                     "sponsor_role", "is_lead")
-    inv = C.trial_investigator(tables["overall_officials"], keys)
-    aff = F.when(F.col("affiliation_name").isNotNull(),
-                 organization_id("affiliation_name", F.lit(None).cast("string")))
-    out["trial_investigator"] = inv.select(tid.alias("trial_id"), surrogate_key("person", "full_name").alias("person_id"),
-                                           aff.alias("organization_id"), "role", "is_principal")
-    tsi = C.trial_site(tables["facilities"], keys)
-    out["trial_site"] = tsi.select(tid.alias("trial_id"), surrogate_key("site", *C.SITE_KEY).alias("site_id"),
-                                   "recruitment_status", "source_status")
-
-    arm = C.arm(tables["design_groups"], keys)
-    arm_id = surrogate_key("arm", tid, "arm_code")
-    out["arm"] = arm.select(arm_id.alias("arm_id"), tid.alias("trial_id"), "arm_code", "arm_title", "arm_type",
-                            "description")
-    iv = C.intervention(tables["interventions"], keys)
-    iv_id = surrogate_key("intervention", tid, "intervention_name", "intervention_type")
-    out["intervention"] = iv.select(iv_id.alias("intervention_id"), tid.alias("trial_id"), "intervention_name",
-                                    "intervention_type", "description")
-    ai = C.arm_intervention(tables["design_group_interventions"], tables["design_groups"], tables["interventions"],
-                            keys)
-    out["arm_intervention"] = ai.select(arm_id.alias("arm_id"), iv_id.alias("intervention_id"))
-
-    rg = C.result_group(tables["result_groups"], keys)
-    rg_id = surrogate_key("result_group", tid, "group_code", "result_type")
-    out["result_group"] = rg.select(rg_id.alias("result_group_id"), tid.alias("trial_id"), *C.RESULT_GROUP_KEY[1:],
-                                    "title", "description")
-    ae = C.adverse_event(tables["reported_events"], tables["result_groups"], keys, keep_source_id=True)
-    ae_group = F.when(F.col("result_group_code").isNotNull(),
-                      surrogate_key("result_group", tid, "result_group_code", "result_type"))
-    value_cols = [c for c in C.ADVERSE_EVENT_COLUMNS if c not in ("nct_id", "result_group_code", "result_type")]
-    out["adverse_event"] = ae.select(
-        surrogate_key("adverse_event", F.lit(source_code), "source_id").alias("adverse_event_id"),
-        tid.alias("trial_id"), ae_group.alias("result_group_id"), *value_cols)
-    out.update(conform_satellites(tables, keys, source_code))
-    return out
+    def source() -> DataFrame:
+        codes = studies.sparkSession.range(1).select(F.lit(source_code).alias("source_code"))
+        if "load_ledger" in tables:
+            codes = codes.unionByName(tables["load_ledger"].select("source_code"))
+        return C.dim_source(codes).select("source_id", "source_code")
+
+    def organization() -> DataFrame:
+        org = C.dim_organization(tables["sponsors"], tables["overall_officials"], keys)
+        return org.select(organization_id("normalized_name", "organization_type").alias("organization_id"),
+                          "organization_name", "normalized_name", "organization_type")
+
+    def indication() -> DataFrame:
+        ind = C.dim_indication(tables["conditions"], keys)
+        return ind.select(surrogate_key("indication", "name").alias("indication_id"), "name", "normalized_name")
+
+    def person() -> DataFrame:
+        per = C.dim_person(tables["overall_officials"], keys)
+        return per.select(surrogate_key("person", "full_name").alias("person_id"), "full_name")
+
+    def site() -> DataFrame:
+        return C.dim_site(tables["facilities"], keys).select(surrogate_key("site", *C.SITE_KEY).alias("site_id"),
+                                                             *C.SITE_KEY)
+
+    def trial() -> DataFrame:
+        t = C.latest_accepted_versions(studies.join(keys, "nct_id", "left_semi"))
+        return t.select(trial_id(src, "primary_registry_id").alias("trial_id"), src.alias("source_id"),
+                        *C.TRIAL_COLUMNS)
+
+    def trial_indication() -> DataFrame:
+        ti = C.trial_indication(tables["conditions"], keys)
+        return ti.select(tid.alias("trial_id"), surrogate_key("indication", "indication_name").alias("indication_id"),
+                         "is_primary")
+
+    def trial_sponsor() -> DataFrame:
+        ts = C.trial_sponsor(tables["sponsors"], keys)
+        return ts.select(tid.alias("trial_id"),
+                         organization_id("normalized_name", "organization_type").alias("organization_id"),
+                         "sponsor_role", "is_lead")
+
+    def trial_investigator() -> DataFrame:
+        inv = C.trial_investigator(tables["overall_officials"], keys)
+        aff = F.when(F.col("affiliation_name").isNotNull(),
+                     organization_id("affiliation_name", F.lit(None).cast("string")))
+        return inv.select(tid.alias("trial_id"), surrogate_key("person", "full_name").alias("person_id"),
+                          aff.alias("organization_id"), "role", "is_principal")
+
+    def trial_site() -> DataFrame:
+        tsi = C.trial_site(tables["facilities"], keys)
+        return tsi.select(tid.alias("trial_id"), surrogate_key("site", *C.SITE_KEY).alias("site_id"),
+                          "recruitment_status", "source_status")
+
+    def arm_id() -> Column:
+        return surrogate_key("arm", tid, "arm_code")
+
+    def intervention_id() -> Column:
+        return surrogate_key("intervention", tid, "intervention_name", "intervention_type")
+
+    def arm() -> DataFrame:
+        return C.arm(tables["design_groups"], keys).select(arm_id().alias("arm_id"), tid.alias("trial_id"), "arm_code",
+                                                           "arm_title", "arm_type", "description")
+
+    def intervention() -> DataFrame:
+        iv = C.intervention(tables["interventions"], keys)
+        return iv.select(intervention_id().alias("intervention_id"), tid.alias("trial_id"), "intervention_name",
+                         "intervention_type", "description")
+
+    def arm_intervention() -> DataFrame:
+        ai = C.arm_intervention(tables["design_group_interventions"], tables["design_groups"],
+                                tables["interventions"], keys)
+        return ai.select(arm_id().alias("arm_id"), intervention_id().alias("intervention_id"))
+
+    def result_group() -> DataFrame:
+        rg = C.result_group(tables["result_groups"], keys)
+        rg_id = surrogate_key("result_group", tid, "group_code", "result_type")
+        return rg.select(rg_id.alias("result_group_id"), tid.alias("trial_id"), *C.RESULT_GROUP_KEY[1:], "title",
+                         "description")
+
+    def adverse_event() -> DataFrame:
+        ae = C.adverse_event(tables["reported_events"], tables["result_groups"], keys, keep_source_id=True)
+        ae_group = F.when(F.col("result_group_code").isNotNull(),
+                          surrogate_key("result_group", tid, "result_group_code", "result_type"))
+        value_cols = [c for c in C.ADVERSE_EVENT_COLUMNS if c not in ("nct_id", "result_group_code", "result_type")]
+        return ae.select(surrogate_key("adverse_event", F.lit(source_code), "source_id").alias("adverse_event_id"),
+                         tid.alias("trial_id"), ae_group.alias("result_group_id"), *value_cols)
+
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "source": source, "organization": organization, "indication": indication, "person": person, "site": site,
+        "trial": trial, "trial_indication": trial_indication, "trial_sponsor": trial_sponsor,
+        "trial_investigator": trial_investigator, "trial_site": trial_site, "arm": arm,
+        "intervention": intervention, "arm_intervention": arm_intervention, "result_group": result_group,
+        "adverse_event": adverse_event,
+    }
+    if any(t in tables for t in SATELLITE_SOURCES):
+        for name, df in conform_satellites(tables, keys, source_code).items():
+            builders[name] = (lambda d=df: d)
+    return builders
+
+
+# Source tables of the optional model tables.
+SATELLITE_SOURCES = ["designs", "id_information", "keywords", "central_contacts", "provided_documents",
+                     "study_references", "eligibilities", "design_outcomes"]
 
 
 def conform_satellites(tables: Mapping[str, DataFrame], keys: DataFrame, source_code: str) -> dict[str, DataFrame]:
@@ -216,7 +267,8 @@ def conform_satellites(tables: Mapping[str, DataFrame], keys: DataFrame, source_
     return out
 
 
-def write_model(model: Mapping[str, DataFrame], target: str, mode: str = "errorifexists") -> dict[str, str]:
+def write_model(model: Mapping[str, DataFrame | Callable[[], DataFrame]], target: str,
+                mode: str = "errorifexists") -> dict[str, str]:
     """Write every table below `target`, parents before children; returns the paths.
 
     Dimensions and the trial hub first, then the hub's children: the tables
@@ -226,13 +278,15 @@ def write_model(model: Mapping[str, DataFrame], target: str, mode: str = "errori
     """
     paths = {n: f"{target.rstrip('/')}/{n}" for n in MODEL_TABLES if n in model}
     steps = [DIMENSIONS + ["trial"], [n for n in MODEL_TABLES if n not in DIMENSIONS and n != "trial"]]
+
+    def clustered(entry):
+        def build() -> DataFrame:
+            df = entry if isinstance(entry, DataFrame) else entry()
+            return df.sortWithinPartitions("trial_id") if "trial_id" in df.columns else df
+        return build
+
     for step in steps:
-        frames = {}
-        for name in step:
-            if name in model:
-                df = model[name]
-                frames[name] = df.sortWithinPartitions("trial_id") if "trial_id" in df.columns else df
-        write_concurrently(frames, paths, mode)
+        write_concurrently({n: clustered(model[n]) for n in step if n in model}, paths, mode)
     return paths
 
 
@@ -258,5 +312,4 @@ def load_registry(spark: SparkSession, tables: Mapping[str, DataFrame], target:
     keys_path = f"{target.rstrip('/')}/_accepted_trials"
     accepted_trial_keys(tables["studies"]).write.mode("errorifexists").parquet(keys_path)
     keys = spark.read.parquet(keys_path)
-    model = conform_model(tables, source_code, keys)
-    return table_counts(spark, write_model(model, target))
+    return table_counts(spark, write_model(model_builders(tables, source_code, keys), target))
