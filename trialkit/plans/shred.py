@@ -420,3 +420,8 @@ SHREDDERS = {
 def shred_all(accepted: DataFrame) -> dict[str, DataFrame]:
     """All 18 shredded tables from accepted documents."""
     return {name: f(accepted) for name, f in SHREDDERS.items()}
+
+
+def shred_builders(accepted: DataFrame, prefix: str = "") -> dict:
+    """One function per shredded table that builds its plan, for concurrent writers."""
+    return {prefix + name: (lambda f=f: f(accepted)) for name, f in SHREDDERS.items()}

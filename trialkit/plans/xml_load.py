@@ -3,7 +3,9 @@
 Landed documents are parsed exactly once and the parsed frame, with each
 document's verdict, is written to the run folder; the 18 shredded tables
 and the quarantine are then projections of that one table, written as
-concurrent jobs.  The ledger is written last: outstanding records of the
+concurrent jobs.  Parquet is the right store for the parsed tree: each
+table reads back only its own nested columns, whereas caching or
+checkpointing the tree, or parsing again per table, measured slower.  The ledger is written last: outstanding records of the
 registry complete when an accepted document exists, and fail with the
 rejection reason (or as missing) otherwise.
 """
@@ -30,7 +32,7 @@ def load_documents(spark: SparkSession, trial_xml: DataFrame, ledger: DataFrame,
     shred.with_verdict(parse_documents(landed_documents(trial_xml))).write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     accepted = parsed.where("accepted").drop("reason", "accepted")
-    tables = {f"xml_{n}": t for n, t in shred.shred_all(accepted).items()}
+    tables = shred.shred_builders(accepted, "xml_")
     tables["xml_quarantine"] = parsed.where(~F.col("accepted")).select("isrctn_id", "fetched_at", "reason")
     paths = {n: f"{target}/{n}" for n in tables}
     write_concurrently(tables, paths)

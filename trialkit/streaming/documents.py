@@ -3,23 +3,24 @@
 Documents arrive as files of `(isrctn_id, raw_xml, fetched_at)` rows.  Each
 micro-batch is one commit of a `BatchLog`:
 
-1. the batch's new documents are appended to the document store (rows
-   already stored under the same `(isrctn_id, fetched_at)` are copies);
-2. for every trial the batch touches, all of its stored documents plus the
-   new ones are parsed, quarantined and shredded into the 18 tables, exactly
-   as the batch load does over the whole corpus;
-3. those tables are written as the touched trials' replacement rows, and the
-   rejected documents are appended to the quarantine.
+1. the batch's documents not stored yet (rows under a stored
+   `(isrctn_id, fetched_at)` are copies) are parsed and judged once, and
+   staged as the batch's part of the parsed-document store;
+2. for every trial with a new document, its accepted documents (stored and
+   new, all parsed already) are shredded into the 18 tables, exactly as the
+   batch load does over the whole corpus;
+3. those tables are committed as the touched trials' replacement rows.
 
 Reload rules depend on `fetched_at`, not on arrival, and step 2 always sees
 every document of a touched trial, so the final tables do not depend on how
-documents were split into batches or in which order they landed.  A replayed
-batch id that already committed is skipped.
+documents were split into batches or in which order they landed.  No
+document is parsed twice, and the parsed trees live in Parquet, where each
+table reads back only its own nested columns.  A replayed batch id that
+already committed is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,6 @@ from trialkit.sources.batch_log import BatchLog
 from trialkit.sources.xml import landed_documents, parse_documents
 
 DOCUMENTS = "documents"
-QUARANTINE = "quarantine"
 DOC_KEY = ["isrctn_id", "fetched_at"]
 
 
@@ -38,24 +38,15 @@ def apply_document_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None
         return
     landed = landed_documents(batch.select("isrctn_id", "raw_xml", "fetched_at"))
     stored = log.read_all(DOCUMENTS)
-    touched = landed.select("isrctn_id").distinct()
+    new = landed if stored is None else landed.join(stored.select(*DOC_KEY), DOC_KEY, "left_anti")
+    attempt = log.begin()
+    staged = log.stage(attempt, DOCUMENTS, shred.with_verdict(parse_documents(new)))
+    touched = staged.select("isrctn_id").distinct()
+    docs = staged
     if stored is not None:
-        stored = stored.select("isrctn_id", "raw_xml", "fetched_at")
-        new = landed.join(stored.select(*DOC_KEY), DOC_KEY, "left_anti")
-        docs = landed.unionByName(stored.join(touched, "isrctn_id", "left_semi"))
-    else:
-        new, docs = landed, landed
-    parsed = parse_documents(landed_documents(docs))
-    verdicts = shred.with_verdict(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = verdicts.where("accepted").drop("reason", "accepted")
-        tables = {f"xml_{n}": t for n, t in shred.shred_all(accepted).items()}
-        tables[DOCUMENTS] = new
-        tables[QUARANTINE] = verdicts.where(~F.col("accepted")).join(new.select(*DOC_KEY), DOC_KEY, "left_semi") \
-            .select("isrctn_id", "fetched_at", "reason")
-        log.commit(batch_id, tables, {"trial": touched})
-    finally:
-        verdicts.unpersist()
+        docs = docs.unionByName(stored.drop("_batch").join(touched, "isrctn_id", "left_semi"))
+    accepted = docs.where("accepted").drop("reason", "accepted")
+    log.commit(batch_id, shred.shred_builders(accepted, "xml_"), {"trial": touched}, attempt=attempt)
 
 
 def start_document_ingest(stream: DataFrame, state_root: str, checkpoint: str,
@@ -73,5 +64,6 @@ def stored_table(spark: SparkSession, state_root: str, name: str) -> DataFrame |
 
 
 def stored_quarantine(spark: SparkSession, state_root: str) -> DataFrame | None:
-    q = BatchLog(spark, state_root).read_all(QUARANTINE)
-    return None if q is None else q.drop("_batch")
+    """Rejected documents with their reason."""
+    d = BatchLog(spark, state_root).read_all(DOCUMENTS)
+    return None if d is None else d.where(~F.col("accepted")).select("isrctn_id", "fetched_at", "reason")
