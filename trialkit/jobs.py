@@ -2,8 +2,10 @@
 
 Every function takes a SparkSession and the folder that holds the source
 Parquet tables (`<root>/<table>.parquet`) and returns a lazy DataFrame.
-Jobs whose contract includes writing state (quarantine tables, ledger rows,
-stream checkpoints) write below the session's shared checkpoint folder.
+Jobs that write state as part of their work (quarantine tables, ledger rows,
+stream checkpoints) write below the session's shared checkpoint folder; the
+whole loads and streams run their writes when called and return the
+resulting table or a row count per written table.
 """
 
 from __future__ import annotations
