@@ -60,10 +60,8 @@ def reconcile_counts(src: Mapping[str, DataFrame], target: Mapping[str, DataFram
         tc = _per_trial(target[t_name], s_name, "target_n")
         s_counts = sc if s_counts is None else s_counts.unionByName(sc)
         t_counts = tc if t_counts is None else t_counts.unionByName(tc)
-    entities = None
-    for s_name, _ in ENTITY_PAIRS:
-        e = keys.withColumn("entity", F.lit(s_name))
-        entities = e if entities is None else entities.unionByName(e)
+    # Every trial paired with every entity: one pass over the keys with a literal array.
+    entities = keys.select("nct_id", F.explode(F.array(*[F.lit(n) for n, _ in ENTITY_PAIRS])).alias("entity"))
     j = (entities.join(s_counts, ["nct_id", "entity"], "left").join(t_counts, ["nct_id", "entity"], "left")
          .join(hub, "nct_id", "left"))
     present = F.col("in_target").isNotNull()
@@ -88,15 +86,14 @@ def reconcile_lookups(src: Mapping[str, DataFrame], target: Mapping[str, DataFra
     }
     target_sets = {"organization": "trial_sponsor", "person": "trial_investigator", "condition": "trial_indication",
                    "site": "trial_site"}
-    s_counts = t_counts = looks = None
+    s_counts = t_counts = None
+    looks = keys.select("nct_id", F.explode(F.array(*[F.lit(n) for n in source_sets])).alias("lookup"))
     for lookup, df in source_sets.items():
         sc = df.distinct().groupBy("nct_id").agg(F.count(F.lit(1)).alias("source_n")).withColumn("lookup", F.lit(lookup))
         t = target[target_sets[lookup]]
         tc = t.distinct().groupBy("nct_id").agg(F.count(F.lit(1)).alias("target_n")).withColumn("lookup", F.lit(lookup))
-        lk = keys.withColumn("lookup", F.lit(lookup))
         s_counts = sc if s_counts is None else s_counts.unionByName(sc)
         t_counts = tc if t_counts is None else t_counts.unionByName(tc)
-        looks = lk if looks is None else looks.unionByName(lk)
     j = looks.join(s_counts, ["nct_id", "lookup"], "left").join(t_counts, ["nct_id", "lookup"], "left")
     return j.select("nct_id", "lookup", F.coalesce("source_n", F.lit(0)).cast("bigint").alias("source_n"),
                     F.coalesce("target_n", F.lit(0)).cast("bigint").alias("target_n"))
