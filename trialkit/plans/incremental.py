@@ -22,6 +22,7 @@ claimed again in the same run.  A rejected trial keeps its earlier rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Mapping
 
@@ -141,7 +142,7 @@ def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], l
                          batch_size: int = DEFAULT_BATCH_SIZE, policy: str = "retry",
                          source_code: str = R.SOURCE_CODE, run_ts: dt.datetime | None = None,
                          max_batches: int | None = None) -> BatchLog:
-    """Load every outstanding record of `source_code`, oldest first, `batch_size` records per batch.
+    """Load every outstanding record of `source_code`, oldest first, about `batch_size` records per batch.
 
     A batch costs a fixed number of Spark jobs whatever its size, so batches
     should be large; the default takes a full registry in a handful.
@@ -159,13 +160,23 @@ def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], l
         view = view.withColumn("status", L.normalized_status())
         return view.where(F.col("status").isin(*statuses) & ~F.col("last_run").eqNullSafe(F.lit(run_id)))
 
-    size = max(1, batch_size)
+    # Batches are contiguous age ranges: range partitioning by (created_at, id) into
+    # ceil(n / batch_size) parts numbers every outstanding record with its batch in one
+    # distributed pass.  A top-k per batch would merge batch_size rows from every
+    # partition in a single task.
+    pending = outstanding()
+    total = pending.count()
+    parts = max(1, math.ceil(total / max(1, batch_size)))
+    assigned = (pending.select(*LEDGER_KEY, "created_at")
+                .repartitionByRange(parts, "created_at", "source_record_id")
+                .select(*LEDGER_KEY, F.spark_partition_id().alias("_part"))).checkpoint()
     done = 0
-    while max_batches is None or done < max_batches:
-        sel = outstanding().orderBy("created_at", "source_record_id").limit(size).select(*LEDGER_KEY)
-        sel = sel.checkpoint()
-        if sel.isEmpty():
+    for part in range(parts if total else 0):
+        if max_batches is not None and done >= max_batches:
             break
+        sel = assigned.where(F.col("_part") == part).select(*LEDGER_KEY)
+        if sel.isEmpty():
+            continue
         load_batch(spark, log, log.last_batch() + 1, tables, sel, run_id, run_ts, source_code)
         done += 1
     return log
