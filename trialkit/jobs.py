@@ -278,7 +278,7 @@ def ledger_record(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import ledger as L
     from trialkit.plans import shred
     ledger = _t(spark, root, "load_ledger")
-    selected = L.ledger_select(ledger, "retry", 1 << 30)
+    selected = L.eligible_records(ledger, "retry")
     outcomes = L.validation_outcomes(selected, C.registry_quarantine(_t(spark, root, "studies")),
                                      shred.xml_quarantine(_parsed(spark, root)))
     return L.ledger_record(ledger, outcomes, _run_ts())

@@ -73,6 +73,13 @@ def eligible_statuses(ledger: DataFrame, policy: str) -> tuple[str, ...]:
     return POLICIES[policy]
 
 
+def eligible_records(ledger: DataFrame, policy: str = "retry") -> DataFrame:
+    """Every record the policy may attempt, unordered (a filter, for jobs that take them all)."""
+    statuses = eligible_statuses(ledger, policy)
+    return ledger.withColumn("status", normalized_status()).where(F.col("status").isin(*statuses)).select(
+        "source_record_id", "source_code", "status")
+
+
 def ledger_select(ledger: DataFrame, policy: str = "pending", limit: int = 500) -> DataFrame:
     """The oldest eligible ids, at most `limit`, ranked from 1.
 
