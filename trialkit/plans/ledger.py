@@ -86,7 +86,8 @@ def ledger_select(ledger: DataFrame, policy: str = "pending", limit: int = 500)
     A global top-k: each task keeps its `limit` oldest rows and only those
     reach the final merge, which runs in one task, so `limit` should stay
     small.  Jobs that take every eligible record use `eligible_records`, and
-    the incremental load splits them into batches by range partitioning.  Each id appears once, so a run attempts it once.
+    the incremental load splits them into batches by range partitioning.
+    Each id appears once, so a run attempts it once.
     """
     statuses = eligible_statuses(ledger, policy)
     e = ledger.withColumn("status", normalized_status()).where(F.col("status").isin(*statuses))
