@@ -18,7 +18,7 @@ PLANNED = [
     "trial_records", "cohort_sample", "nest_trial", "trial_related_entities", "trial_site_counts",
     "reconcile_counts", "reconcile_lookups", "snapshot_change_history", "scan_snapshot", "raw_landing_hash",
     "export_sectioned_csv", "scan_sectioned_csv", "export_json", "standard_codes", "xml_to_unified",
-    "criteria_split", "cross_registry_links",
+    "criteria_split", "cross_registry_links", "ledger_record",
 ]
 CENSUS = ["xml_path_census", "xml_top_paths", "xml_value_samples", "xml_union_template"]
 
