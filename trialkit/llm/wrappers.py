@@ -12,6 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialkit.session import ensure_checkpoint_dir
+
+#: Sample pages are sent to all tasks up to this size, else joined.
+BROADCAST_BYTES = 32 << 20
+
 #: Elements that never hold main text.
 BOILERPLATE_TAGS = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg dialog menu".split()
@@ -217,6 +222,7 @@ def extract_pages(pages: DataFrame, least: int = 5, share: float = 0.5) -> DataF
     pages or more, is template.  What varies is content, unless its markup says otherwise.
     Counts are added up in each task first, so a host may hold any share of the pages.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     sized = pages.select("page_id", "url", "html", host_of(pages["url"]).alias("host"))
     samples = sized.filter("html != '' and host != ''").groupBy("host").agg(
         F.min_by("html", F.struct(F.length("html"), F.xxhash64("html"))).alias("sample"), F.count("*").alias("pages")
@@ -234,7 +240,11 @@ def extract_pages(pages: DataFrame, least: int = 5, share: float = 0.5) -> DataF
             ["host", "block", "equal"],
         )
 
-    aligned = sized.filter("html != ''").join(samples.filter(F.col("pages") >= least), "host").select("host", "html", "sample")
+    samples = samples.checkpoint()
+    # The samples go to all tasks if they are small, so that the pages of a large host stay spread out.
+    small = (samples.agg(F.sum(F.octet_length("sample"))).first()[0] or 0) <= BROADCAST_BYTES
+    to_all = F.broadcast if small else lambda side: side
+    aligned = sized.filter("html != ''").join(to_all(samples.filter(F.col("pages") >= least)), "host").select("host", "html", "sample")
     shared = aligned.mapInArrow(count, "host string, block int, equal long").groupBy("host", "block").agg(F.sum("equal").alias("equal"))
     templates = (
         samples.join(shared, "host")
@@ -248,5 +258,5 @@ def extract_pages(pages: DataFrame, least: int = 5, share: float = 0.5) -> DataF
         rows = zip(html.to_pylist(), sample.to_pylist(), template.to_pylist(), strict=True)
         return pa.array([main_text(h, s, frozenset(t or ())) for h, s, t in rows], pa.string())
 
-    extracted = sized.join(templates, "host", "left").select("page_id", "url", text("html", "sample", "template").alias("text"))
+    extracted = sized.join(to_all(templates), "host", "left").select("page_id", "url", text("html", "sample", "template").alias("text"))
     return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
