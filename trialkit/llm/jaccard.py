@@ -5,7 +5,8 @@ signatures turn that bound into equal keys.  The shingle domain is cut into grou
 partitions, and a signature covers two partitions of a group.  A pair within the bound has at least
 one group with at most one difference, so two of its partitions, and one signature, are equal.
 
-Signatures only propose clusters of documents.  The shingle sets inside a cluster are then compared
+Signatures only propose candidates.  Those that share fewer signatures than any link would take drop
+out, and so do those with too many shingles that no other candidate has.  The others form clusters.  The shingle sets inside a cluster are then compared
 exactly, in blocks of bounded size, and a block yields a spanning forest of its links, not all pairs.
 """
 
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from trialkit.llm.packed import bucket_count, deal, unpack
 from trialkit.llm.words import chunks, mix, words_of
 from trialkit.operators.components import connected_components
+from trialkit.session import ensure_checkpoint_dir
 
 #: Sets of a cluster that are compared in one task with those of one other block.
-BLOCK_SETS = 1000
-#: Documents in clusters up to this number (32 bytes each) are sent to all tasks, else joined.
+BLOCK_SETS = 500
+#: Candidates up to this number (16 bytes each) are sent to all tasks, else joined.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -60,7 +62,7 @@ class Band:
 class PartEnum:
     """Signatures of shingle sets for the similarity `percent` / 100."""
 
-    def __init__(self, percent: int, width: float = 1.6, spare: float = 0.06):
+    def __init__(self, percent: int, width: float = 1.6, spare: float = 0.12):
         self.percent, self.width, self.spare = percent, width, spare
         self._bands: list[Band] = [self._band(1)]
 
@@ -75,15 +77,14 @@ class PartEnum:
             self._bands.append(self._band(-(-top * self.percent // 100)))
         return [(i, b) for i, b in enumerate(self._bands) if b.low <= size <= b.high]
 
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        """Keys of which two linked but different sets share at least one.
+    def signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
+        """Keys of which two linked but different sets share some, and how many a set shares at least.
 
-        There are `spare` more groups than the bound needs, so a pair agrees on that many more
-        signatures, and each set leaves out as many of its own: those that cover the fewest
-        shingles, which would match by chance.  The order is the same for all sets, so the
-        heaviest signature that a pair shares is never left out.
+        There are `spare` more groups than the bound needs, so a linked pair agrees on that many
+        groups and one more.  Signatures that cover no shingle would match those of most sets.  They
+        are left out, and their groups taken off the number, unless nothing would be left of it.
         """
-        out = []
+        out, least = [], []
         for number, band in self.bands(len(shingles)):
             if not band.differences:
                 continue  # only equal sets link, and these are one set already
@@ -97,14 +98,13 @@ class PartEnum:
             halves = [np.bincount(part, (shingles >> np.uint64(s) & np.uint64(0xFFFFFFFF)).astype(np.float64), 3 * groups) for s in (0, 32)]
             total = (halves[0].astype(np.uint64) + (halves[1].astype(np.uint64) << np.uint64(32))).reshape(-1, 3)
             total = mix(total + np.arange(3 * groups, dtype=np.uint64).reshape(-1, 3) * np.uint64(0xD1B54A32D192ED03))
-            keys, weight = [], []
-            for a, b in ((0, 1), (0, 2), (1, 2)):
-                keys.append(mix(total[:, a] + np.uint64(3) * total[:, b] + seed))
-                weight.append(count[:, a] + count[:, b])
-            keys, weight = np.concatenate(keys), np.concatenate(weight).astype(np.uint64)
-            order = np.argpartition((np.minimum(weight, 0xFFFF) << np.uint64(48)) | (keys >> np.uint64(16)), spare)
-            out.append(keys[order[spare:]])
-        return np.concatenate(out) if out else np.empty(0, np.uint64)
+            covers = [(0, 1), (0, 2), (1, 2)]
+            keys = np.stack([mix(total[:, a] + np.uint64(3) * total[:, b] + seed) for a, b in covers], axis=1)
+            filled = np.stack([count[:, a] + count[:, b] > 0 for a, b in covers], axis=1)
+            shared = spare + 1 - int((~filled.all(axis=1)).sum())
+            out.append(keys[filled] if shared > 0 else keys.ravel())
+            least.append(max(shared, 1))
+        return (np.concatenate(out), min(least)) if out else (np.empty(0, np.uint64), 1)
 
 
 def links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
@@ -125,14 +125,16 @@ def links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
+    width = 1024
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         lo, hi = np.searchsorted(column, [start, start + width])
         matrix = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
         matrix[row[lo:hi], column[lo:hi] - start] = 1
         common += matrix @ matrix.T
-    common = common.astype(np.int64)
-    linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
+    # (100 + percent) * common >= percent * (size + size), a row of sets at a time
+    linked = np.empty(common.shape, bool)
+    for i in range(len(sets)):
+        linked[i] = (100 + percent) * common[i].astype(np.int64) >= percent * (size[i] + size)
     if b is not None:
         linked[: len(a), : len(a)] = False
         linked[len(a) :, len(a) :] = False
@@ -151,42 +153,110 @@ def links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list
     return forest
 
 
-def _clusters(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Sets (`node`) that share signatures, directly or through others, and their cluster."""
-    buckets = bucket_count(docs)
+def _signed(sets: Iterator[tuple[int, np.ndarray]], percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Deals out the signatures of named shingle sets, each set once for about two million signatures."""
+    scheme, seen, held = PartEnum(percent), set(), 0
+    fields: dict[str, list[np.ndarray]] = {"keys": [], "names": [], "least": []}
+    for name, shingles in sets:
+        if name not in seen:
+            seen.add(name)
+            keys, least = scheme.signatures(shingles)
+            for field, values in zip(fields, (keys, np.full(len(keys), name, np.int64), np.full(len(keys), min(least, 255), np.uint8)), strict=True):
+                fields[field].append(values)
+            held += len(keys)
+        if held > 2_000_000:
+            packed = {field: np.concatenate(values) for field, values in fields.items()}
+            yield deal(packed["keys"], packed, buckets)
+            fields, seen, held = {field: [] for field in fields}, set(), 0
+    if held:
+        packed = {field: np.concatenate(values) for field, values in fields.items()}
+        yield deal(packed["keys"], packed, buckets)
+
+
+_SIGNED = "bucket int, keys binary, names binary, least binary"
+
+
+def _sharing(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names, thresholds and first holders of all signatures in a bucket that different sets share."""
+    keys, names, least = (unpack(table[c], t) for c, t in (("keys", np.uint64), ("names", np.int64), ("least", np.uint8)))
+    order = np.lexsort((names, keys))
+    keys, names, least = keys[order], names[order], least[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))[: len(keys)]
+    keys, names, least = keys[new], names[new], least[new]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    size = np.diff(np.append(first, len(keys)))
+    several = np.repeat(size > 1, size)
+    return names[several], least[several], np.repeat(names[first], size)[several]
+
+
+def _candidates(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Sets (`node`) that share as many signatures with others as a link takes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scheme, seen = PartEnum(percent), set()
-        keys, names, held = [], [], 0
+        sets = ((set_id(s), s) for batch in batches for _, s in shingle_sets(batch.column(0), size) if len(s))
+        yield from _signed(sets, percent, buckets)
+
+    def count(table: pa.Table) -> pa.Table:
+        names, least, _ = _sharing(table)
+        nodes, at, shared = np.unique(names, return_index=True, return_counts=True)
+        return pa.Table.from_batches([deal(mix(nodes.view(np.uint64)), {"names": nodes, "shared": shared.astype(np.int64), "least": least[at]}, buckets)])
+
+    def enough(table: pa.Table) -> pa.Table:
+        names, shared, least = (unpack(table[c], t) for c, t in (("names", np.int64), ("shared", np.int64), ("least", np.uint8)))
+        nodes, at, place = np.unique(names, return_index=True, return_inverse=True)
+        return pa.table({"node": nodes[np.bincount(place, shared, len(nodes)) >= least[at]]})
+
+    shared = docs.select("text").mapInArrow(sign, _SIGNED).groupBy("bucket").applyInArrow(count, "bucket int, names binary, shared binary, least binary")
+    return shared.groupBy("bucket").applyInArrow(enough, "node long")
+
+
+def _without_loners(held: DataFrame, percent: int, buckets: int, part: int = 3) -> DataFrame:
+    """Leaves out sets that hold too many shingles of their own to be linked with any other.
+
+    A link takes `percent` / 100 of a set's shingles from the other set.  Only one shingle in `part`
+    is looked at, which can but keep more sets: what is unique among those is a lower bound.
+    """
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, shingles in shingle_sets(batch.column(0), size):
-                if len(shingles) and (name := set_id(shingles)) not in seen:
-                    seen.add(name)
-                    found = scheme.signatures(shingles)
-                    keys.append(found)
-                    names.append(np.full(len(found), name, np.int64))
-                    held += len(found)
-                if held > 2_000_000:
-                    keys, names = np.concatenate(keys), np.concatenate(names)
-                    yield deal(keys, {"keys": keys, "names": names}, buckets)
-                    keys, names, held, seen = [], [], 0, set()
-        if held:
-            keys, names = np.concatenate(keys), np.concatenate(names)
-            yield deal(keys, {"keys": keys, "names": names}, buckets)
+            for at in range(0, batch.num_rows, 2000):
+                slice_ = batch.slice(at, 2000)
+                keys = unpack(pa.chunked_array([slice_.column(1)]), np.uint64)
+                names = np.repeat(slice_.column(0).to_numpy(), np.array([len(x.as_buffer()) // 8 for x in slice_.column(1)], np.int64))
+                chosen = keys % np.uint64(part) == 0
+                yield deal(mix(keys[chosen]), {"keys": keys[chosen], "names": names[chosen]}, buckets)
+
+    def own(table: pa.Table) -> pa.Table:
+        keys, names = unpack(table["keys"], np.uint64), unpack(table["names"], np.int64)
+        _, at, count = np.unique(keys, return_index=True, return_counts=True)
+        nodes, own = np.unique(names[at[count == 1]], return_counts=True)
+        return pa.table({"node": nodes, "own": own.astype(np.int64)})
+
+    counted = held.select("node", "shingles").mapInArrow(some, "bucket int, keys binary, names binary").groupBy("bucket").applyInArrow(own, "node long, own long")
+    loners = counted.groupBy("node").agg(F.sum("own").alias("own")).join(held.select("node", (F.octet_length("shingles") / 8).alias("size")), "node")
+    return held.join(loners.filter(100 * F.col("own") > (100 - percent) * F.col("size")).select("node"), "node", "left_anti")
+
+
+def _clusters(held: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Each of the sets that shares signatures with others of them, and their cluster."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = (
+            (name.as_py(), np.frombuffer(packed.as_buffer(), np.uint64))
+            for batch in batches
+            for name, packed in zip(batch.column(0), batch.column(1), strict=True)
+        )
+        yield from _signed(sets, percent, buckets)
 
     def stars(table: pa.Table) -> pa.Table:
         """Links each set to the first one with the same signature."""
-        keys, names = unpack(table["keys"], np.uint64), unpack(table["names"], np.int64)
-        order = np.lexsort((names, keys))
-        keys, names = keys[order], names[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        head = np.repeat(names[first], np.diff(np.append(first, len(keys))))
-        apart = head != names
-        edges = np.unique(np.stack([head[apart], names[apart]]), axis=1)
+        names, _, head = _sharing(table)
+        edges = np.unique(np.stack([head, names])[:, head != names], axis=1)
         return pa.table({"a": edges[0], "b": edges[1]})
 
-    signed = docs.select("text").mapInArrow(sign, "bucket int, keys binary, names binary")
-    return connected_components(signed.groupBy("bucket").applyInArrow(stars, "a long, b long"), "a", "b")
+    signed = held.select("node", "shingles").mapInArrow(sign, _SIGNED)
+    found = connected_components(signed.groupBy("bucket").applyInArrow(stars, "a long, b long"), "a", "b")
+    return found.unionAll(found.select("component", "component").distinct()).toDF("node", "cluster")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -206,23 +276,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 ["doc_id", "n_shingles", "node"],
             )
 
+    ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    clusters = _clusters(docs, size, percent).checkpoint()
+    buckets = bucket_count(docs)
+    candidates = _candidates(docs, size, percent, buckets).checkpoint()
     sets = docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long").checkpoint()
     first = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    counts = clusters.unionAll(clusters.select("component", "component").distinct()).toDF("node", "cluster")
-    blocks = counts.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    members = first.join(counts, "node").join(blocks, "cluster").select("doc_id", "node", "cluster", "blocks").checkpoint()
+    members = first.join(candidates, "node").select("doc_id", "node").checkpoint()
     if members.count() <= BROADCAST_ROWS:
         members = F.broadcast(members)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [s.tobytes() for _, s in shingle_sets(batch.column(3), size)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary())], ["node", "cluster", "blocks", "shingles"])
+            packed = [s.tobytes() for _, s in shingle_sets(batch.column(1), size)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["node", "shingles"])
 
-    held = docs.select("doc_id", "text").join(members, "doc_id").select("node", "cluster", "blocks", "text")
-    held = held.mapInArrow(collect, "node long, cluster long, blocks int, shingles binary")
+    held = docs.select("doc_id", "text").join(members, "doc_id").select("node", "text").mapInArrow(collect, "node long, shingles binary").checkpoint()
+    clusters = _clusters(_without_loners(held, percent, max(16, buckets // 4)), percent, buckets).checkpoint()
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    held = held.join(clusters.join(blocks, "cluster"), "node").select("node", "cluster", "blocks", "shingles")
     # A set meets every other block of its cluster: it goes to the pairs of blocks that hold its own.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))

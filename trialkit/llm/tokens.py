@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a process remembers; beyond it the memory starts anew.
-REMEMBERED = 1_500_000
+#: Words that a process has at hand.  As many older ones are kept behind them, and come back when used.
+REMEMBERED = 250_000
 
 
 class PieceCounts(dict):
@@ -40,14 +40,14 @@ class PieceCounts(dict):
         )
         words = [p[1:] for p in ordinary if p.startswith("▁") and len(p) > 1]
         self.whole = {w: 1 for w, ids in zip(words, self.model.encode(words, num_threads=1), strict=True) if len(ids) == 1}
-        self.update(self.whole)
+        self.older: dict[str, int] = {}
 
     def __missing__(self, piece: str) -> int:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
-            self.update(self.whole)
-        n = len(self.model.encode(piece))
-        self[piece] = n
+        n = self.older.get(piece) or self.whole.get(piece)
+        self[piece] = n = len(self.model.encode(piece)) if n is None else n
         return n
 
     def count(self, text: str) -> int:
@@ -121,6 +121,7 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
+        self.older: dict[bytes, bytes] = {}
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         kinds = [x["type"] for x in (rules.get("normalizer") or {}).get("normalizers", [])]
@@ -134,7 +135,11 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
+        if (ids := self.older.get(word)) is not None:
+            self[word] = ids
+            return ids
         text = word.decode()
         lower = text.lower()
         if _LATIN.fullmatch(lower) and len(lower) == len(text):
