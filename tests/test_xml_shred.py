@@ -7,6 +7,8 @@ import pytest
 from tests.compare import _norm
 from tests.xml_reference import tables
 from trialkit import jobs
+from trialkit.plans import census, shred
+from trialkit.sources.xml import parse_documents
 
 NAMES = ["xml_quarantine", "xml_trials", "xml_participant_details", "xml_participant_types", "xml_outcomes",
          "xml_interventional_designs", "xml_trial_purposes", "xml_external_identifiers",
@@ -15,7 +17,7 @@ NAMES = ["xml_quarantine", "xml_trials", "xml_participant_details", "xml_partici
          "xml_contacts", "xml_contact_types"]
 
 TRIAL_COLS = ["isrctn_id", "last_updated", "version", "is_visible_to_public", "title", "acronym",
-              "plain_english_summary", "trial_types", "overall_end_date", "data_policy", "raw_xml"]
+              "plain_english_summary", "overall_end_date", "data_policy", "raw_xml"]
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -33,3 +35,18 @@ def test_shredded_table(spark, case, name):
     got = Counter(tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect())
     want = Counter(tuple(_norm(v) for v in row) for row in expected[name])
     assert got == want, (name, list((got - want).elements())[:3], list((want - got).elements())[:3])
+
+
+@pytest.mark.parametrize(("types", "expected"), [
+    ("<trialType>Prevention</trialType><trialType>Screening</trialType>", "Prevention, Screening"), ("Treatment", "Treatment"), ("", None)])
+def test_trial_types_are_joined_or_plain_text(spark, types, expected):
+    xml = ('<fullTrial xmlns="http://registry.example.org/trial/v1"><trial><trialDescription><title>T</title></trialDescription>'
+           f"<trialDesign><trialTypes>{types}</trialTypes></trialDesign></trial></fullTrial>")
+    landed = spark.createDataFrame([("ISRCTN1", xml)], "isrctn_id string, raw_xml string").selectExpr("*", "timestamp '2026-05-01' as fetched_at")
+    assert shred.xml_trials(shred.accepted_documents(parse_documents(landed))).first().trial_types == expected
+
+
+def test_template_takes_the_first_value_that_is_not_blank(spark):
+    rows = [(f"I{i:02}", "<r><a>found</a></r>" if i == 30 else "<r><a/></r>") for i in range(40)]
+    landed = spark.createDataFrame(rows, "isrctn_id string, raw_xml string").selectExpr("*", "timestamp '2026-05-01' as fetched_at")
+    assert {r.path.strip("/").split("/")[-1]: r.value for r in census.xml_union_template(landed).collect()}["a"] == "found"

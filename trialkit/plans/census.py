@@ -148,9 +148,9 @@ def _template_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             "first_ts": [first[k][0] for k in keys], "first_id": [first[k][1] for k in keys],
             "first_seq": [first[k][2] for k in keys],
             "value": [value[k][1] if k in value else None for k in keys],
-            "value_ts": [value[k][0][0] if k in value else None for k in keys],
+            "value_ts": pd.array([value[k][0][0] if k in value else None for k in keys], dtype="Int64"),
             "value_id": [value[k][0][1] if k in value else None for k in keys],
-            "value_seq": [value[k][0][2] if k in value else None for k in keys]})
+            "value_seq": pd.array([value[k][0][2] if k in value else None for k in keys], dtype="Int64")})
 
 
 def xml_union_template(trial_xml: DataFrame) -> DataFrame:
@@ -164,6 +164,6 @@ def xml_union_template(trial_xml: DataFrame) -> DataFrame:
                                            "value string, value_ts long, value_id string, value_seq long")
     g = p.groupBy("kind", "path").agg(
         F.min(F.struct("first_ts", "first_id", "first_seq")).alias("_first"),
-        F.min_by("value", F.struct("value_ts", "value_id", "value_seq")).alias("value"))
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.struct("value_ts", "value_id", "value_seq"))).alias("value"))
     w = Window.orderBy("_first")
     return g.select(F.row_number().over(w).cast("int").alias("order"), "kind", "path", "value")

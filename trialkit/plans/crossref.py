@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialkit.functions import leading_text, strip_ws
+from trialkit.operators.components import connected_components
 from trialkit.plans.shred import REFS, latest
-from trialkit.session import ensure_checkpoint_dir
 
 CTGOV_NUMBER_TYPE = "ClinicalTrials.gov number"
 
@@ -28,36 +28,11 @@ def cross_registry_links(accepted: DataFrame, studies: DataFrame) -> DataFrame:
     return nums.join(studies.select("nct_id").distinct(), "nct_id").select("isrctn_id", "nct_id").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
-
-    Min-label propagation over an undirected edge list: each round every node
-    takes the smallest label among itself and its neighbours.  Each round's
-    labels are checkpointed to the shared checkpoint folder, which cuts the
-    lineage and lets a lost executor recompute from the last round.  The loop
-    ends when a round changes no label (the fixed point); the driver only sees
-    the count of changed labels.
-    """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct()).checkpoint()
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        msgs = und.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
-        new = labels.unionByName(msgs).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def cross_registry_clusters(accepted: DataFrame, studies: DataFrame, trial_xml: DataFrame) -> DataFrame:
     """One row per record of either registry with the smallest id of its linked cluster."""
     links = cross_registry_links(accepted, studies)
     nodes = studies.select(F.col("nct_id").alias("id")).unionByName(
         trial_xml.select(F.col("isrctn_id").alias("id"))).distinct()
-    edges = links.select(F.col("isrctn_id").alias("src"), F.col("nct_id").alias("dst"))
-    cc = connected_components(nodes, edges)
-    return cc.select(F.col("id").alias("record_id"), F.col("label").alias("cluster_id"))
+    linked = connected_components(links, "isrctn_id", "nct_id")
+    return nodes.join(linked, nodes["id"] == linked["node"], "left").select(
+        F.col("id").alias("record_id"), F.coalesce("component", "id").alias("cluster_id"))

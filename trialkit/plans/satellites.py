@@ -124,7 +124,7 @@ def criteria_split(texts: DataFrame, id_col: str = "nct_id", text_col: str = "cr
                                                                           F.lit(1 << 30)).otherwise(F.lit(0)))
     heading = F.lower(F.regexp_extract("_line", _HEADING, 1))
     lines = lines.withColumn("_heading", F.when(heading != "", heading))
-    w = Window.partitionBy("_id").orderBy("_line_no").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("_id", "_default").orderBy("_line_no").rowsBetween(Window.unboundedPreceding, 0)
     lines = lines.withColumn("_section", F.coalesce(F.last("_heading", ignorenulls=True).over(w), F.col("_default")))
     item = strip_ws(F.regexp_replace(F.col("_line"), _BULLET, ""))
     items = lines.where(F.col("_heading").isNull()).withColumn("_item", item).where(_non_empty("_item"))

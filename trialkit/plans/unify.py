@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialkit.functions import stripped_or_null, surrogate_key
+from trialkit.functions.dates import iso_date
 from trialkit.plans import conform as C
 from trialkit.plans import registry as R
 
@@ -49,7 +50,7 @@ def unify_xml(shredded: Mapping[str, DataFrame], source_code: str = SOURCE_CODE)
         "enrollment_type": F.lit(None), "start_date": F.col("recruitment_start"), "start_date_type": F.lit(None),
         "primary_completion_date": F.lit(None), "completion_date": F.col("overall_end_date"),
         "completion_date_type": F.lit(None), "plan_to_share_ipd": F.col("ipd_sharing_plan"),
-        "source_last_updated": F.to_date(F.substring_index(F.col("last_updated"), "T", 1)),
+        "source_last_updated": iso_date("last_updated"),
         "first_seen_at": F.col("isrctn_date_assigned"),
     }
     out = {"trial": trial.select(tid.alias("trial_id"), src.alias("source_id"),
