@@ -77,11 +77,11 @@ def test_document_stream_equals_batch(spark, sf001, seed):
     reader = spark.readStream.schema(trial_xml.schema).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true")
     SD.start_document_ingest(reader.parquet(folder), f"{state}/t", f"{state}/ck").awaitTermination()
-    accepted = jobs._accepted(spark, sf001)
+    documents = jobs._judged(spark, sf001)
     for name in ["trials", "conditions", "outcomes", "participant_types", "external_identifiers",
                  "secondary_identifiers", "contact_types"]:
         got = SD.stored_table(spark, f"{state}/t", name)
-        want = shred.SHREDDERS[name](accepted)
+        want = shred.SHREDDERS[name](documents)
         assert spark_rows(got, want.columns) == spark_rows(want), name
     rejected = jobs.xml_quarantine(spark, sf001).where(~F.col("accepted")).select("isrctn_id", "fetched_at", "reason")
     assert spark_rows(SD.stored_quarantine(spark, f"{state}/t"), rejected.columns) == spark_rows(rejected)

@@ -56,3 +56,9 @@ def test_lookups_read_only_needed_columns(spark, sf001):
     plan = plan_of(jobs.trial_site_counts(spark, sf001))
     for schema in [line for line in plan.splitlines() if line.startswith("ReadSchema: ")]:
         assert "official_title" not in schema and "description" not in schema
+
+
+@pytest.mark.parametrize("name", ["xml_trials", "xml_outcomes", "xml_participant_types", "xml_contact_types",
+                                  "cross_registry_links"])
+def test_each_document_is_parsed_once(spark, sf001, name):
+    assert plan_of(getattr(jobs, name)(spark, sf001)).count("from_xml(") == 1

@@ -20,7 +20,7 @@ def test_unknown_source_code_is_an_error(spark):
 
 
 def test_xml_registry_in_the_unified_model(spark, sf001):
-    model = unify.unify_xml(shred.shred_all(jobs._accepted(spark, sf001)))
+    model = unify.unify_xml(shred.shred_all(jobs._judged(spark, sf001)))
     keys = {"trial": ["trial_id"], "indication": ["indication_id"], "organization": ["organization_id"],
             "site": ["site_id"], "intervention": ["intervention_id"],
             "trial_indication": ["trial_id", "indication_id"], "trial_site": ["trial_id", "site_id"]}

@@ -11,6 +11,11 @@ _WS = r"[\s\x1c-\x1f]"
 _OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
 
 
+# Stands for a '<' that a parsed XML text contains, as opposed to one that opens a child element's
+# tag: two private-use characters, which no real text holds side by side.
+ESCAPED_LESS_THAN = "\ue000\ue001"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -60,7 +65,7 @@ def leading_text(c) -> Column:
     """Text of an element before its first child element.
 
     Spark returns the inner markup of an element with child elements; the
-    element's own text is what precedes the first tag.
+    element's own text is what precedes the first tag.  A '<' of the text itself
+    arrives as `ESCAPED_LESS_THAN`.
     """
-    c = _col(c)
-    return F.when(c.rlike(r"<[A-Za-z_]"), F.regexp_extract(c, r"^([^<]*)<[A-Za-z_]", 1)).otherwise(c)
+    return F.replace(F.substring_index(_col(c), "<", 1), F.lit(ESCAPED_LESS_THAN), F.lit("<"))

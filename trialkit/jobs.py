@@ -108,9 +108,9 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return parse_documents(landed_documents(_t(spark, root, "trial_xml")))
 
 
-def _accepted(spark: SparkSession, root: str) -> DataFrame:
-    from trialkit.plans.shred import accepted_documents
-    return accepted_documents(_parsed(spark, root))
+def _judged(spark: SparkSession, root: str) -> DataFrame:
+    from trialkit.plans.shred import with_verdict
+    return with_verdict(_parsed(spark, root))
 
 
 def scan_xml(spark: SparkSession, root: str) -> DataFrame:
@@ -130,107 +130,107 @@ XML_TRIAL_SUMMARY = ["isrctn_id", "last_updated", "version", "is_visible_to_publ
 def xml_trials(spark: SparkSession, root: str) -> DataFrame:
     """The root trial table's identifying and descriptive columns (the full table has 37)."""
     from trialkit.plans import shred
-    return shred.xml_trials(_accepted(spark, root)).select(*XML_TRIAL_SUMMARY)
+    return shred.xml_trials(_judged(spark, root)).select(*XML_TRIAL_SUMMARY)
 
 
 def xml_participant_details(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_participant_details(_accepted(spark, root)).select(
+    return shred.xml_participant_details(_judged(spark, root)).select(
         "isrctn_id", "age_range", "lower_age_limit", "lower_age_unit", "upper_age_limit", "upper_age_unit",
         "gender", "target_enrolment", "recruitment_start")
 
 
 def xml_participant_types(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_participant_types(_accepted(spark, root)).select("isrctn_id", "position", "participant_type")
+    return shred.xml_participant_types(_judged(spark, root)).select("isrctn_id", "position", "participant_type")
 
 
 def xml_outcomes(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_outcomes(_accepted(spark, root)).select(
+    return shred.xml_outcomes(_judged(spark, root)).select(
         "isrctn_id", "outcome_id", "outcome_type", "variable", "method", "timepoints")
 
 
 def xml_interventional_designs(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_interventional_designs(_accepted(spark, root))
+    return shred.xml_interventional_designs(_judged(spark, root))
 
 
 def xml_trial_purposes(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_trial_purposes(_accepted(spark, root)).select("isrctn_id", "position", "purpose")
+    return shred.xml_trial_purposes(_judged(spark, root)).select("isrctn_id", "position", "purpose")
 
 
 def xml_external_identifiers(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_external_identifiers(_accepted(spark, root))
+    return shred.xml_external_identifiers(_judged(spark, root))
 
 
 def xml_secondary_identifiers(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_secondary_identifiers(_accepted(spark, root))
+    return shred.xml_secondary_identifiers(_judged(spark, root))
 
 
 def xml_recruitment_countries(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_recruitment_countries(_accepted(spark, root)).select("isrctn_id", "position", "country")
+    return shred.xml_recruitment_countries(_judged(spark, root)).select("isrctn_id", "position", "country")
 
 
 def xml_trial_centres(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_trial_centres(_accepted(spark, root)).select(
+    return shred.xml_trial_centres(_judged(spark, root)).select(
         "isrctn_id", "centre_id", "rts_id", "name", "address", "city", "state", "country", "zip")
 
 
 def xml_ethics_committees(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_ethics_committees(_accepted(spark, root)).select(
+    return shred.xml_ethics_committees(_judged(spark, root)).select(
         "isrctn_id", "committee_id", "approval_status", "status_date", "committee_name", "committee_reference",
         "city", "country", "email")
 
 
 def xml_conditions(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_conditions(_accepted(spark, root)).select(
+    return shred.xml_conditions(_judged(spark, root)).select(
         "isrctn_id", "position", "description", "disease_class1", "disease_class2")
 
 
 def xml_interventions(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_interventions(_accepted(spark, root)).select(
+    return shred.xml_interventions(_judged(spark, root)).select(
         "isrctn_id", "position", "description", "intervention_type", "phase", "drug_names")
 
 
 def xml_data_outputs(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_data_outputs(_accepted(spark, root)).select(
+    return shred.xml_data_outputs(_judged(spark, root)).select(
         "isrctn_id", "output_id", "output_type", "artefact_type", "date_created", "peer_reviewed", "external_url",
         "file_id", "file_length", "description")
 
 
 def xml_attached_files(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_attached_files(_accepted(spark, root)).select(
+    return shred.xml_attached_files(_judged(spark, root)).select(
         "isrctn_id", "file_id", "download_url", "name", "description", "is_public", "mime_type", "length")
 
 
 def xml_organizations(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_organizations(_accepted(spark, root)).select(
+    return shred.xml_organizations(_judged(spark, root)).select(
         "isrctn_id", "org_id", "org_role", "organization_name", "sponsor_type", "ror_id", "commercial_status",
         "fund_ref")
 
 
 def xml_contacts(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_contacts(_accepted(spark, root)).select(
+    return shred.xml_contacts(_judged(spark, root)).select(
         "isrctn_id", "contact_id", "title", "forename", "surname", "orcid", "privacy", "city", "country",
         "telephone", "email")
 
 
 def xml_contact_types(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import shred
-    return shred.xml_contact_types(_accepted(spark, root)).select("isrctn_id", "contact_id", "position", "contact_type")
+    return shred.xml_contact_types(_judged(spark, root)).select("isrctn_id", "contact_id", "position", "contact_type")
 
 
 # --- ledger ----------------------------------------------------------------------
@@ -365,12 +365,12 @@ def scan_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_registry_links(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import crossref
-    return crossref.cross_registry_links(_accepted(spark, root), _t(spark, root, "studies"))
+    return crossref.cross_registry_links(_judged(spark, root), _t(spark, root, "studies"))
 
 
 def cross_registry_clusters(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.plans import crossref
-    return crossref.cross_registry_clusters(_accepted(spark, root), _t(spark, root, "studies"),
+    return crossref.cross_registry_clusters(_judged(spark, root), _t(spark, root, "studies"),
                                             _t(spark, root, "trial_xml"))
 
 
@@ -516,7 +516,7 @@ def standard_codes(spark: SparkSession, root: str) -> DataFrame:
 def xml_to_unified(spark: SparkSession, root: str) -> DataFrame:
     """The XML registry's trials as rows of the unified trial hub."""
     from trialkit.plans import shred, unify
-    return unify.unify_xml(shred.shred_all(_accepted(spark, root)))["trial"]
+    return unify.unify_xml(shred.shred_all(_judged(spark, root)))["trial"]
 
 
 def criteria_split(spark: SparkSession, root: str) -> DataFrame:
@@ -524,7 +524,7 @@ def criteria_split(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from trialkit.plans import satellites, shred
-    t = shred.xml_trials(_accepted(spark, root))
+    t = shred.xml_trials(_judged(spark, root))
     texts = t.select("isrctn_id", F.lit("inclusion").alias("criterion_type"),
                      F.col("inclusion_criteria").alias("criteria")).unionByName(
         t.select("isrctn_id", F.lit("exclusion").alias("criterion_type"),

@@ -1,9 +1,9 @@
 """Shredding parsed registry documents into typed tables.
 
 Input is the frame of `trialkit.sources.xml.parse_documents` over distinct
-landed documents `(isrctn_id, fetched_at, raw_xml)`.  Documents are
-quarantined all or nothing; accepted ones are applied per trial in
-`fetched_at` order, which the functions below express as set operations:
+landed documents `(isrctn_id, fetched_at, raw_xml)`, judged by `with_verdict`.
+Documents are quarantined all or nothing; accepted ones are applied per trial
+in `fetched_at` order, which the functions below express as set operations:
 
 * tables replaced by every load come from the trial's latest accepted
   document;
@@ -12,9 +12,9 @@ quarantined all or nothing; accepted ones are applied per trial in
 * upserted tables take their refreshed columns from the last applicable
   document and the rest from the first.
 
-Choosing a document is a grouped max over the narrow key
-`(isrctn_id, fetched_at)` followed by a semi-join, so wide parsed documents
-are never sorted or shuffled just to pick one.
+Choosing a document is one aggregate per trial over just the fields that the
+table needs, with the verdict inside the aggregate.  A filter or a join on the
+documents instead would make Spark parse each of them again.
 
 Element texts follow the loader: untrimmed, missing is NULL, empty is '',
 and for an element with child elements only the text before the first child
@@ -67,8 +67,7 @@ def outputs_of(trial: str = TRIAL) -> Column:
 
 def rejection_reason(max_acronym: int = 255) -> Column:
     """The first failing acceptance rule of a parsed document, NULL when it passes."""
-    trial_ns = F.coalesce(F.col(f"{TRIAL}._xmlns"), F.col(f"{D}._xmlns"))
-    has_trial = F.col(TRIAL).isNotNull() & trial_ns.eqNullSafe(F.lit(REGISTRY_NAMESPACE))
+    has_trial = F.col("trial_namespace").eqNullSafe(F.lit(REGISTRY_NAMESPACE))
     bad = (_bad_ids(F.col(f"{DESC}.primaryOutcomes.outcomeMeasure"), "_id")
            | _bad_ids(F.col(f"{DESC}.secondaryOutcomes.outcomeMeasure"), "_id")
            | _bad_ids(F.col(f"{REFS}.secondaryNumbers.secondaryNumber"), "_id")
@@ -90,6 +89,7 @@ def rejection_reason(max_acronym: int = 255) -> Column:
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
+    """Parsed documents with `accepted` and the `reason` of the rejected ones."""
     r = rejection_reason()
     return parsed.withColumn("reason", r).withColumn("accepted", F.col("reason").isNull())
 
@@ -99,31 +99,35 @@ def xml_quarantine(parsed: DataFrame) -> DataFrame:
     return with_verdict(parsed).select("isrctn_id", "fetched_at", "accepted", "reason")
 
 
-def accepted_documents(parsed: DataFrame) -> DataFrame:
-    return with_verdict(parsed).where("accepted").drop("reason", "accepted")
+# --- choosing documents ----------------------------------------------------------
 
+def _applied_at(having: str | None) -> Column:
+    """When a document was applied: NULL for rejected ones and those without the element `having`."""
+    applies = F.col("accepted") if having is None else F.col("accepted") & F.col(having).isNotNull()
+    return F.when(applies, F.col("fetched_at"))
 
-# --- choosing documents ----------------------------------------------------------
 
-def latest(docs: DataFrame, having: str | None = None) -> DataFrame:
-    """Per trial, its latest document (optionally among those containing `having`)."""
-    cand = docs if having is None else docs.where(F.col(having).isNotNull())
-    keys = cand.groupBy("isrctn_id").agg(F.max("fetched_at").alias("fetched_at"))
-    return docs.join(keys, ["isrctn_id", "fetched_at"], "left_semi")
+def latest(docs: DataFrame, fields: dict[str, Column], having: str | None = None) -> DataFrame:
+    """Per trial, `fields` of its latest accepted document (optionally among those containing `having`)."""
+    g = docs.groupBy("isrctn_id").agg(
+        F.max_by(F.struct(*[c.alias(n) for n, c in fields.items()]), _applied_at(having)).alias("_last"))
+    return g.where(F.col("_last").isNotNull()).select("isrctn_id", "_last.*")
 
 
 def first_and_last(docs: DataFrame, first_cols: dict[str, Column], last_cols: dict[str, Column],
                    having: str | None = None) -> DataFrame:
-    """One row per trial: `first_cols` from its earliest document, `last_cols` from its latest."""
-    cand = docs if having is None else docs.where(F.col(having).isNotNull())
-    g = cand.groupBy("isrctn_id").agg(
-        F.min_by(F.struct(*[c.alias(n) for n, c in first_cols.items()]), F.col("fetched_at")).alias("_first"),
-        F.max_by(F.struct(*[c.alias(n) for n, c in last_cols.items()]), F.col("fetched_at")).alias("_last"))
-    return g.select("isrctn_id", "_first.*", "_last.*")
-
-
-def _explode(docs: DataFrame, arr: Column, cols, position: bool = True) -> DataFrame:
-    e = docs.select("isrctn_id", F.posexplode(arr).alias("_pos", "_x"))
+    """One row per trial: `first_cols` from its earliest accepted document, `last_cols` from its latest."""
+    at = _applied_at(having)
+    g = docs.groupBy("isrctn_id").agg(
+        F.min_by(F.struct(*[c.alias(n) for n, c in first_cols.items()]), at).alias("_first"),
+        F.max_by(F.struct(*[c.alias(n) for n, c in last_cols.items()]), at).alias("_last"))
+    return g.where(F.col("_last").isNotNull()).select("isrctn_id", "_first.*", "_last.*")
+
+
+def _explode(docs: DataFrame, arr: Column, cols, position: bool = True, having: str | None = None) -> DataFrame:
+    """One row per item of a list in each trial's latest document."""
+    arr_of_latest = latest(docs, {"_items": arr}, having)
+    e = arr_of_latest.select("isrctn_id", F.posexplode("_items").alias("_pos", "_x"))
     out = [F.col("isrctn_id")]
     if position:
         out.append((F.col("_pos") + 1).cast("int").alias("position"))
@@ -131,7 +135,7 @@ def _explode(docs: DataFrame, arr: Column, cols, position: bool = True) -> DataF
 
 
 def _explode_tagged(docs: DataFrame, lists, cols) -> DataFrame:
-    """Explode several lists of one element type in a single pass.
+    """Explode several lists of one element type in each trial's latest document, in a single pass.
 
     `lists` is `[(array_column, tag), ...]`; each item keeps its 1-based
     position within its own list (`position`) and its list's tag (`_tag`),
@@ -141,7 +145,7 @@ def _explode_tagged(docs: DataFrame, lists, cols) -> DataFrame:
         return lambda x, i: F.struct(F.lit(tag).alias("tag"), (i + 1).alias("pos"), x.alias("x"))
 
     tagged = [F.coalesce(F.transform(arr, tagger(tag)), F.array()) for arr, tag in lists]
-    e = docs.select("isrctn_id", F.explode(F.concat(*tagged)).alias("_e"))
+    e = latest(docs, {"_items": F.concat(*tagged)}).select("isrctn_id", F.explode("_items").alias("_e"))
     return e.select("isrctn_id", F.col("_e.pos").cast("int").alias("position"), F.col("_e.tag").alias("_tag"),
                     *[c(F.col("_e.x")).alias(n) for n, c in cols])
 
@@ -210,13 +214,13 @@ XML_TRIAL_COLUMNS = ["isrctn_id", "last_updated", "version", "is_visible_to_publ
                      "data_policy", "raw_xml"]
 
 
-def xml_trials(accepted: DataFrame) -> DataFrame:
+def xml_trials(docs: DataFrame) -> DataFrame:
     """Root trial table: first accepted document's columns; last-updated, version and raw text from the last."""
-    t = first_and_last(accepted, trial_columns(), {k: f() for k, f in TRIAL_REFRESHED.items()})
+    t = first_and_last(docs, trial_columns(), {k: f() for k, f in TRIAL_REFRESHED.items()})
     return t.select(*XML_TRIAL_COLUMNS)
 
 
-def xml_participant_details(accepted: DataFrame) -> DataFrame:
+def xml_participant_details(docs: DataFrame) -> DataFrame:
     """Participant details of documents with participants; age range and gender refresh on reload."""
     first = {
         "lower_age_limit": lenient_double(f"{PART}.lowerAgeLimit._value"),
@@ -230,28 +234,28 @@ def xml_participant_details(accepted: DataFrame) -> DataFrame:
         "recruitment_end": iso_date(text(f"{PART}.recruitmentEnd")),
     }
     last = {"age_range": text(f"{PART}.ageRange"), "gender": text(f"{PART}.gender")}
-    t = first_and_last(accepted, first, last, having=PART)
+    t = first_and_last(docs, first, last, having=PART)
     return t.select("isrctn_id", "age_range", "lower_age_limit", "lower_age_unit", "upper_age_limit",
                     "upper_age_unit", "gender", "healthy_volunteers_allowed", "target_enrolment",
                     "total_final_enrolment", "recruitment_start", "recruitment_end")
 
 
-def xml_external_identifiers(accepted: DataFrame) -> DataFrame:
+def xml_external_identifiers(docs: DataFrame) -> DataFrame:
     """External identifiers of documents with externalRefs; DOI and NCT number refresh on reload."""
     first = {"eudract_number": text(f"{REFS}.eudraCTNumber"), "iras_number": text(f"{REFS}.irasNumber"),
              "protocol_serial_number": text(f"{REFS}.protocolSerialNumber")}
     last = {"doi": text(f"{REFS}.doi"), "clinical_trials_gov_number": text(f"{REFS}.clinicalTrialsGovNumber")}
-    t = first_and_last(accepted, first, last, having=REFS)
+    t = first_and_last(docs, first, last, having=REFS)
     return t.select("isrctn_id", "doi", "eudract_number", "iras_number", "clinical_trials_gov_number",
                     "protocol_serial_number")
 
 
-def xml_interventional_designs(accepted: DataFrame) -> DataFrame:
+def xml_interventional_designs(docs: DataFrame) -> DataFrame:
     """At most one interventional design per trial, from its latest accepted document."""
     itd = f"{DESIGN}.interventionalTrialDesign"
-    d = latest(accepted).where(F.col(itd).isNotNull())
-    return d.select("isrctn_id", text(f"{itd}.allocation").alias("allocation"), text(f"{itd}.masking").alias("masking"),
-                    text(f"{itd}.control").alias("control"), text(f"{itd}.assignment").alias("assignment"))
+    fields = {n: text(f"{itd}.{n}") for n in ["allocation", "masking", "control", "assignment"]}
+    d = latest(docs, {"_present": F.col(itd).isNotNull()} | fields)
+    return d.where("_present").drop("_present")
 
 
 # --- list tables -------------------------------------------------------------------
@@ -260,64 +264,56 @@ def _t(field: str):
     return lambda x: leading_text(x[field])
 
 
-def xml_participant_types(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted, having=PART)
-    return _explode(d, F.col(f"{PART}.participantTypes.participantType"), [("participant_type", item_text)])
+def xml_participant_types(docs: DataFrame) -> DataFrame:
+    return _explode(docs, F.col(f"{PART}.participantTypes.participantType"), [("participant_type", item_text)], having=PART)
 
 
-def xml_recruitment_countries(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted, having=PART)
-    return _explode(d, F.col(f"{PART}.recruitmentCountries.country"), [("country", item_text)])
+def xml_recruitment_countries(docs: DataFrame) -> DataFrame:
+    return _explode(docs, F.col(f"{PART}.recruitmentCountries.country"), [("country", item_text)], having=PART)
 
 
-def xml_trial_centres(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted, having=PART)
+def xml_trial_centres(docs: DataFrame) -> DataFrame:
     cols = [("centre_id", lambda x: x["_id"])] + [(n, _t(f)) for n, f in [
         ("rts_id", "rtsId"), ("name", "name"), ("address", "address"), ("city", "city"), ("state", "state"),
         ("country", "country"), ("zip", "zip")]]
-    return _explode(d, F.col(f"{PART}.trialCentres.trialCentre"), cols, position=False)
+    return _explode(docs, F.col(f"{PART}.trialCentres.trialCentre"), cols, position=False, having=PART)
 
 
-def xml_outcomes(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
+def xml_outcomes(docs: DataFrame) -> DataFrame:
     cols = [("outcome_id", lambda x: x["_id"]), ("variable", _t("variable")), ("method", _t("method")),
             ("timepoints", _t("timepoints"))]
-    e = _explode_tagged(d, [(F.col(f"{DESC}.primaryOutcomes.outcomeMeasure"), "primary"),
+    e = _explode_tagged(docs, [(F.col(f"{DESC}.primaryOutcomes.outcomeMeasure"), "primary"),
                             (F.col(f"{DESC}.secondaryOutcomes.outcomeMeasure"), "secondary")], cols)
     return e.select("isrctn_id", "outcome_id", F.col("_tag").alias("outcome_type"), "variable", "method", "timepoints",
                     "position")
 
 
-def xml_trial_purposes(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
-    return _explode(d, F.col(f"{DESIGN}.interventionalTrialDesign.purposes.purpose"), [("purpose", item_text)])
+def xml_trial_purposes(docs: DataFrame) -> DataFrame:
+    return _explode(docs, F.col(f"{DESIGN}.interventionalTrialDesign.purposes.purpose"), [("purpose", item_text)])
 
 
-def xml_secondary_identifiers(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted, having=REFS)
+def xml_secondary_identifiers(docs: DataFrame) -> DataFrame:
     cols = [("number_id", lambda x: x["_id"]), ("number_type", lambda x: x["_numberType"]),
             ("canonical_number", lambda x: x["_canonicalSecondaryNumber"]), ("value", lambda x: item_text(x["_VALUE"]))]
-    return _explode(d, F.col(f"{REFS}.secondaryNumbers.secondaryNumber"), cols, position=False)
+    return _explode(docs, F.col(f"{REFS}.secondaryNumbers.secondaryNumber"), cols, position=False, having=REFS)
 
 
 def _details(prefix: str, fields):
     return [(f"{prefix}{f}", (lambda f: lambda x: leading_text(x["contactDetails"][f]))(f)) for f in fields]
 
 
-def xml_ethics_committees(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
+def xml_ethics_committees(docs: DataFrame) -> DataFrame:
     cols = [("committee_id", lambda x: x["_id"]), ("approval_status", lambda x: x["_approvalStatus"]),
             ("status_date", lambda x: iso_date(x["_statusDate"])), ("committee_name", _t("committeeName")),
             ("committee_reference", _t("committeeReference"))]
     cols += _details("", ["address", "city", "state", "country", "zip", "telephone", "email"])
-    return _explode(d, F.col(f"{DESC}.ethicsCommittees.ethicsCommittee"), cols, position=False)
+    return _explode(docs, F.col(f"{DESC}.ethicsCommittees.ethicsCommittee"), cols, position=False)
 
 
-def xml_conditions(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
+def xml_conditions(docs: DataFrame) -> DataFrame:
     cols = [("description", _t("description")), ("disease_class1", _t("diseaseClass1")),
             ("disease_class2", _t("diseaseClass2"))]
-    return _explode(d, F.col(f"{TRIAL}.conditions.condition"), cols)
+    return _explode(docs, F.col(f"{TRIAL}.conditions.condition"), cols)
 
 
 def _drug_names(x: Column) -> Column:
@@ -328,15 +324,13 @@ def _drug_names(x: Column) -> Column:
             .otherwise(F.coalesce(leading_text(dn["_VALUE"]), F.lit(""))))
 
 
-def xml_interventions(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
+def xml_interventions(docs: DataFrame) -> DataFrame:
     cols = [("description", _t("description")), ("intervention_type", _t("interventionType")),
             ("phase", _t("phase")), ("drug_names", _drug_names)]
-    return _explode(d, interventions_of(), cols)
+    return _explode(docs, interventions_of(), cols)
 
 
-def xml_data_outputs(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
+def xml_data_outputs(docs: DataFrame) -> DataFrame:
     cols = [("output_id", lambda x: x["_id"]), ("output_type", lambda x: x["_outputType"]),
             ("artefact_type", lambda x: x["_artefactType"]), ("date_created", lambda x: iso_date(x["_dateCreated"])),
             ("date_uploaded", lambda x: iso_date(x["_dateUploaded"])),
@@ -352,43 +346,39 @@ def xml_data_outputs(accepted: DataFrame) -> DataFrame:
             ("file_length", lambda x: lenient_long(x["localFile"]["_length"])),
             ("md5sum", lambda x: x["localFile"]["_md5sum"]),
             ("description", _t("description")), ("production_notes", _t("productionNotes"))]
-    return _explode(d, outputs_of(), cols, position=False)
+    return _explode(docs, outputs_of(), cols, position=False)
 
 
-def xml_attached_files(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
+def xml_attached_files(docs: DataFrame) -> DataFrame:
     cols = [("file_id", _t("id")), ("download_url", lambda x: x["_downloadUrl"]), ("name", _t("name")),
             ("description", _t("description")), ("is_public", lambda x: flag_equals(leading_text(x["public"]), "true")),
             ("mime_type", _t("mimeType")), ("length", lambda x: lenient_long(leading_text(x["length"]))),
             ("md5sum", _t("md5sum"))]
-    return _explode(d, F.col(f"{TRIAL}.attachedFiles.attachedFile"), cols, position=False)
+    return _explode(docs, F.col(f"{TRIAL}.attachedFiles.attachedFile"), cols, position=False)
 
 
-def xml_organizations(accepted: DataFrame) -> DataFrame:
+def xml_organizations(docs: DataFrame) -> DataFrame:
     """Root-level sponsors then funders of the latest document."""
-    d = latest(accepted)
     cols = [("org_id", lambda x: x["_id"]),
             ("organization_name", lambda x: F.coalesce(blank_to_null(leading_text(x["organisation"])),
                                                        leading_text(x["name"]))),
             ("sponsor_type", _t("sponsorType")), ("ror_id", _t("rorId")),
             ("commercial_status", _t("commercialStatus")), ("fund_ref", _t("fundRef"))]
-    e = _explode_tagged(d, [(F.col(f"{D}.sponsor"), "SPONSOR"), (F.col(f"{D}.funder"), "FUNDER")], cols)
+    e = _explode_tagged(docs, [(F.col(f"{D}.sponsor"), "SPONSOR"), (F.col(f"{D}.funder"), "FUNDER")], cols)
     order = F.when(F.col("_tag") == "FUNDER", F.lit(1_000_000)).otherwise(F.lit(0)) + F.col("position")
     return e.select("isrctn_id", "org_id", F.col("_tag").alias("org_role"), "organization_name", "sponsor_type",
                     "ror_id", "commercial_status", "fund_ref", order.alias("position"))
 
 
-def xml_contacts(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
+def xml_contacts(docs: DataFrame) -> DataFrame:
     cols = [("contact_id", lambda x: x["_id"]), ("title", _t("title")), ("forename", _t("forename")),
             ("surname", _t("surname")), ("orcid", _t("orcid")), ("privacy", _t("privacy"))]
     cols += _details("", ["address", "city", "state", "country", "zip", "telephone", "email"])
-    return _explode(d, F.col(f"{D}.contact"), cols)
+    return _explode(docs, F.col(f"{D}.contact"), cols)
 
 
-def xml_contact_types(accepted: DataFrame) -> DataFrame:
-    d = latest(accepted)
-    c = d.select("isrctn_id", F.posexplode(F.col(f"{D}.contact")).alias("contact_position", "_c"))
+def xml_contact_types(docs: DataFrame) -> DataFrame:
+    c = latest(docs, {"_contacts": F.col(f"{D}.contact")}).select("isrctn_id", F.posexplode("_contacts").alias("contact_position", "_c"))
     e = c.select("isrctn_id", "contact_position", F.col("_c._id").alias("contact_id"),
                  F.posexplode(F.col("_c.contactTypes.contactType")).alias("_pos", "_x"))
     return e.select("isrctn_id", "contact_id", (F.col("_pos") + 1).cast("int").alias("position"),
@@ -417,11 +407,11 @@ SHREDDERS = {
 }
 
 
-def shred_all(accepted: DataFrame) -> dict[str, DataFrame]:
-    """All 18 shredded tables from accepted documents."""
-    return {name: f(accepted) for name, f in SHREDDERS.items()}
+def shred_all(docs: DataFrame) -> dict[str, DataFrame]:
+    """All 18 shredded tables from judged documents."""
+    return {name: f(docs) for name, f in SHREDDERS.items()}
 
 
-def shred_builders(accepted: DataFrame, prefix: str = "") -> dict:
+def shred_builders(docs: DataFrame, prefix: str = "") -> dict:
     """One function per shredded table that builds its plan, for concurrent writers."""
-    return {prefix + name: (lambda f=f: f(accepted)) for name, f in SHREDDERS.items()}
+    return {prefix + name: (lambda f=f: f(docs)) for name, f in SHREDDERS.items()}

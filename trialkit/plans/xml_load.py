@@ -31,8 +31,7 @@ def load_documents(spark: SparkSession, trial_xml: DataFrame, ledger: DataFrame,
     parsed_path = f"{target}/_parsed"
     shred.with_verdict(parse_documents(landed_documents(trial_xml))).write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    accepted = parsed.where("accepted").drop("reason", "accepted")
-    tables = shred.shred_builders(accepted, "xml_")
+    tables = shred.shred_builders(parsed, "xml_")
     tables["xml_quarantine"] = parsed.where(~F.col("accepted")).select("isrctn_id", "fetched_at", "reason")
     paths = {n: f"{target}/{n}" for n in tables}
     write_concurrently(tables, paths)

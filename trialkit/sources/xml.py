@@ -2,18 +2,28 @@
 
 Each document is parsed by Spark's built-in `from_xml` against the fixed
 paths the loader reads.  Malformed input (truncated, empty, mismatched tags)
-lands in the corrupt-record column, so well-formedness is known without a
-second parser.  Options keep text exactly as written: surrounding spaces are
-not trimmed, `<x/>` reads as '' and a missing element as NULL.  Namespace
-prefixes are ignored while matching names; the namespace URIs are checked
-separately from the `xmlns` attributes of the root and of `trial`.
+lands in the corrupt-record column.  Options keep text exactly as written:
+surrounding spaces are not trimmed, `<x/>` reads as '' and a missing element
+as NULL.
+
+`from_xml` leaves three things open, which this module settles on the raw text:
+
+* it stops at the end of the root, so `_one_root` renames the root's start tag
+  and the text's last end tag: a second root then no longer fits together;
+* it returns an element's text unescaped, where an escaped '<' looks like a
+  child element, so `_escaped_text` replaces such characters by a marker that
+  `trialkit.functions.leading_text` turns back;
+* it ignores namespaces, so `_start_tags` keeps the tags of documents that use
+  prefixes and the namespaces are read from those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialkit.functions.text import ESCAPED_LESS_THAN
+
 REGISTRY_NAMESPACE = "http://registry.example.org/trial/v1"
 
 _DETAILS = ("struct<address: string, city: string, state: string, country: string, zip: string, "
@@ -95,20 +105,84 @@ XML_OPTIONS = {
 }
 
 
+# Quantifiers over groups are possessive: Java then loops instead of recursing, whatever the length.
+_QUOTED = r""""[^"]*"|'[^']*'"""
+_ATTRIBUTES = rf"""(?:[^<>"']|{_QUOTED})*+"""
+_MARKUP = rf"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<{_ATTRIBUTES}>"
+_MISC = r"\s++|<\?.*?\?>|<!--.*?-->"
+_PROLOG = rf"(?s)\A(\x{{FEFF}}?(?:{_MISC}|<!DOCTYPE{_ATTRIBUTES}>)*+)"
+_ROOT = rf"{_PROLOG}<([^\s/<>!?]++)({_ATTRIBUTES}(?<!/)>.*)</\2\s*>((?:{_MISC})*+)\z"
+_EMPTY_ROOT = rf"{_PROLOG}<[^\s/<>!?]++{_ATTRIBUTES}(?<=/)>(?:{_MISC})*+\z"
+_PREFIXED = r"<[^\s<>!?/:]+:|\s[^\s<>=:/]+:[^\s<>=:/]+\s*="
+
+
+def _escaped_text(raw: Column) -> Column:
+    """The document with every escaped '<' of its texts, CDATA sections included, as a marker."""
+    def text(t: Column) -> Column:
+        return F.regexp_replace(F.coalesce(t, F.lit("")), "&(?:lt|#0*60|#x0*3[cC]);", ESCAPED_LESS_THAN)
+
+    def markup(m: Column) -> Column:
+        inner = F.regexp_replace(m, r"(?s)\A<!\[CDATA\[(.*)\]\]>\z", "$1")
+        for character, escape in [("&", "&amp;"), ("<", ESCAPED_LESS_THAN), (">", "&gt;")]:
+            inner = F.replace(inner, F.lit(character), F.lit(escape))
+        return F.when(m.startswith("<![CDATA["), inner).otherwise(F.coalesce(m, F.lit("")))
+
+    parts = F.zip_with(F.split(raw, _MARKUP, -1), F.regexp_extract_all(raw, F.lit(_MARKUP), F.lit(0)),
+                       lambda t, m: F.concat(text(t), markup(m)))
+    return F.when(raw.rlike(r"&lt;|&#|<!\[CDATA\["), F.array_join(parts, "")).otherwise(raw)
+
+
+def _one_root(xml: Column) -> Column:
+    """The document with its root renamed; NULL when anything but comments surrounds the root."""
+    return (F.when(xml.rlike(_ROOT), F.regexp_replace(xml, _ROOT, "$1<landed.document$3</landed.document>$4"))
+            .when(xml.rlike(_EMPTY_ROOT), xml))
+
+
+def _start_tags(raw: Column) -> Column:
+    """All element tags of a document that uses prefixes, NULL for others."""
+    tags = F.filter(F.regexp_extract_all(raw, F.lit(_MARKUP), F.lit(0)), lambda t: ~t.rlike(r"\A<[!?]"))
+    return F.when(raw.rlike(_PREFIXED), tags)
+
+
+def _undeclared_prefix(tags: Column) -> Column:
+    """Whether a tag or attribute has a prefix that no tag of the document declares."""
+    names = F.regexp_replace(F.array_join(tags, ""), rf"=\s*(?:{_QUOTED})", "= ")
+    used = F.regexp_extract_all(names, F.lit(r"(?:</?|\s)([^\s<>=:/]+):"), F.lit(1))
+    declared = F.regexp_extract_all(names, F.lit(r"\sxmlns:([^\s<>=:/]+)"), F.lit(1))
+    unknown = F.array_except(used, F.concat(declared, F.array(F.lit("xml"), F.lit("xmlns"))))
+    return F.coalesce(F.size(unknown) > 0, F.lit(False))
+
+
+def _namespace(tag: Column, scopes: list[Column], default: Column) -> Column:
+    """Namespace URI of a tag: its prefix's declaration in the nearest of `scopes`, else the default one."""
+    prefix = F.regexp_extract(tag, r"\A<([^\s<>=:/]+):", 1)
+    declaration = F.concat(F.lit(r"\sxmlns:\Q"), prefix, F.lit(r"""\E\s*=\s*["']([^"']*)"""))
+    found = [F.call_function("regexp_extract", s, declaration, F.lit(1)) for s in scopes]
+    return F.when(prefix != "", F.coalesce(*[F.when(f != "", f) for f in found])).otherwise(default)
+
+
 def parse_documents(landed: DataFrame, xml_col: str = "raw_xml") -> DataFrame:
-    """Add `doc` (the parsed document), `well_formed`, `namespace` and `has_trial`.
+    """Add `doc` (the parsed document), `well_formed`, `namespace`, `trial_namespace` and `has_trial`.
 
     One pass, no shuffle: parsing is a projection evaluated per row on the
-    executors.  `namespace` is the root's default namespace; `has_trial`
-    tells whether the root has a `trial` child in that same namespace.
+    executors.  `namespace` is the root's namespace, `trial_namespace` that of
+    its first `trial`; `has_trial` tells whether the root has a `trial` child in
+    its own namespace.  Don't filter on the result before aggregating it: Spark
+    moves such a filter below the projection and parses once more for it.
     """
-    doc = F.from_xml(F.col(xml_col), DOCUMENT_SCHEMA, XML_OPTIONS)
-    d = landed.withColumn("doc", doc)
-    well_formed = F.col("doc._corrupt_record").isNull() & F.col("doc").isNotNull()
-    ns = F.when(well_formed, F.col("doc._xmlns"))
-    trial_ns = F.coalesce(F.col("doc.trial._xmlns"), F.col("doc._xmlns"))
-    has_trial = well_formed & F.col("doc.trial").isNotNull() & trial_ns.eqNullSafe(F.col("doc._xmlns"))
-    return d.select("*", well_formed.alias("well_formed"), ns.alias("namespace"), has_trial.alias("has_trial"))
+    raw = F.col(xml_col)
+    d = landed.withColumn("_xml", _escaped_text(raw)).withColumn("_tags", _start_tags(raw))
+    d = d.withColumn("doc", F.from_xml(_one_root(F.col("_xml")), DOCUMENT_SCHEMA, XML_OPTIONS))
+    root = F.get("_tags", F.lit(0))
+    trial = F.get(F.filter("_tags", lambda t: t.rlike(r"\A<(?:[^\s<>=:/]+:)?trial[\s/>]")), F.lit(0))
+    well_formed = F.col("doc._corrupt_record").isNull() & F.col("doc").isNotNull() & ~_undeclared_prefix(F.col("_tags"))
+    d = d.select(*landed.columns, "doc", well_formed.alias("well_formed"),
+                 _namespace(root, [root], F.col("doc._xmlns")).alias("_root_ns"),
+                 _namespace(trial, [trial, root], F.coalesce("doc.trial._xmlns", "doc._xmlns")).alias("_trial_ns"))
+    has_trial = F.col("well_formed") & F.col("doc.trial").isNotNull()
+    return d.select(*landed.columns, "doc", "well_formed", F.when(F.col("well_formed"), F.col("_root_ns")).alias("namespace"),
+                    F.when(has_trial, F.col("_trial_ns")).alias("trial_namespace"),
+                    (has_trial & F.col("_trial_ns").eqNullSafe(F.col("_root_ns"))).alias("has_trial"))
 
 
 def landed_documents(trial_xml: DataFrame) -> DataFrame:

@@ -45,8 +45,7 @@ def apply_document_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None
     docs = staged
     if stored is not None:
         docs = docs.unionByName(stored.drop("_batch").join(touched, "isrctn_id", "left_semi"))
-    accepted = docs.where("accepted").drop("reason", "accepted")
-    log.commit(batch_id, shred.shred_builders(accepted, "xml_"), {"trial": touched}, attempt=attempt)
+    log.commit(batch_id, shred.shred_builders(docs, "xml_"), {"trial": touched}, attempt=attempt)
 
 
 def start_document_ingest(stream: DataFrame, state_root: str, checkpoint: str,
