@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from trialkit.plans import details
 from trialkit.plans import satellites as S
 from trialkit.plans.conform import UNNAMED_OUTCOME
 from trialkit.schemas import schema_of
@@ -76,6 +77,33 @@ def test_eligibility_and_split(spark, keys):
         ("T1", "exclusion", 1, "Smokers"), ("T1", "inclusion", 1, "Adults"), ("T1", "inclusion", 2, "No heart disease")]
 
 
+def test_headings_and_bullets_of_criteria(spark):
+    texts = spark.createDataFrame([
+        ("T1", "inclusion", "INCLUSION criteria :\r\n\u2022 Adults\r12) Consent\nExclusion criteria\n-none\n\n"),
+        ("T1", "exclusion", " 1. Pregnant\nInclusion criteria apply")],
+        "record_id string, criterion_type string, criteria string")
+    assert rows(S.criteria_split(texts, "record_id", "criteria", "criterion_type")) == [
+        ("T1", "exclusion", 1, "-none"), ("T1", "exclusion", 2, "Pregnant"),
+        ("T1", "exclusion", 3, "Inclusion criteria apply"), ("T1", "inclusion", 1, "Adults"),
+        ("T1", "inclusion", 2, "Consent")]
+
+
+def test_detail_rows_become_one_table_per_kind_of_item(spark):
+    row = {"nct_id": "N1", "allocation": "RANDOMIZED", "criteria": "Adults", "keywords": ["b", "a", "b"],
+           "id_information": [{"id_value": "X", "id_type": None}], "study_references": [],
+           "design_outcomes": [{"outcome_type": "primary", "measure": m, "time_frame": t, "description": None}
+                               for m, t in [("Pain", "1 y"), ("Pain", "2 y"), ("Sleep", "1 y")]]}
+    # The first trial is exported twice; the second has no details.
+    tables = details.detail_tables(spark.createDataFrame([row, row, {"nct_id": "N2"}], schema_of("study_details")))
+    assert rows(tables["keywords"], "nct_id", "name") == [("N1", "a"), ("N1", "b"), ("N1", "b")]
+    assert rows(tables["id_information"], "nct_id", "id_value", "id_type") == [("N1", "X", None)]
+    assert rows(tables["study_references"]) == [] == rows(tables["central_contacts"])
+    keys = spark.createDataFrame([("N1",), ("N2",)], "nct_id string")
+    assert rows(S.design_outcome(tables["design_outcomes"], keys), "measure", "time_frame", "sequence_no") == [
+        ("Pain", "1 y", 1), ("Sleep", "1 y", 3)]
+    assert rows(S.design_attribute(tables["designs"], keys)) == [("N1", "allocation", "RANDOMIZED")]
+
+
 def test_outcomes_measurements_and_analyses(spark, keys):
     planned_src = frame(spark, "design_outcomes", [
         (1, "NCT1", "PRIMARY", " Pain ", "1 y", "d1"), (2, "NCT1", "PRIMARY", "Pain", "2 y", "d2"),
@@ -101,8 +129,8 @@ def test_outcomes_measurements_and_analyses(spark, keys):
     assert rows(S.outcome_measurement(m, cw, groups, keys), "nct_id", "measure", "group_code", "param_value") == [
         ("NCT1", "Pain", "OG000", "1.5")]
     a = frame(spark, "outcome_analyses", [
-        (5, "NCT1", 10, None, None, None, None, None, None, "<", 0.0001, None, None, None, None, None, None, None),
-        (6, "NCT1", 77, None, None, None, None, None, None, None, 0.5, None, None, None, None, None, None, None)])
+        (5, "NCT1", 10, None, None, None, None, None, None, "<", 0.0001, None, None, None, None, None, None, None, [100, 555]),
+        (6, "NCT1", 77, None, None, None, None, None, None, None, 0.5, None, None, None, None, None, None, None, None)])
     an = S.outcome_analysis(a, cw, keys)
     assert rows(an, "measure", "p_value") == [("Pain", "0.0001")]
     import hashlib
@@ -143,7 +171,7 @@ def test_whole_model_keys_unique_and_links_resolve(spark, odd):
     tables["outcome_measurements"] = frame(spark, "outcome_measurements", [
         (1, a, 5, gid, None, None, "t", None, None, None, "1", 1.0, None, None, None, None, None, None)])
     tables["outcome_analyses"] = frame(spark, "outcome_analyses", [
-        (7, a, 5, None, None, None, None, None, None, None, 0.03, None, None, None, None, None, None, None)])
+        (7, a, 5, None, None, None, None, None, None, None, 0.03, None, None, None, None, None, None, None, None)])
     tables["outcome_analysis_groups"] = frame(spark, "outcome_analysis_groups", [(1, a, 7, gid), (2, a, 7, gid)])
     model = R.conform_model(tables)
     assert set(model) == set(R.MODEL_TABLES)

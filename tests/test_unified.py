@@ -1,5 +1,7 @@
 """The source register and the XML registry mapped into the unified model."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from trialkit import jobs
 from trialkit.plans import conform as C
 from trialkit.plans import registry as R
 from trialkit.plans import shred, unify
+from trialkit.schemas import RELATIONAL_TABLES
 
 
 def test_unknown_source_code_is_an_error(spark):
@@ -41,3 +44,20 @@ def test_xml_registry_in_the_unified_model(spark, sf001):
     # A site or indication named by both registries gets one id.
     shared = model["indication"].join(relational["indication"], "name")
     assert shared.where(model["indication"]["indication_id"] != relational["indication"]["indication_id"]).count() == 0
+
+
+def test_load_keeps_rejected_versions_and_refuses_unknown_sources(spark, odd, tmp_path):
+    tables = {n: jobs._t(spark, odd, n) for n in RELATIONAL_TABLES}
+    blank = {f.name: None for f in tables["studies"].schema}
+    day = [dt.date(2026, 5, 1), dt.date(2026, 6, 1)]
+    versions = [("N1", day[0], "kept", 1), ("N1", day[1], "repeated", 1), ("N1", day[1], "repeated", 2), ("N2", day[0], None, 1)]
+    tables["studies"] = spark.createDataFrame(
+        [blank | {"nct_id": i, "snapshot_date": d, "brief_title": t, "enrollment": n} for i, d, t, n in versions],
+        tables["studies"].schema)
+    tables["load_ledger"] = jobs._t(spark, odd, "load_ledger")
+    R.load_registry(spark, tables, f"{tmp_path}/model")
+    rejected = spark.read.parquet(f"{tmp_path}/model/registry_quarantine").collect()
+    assert {tuple(r) for r in rejected} == {("N1", day[1], "duplicate_version"), ("N2", day[0], "title_missing")}
+    assert [r.title for r in spark.read.parquet(f"{tmp_path}/model/trial").collect()] == ["kept"]
+    with pytest.raises(C.UnknownSourceError):
+        R.load_registry(spark, tables, f"{tmp_path}/other", source_code="nowhere")

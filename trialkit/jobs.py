@@ -89,6 +89,83 @@ def adverse_event(spark: SparkSession, root: str) -> DataFrame:
                            _t(spark, root, "studies"))
 
 
+# --- details, publications and reported outcomes -------------------------------------
+
+def _satellite(spark: SparkSession, root: str, name: str, without: tuple[str, ...] = ()) -> DataFrame:
+    """One table of the unified model that is conformed from the trials' details and results."""
+    from trialkit.plans import details
+    from trialkit.plans import registry as R
+    sources = details.satellite_sources(_sources(spark, root, [
+        "study_details", "outcomes", "outcome_measurements", "outcome_analyses", "result_groups"]))
+    kept = {n: d for n, d in sources.items() if n not in without}
+    return R.conform_satellites(kept, _t(spark, root, "studies").select("nct_id").distinct(), R.SOURCE_CODE)[name]
+
+
+def design_attribute(spark: SparkSession, root: str) -> DataFrame:
+    """Non-empty design fields of each trial, one row per field."""
+    return _satellite(spark, root, "design_attribute")
+
+
+def secondary_identifier(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct further identifiers of each trial with their type."""
+    return _satellite(spark, root, "secondary_identifier")
+
+
+def subject_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keywords of each trial, as written."""
+    return _satellite(spark, root, "subject_tag")
+
+
+def contact(spark: SparkSession, root: str) -> DataFrame:
+    """Central contacts of each trial."""
+    return _satellite(spark, root, "contact")
+
+
+def document(spark: SparkSession, root: str) -> DataFrame:
+    """Documents provided with each trial."""
+    return _satellite(spark, root, "document")
+
+
+def dim_publication(spark: SparkSession, root: str) -> DataFrame:
+    """Each cited publication once, titled by its citation."""
+    return _satellite(spark, root, "publication")
+
+
+def trial_publication(spark: SparkSession, root: str) -> DataFrame:
+    """Links between trials and the publications that they cite."""
+    return _satellite(spark, root, "trial_publication")
+
+
+def eligibility_criterion(spark: SparkSession, root: str) -> DataFrame:
+    """The whole eligibility text of each trial as one criterion."""
+    return _satellite(spark, root, "eligibility_criterion")
+
+
+def design_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Planned outcomes of each trial, before any results."""
+    return _satellite(spark, root, "outcome", without=("outcomes",))
+
+
+def result_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Planned outcomes with the reported ones merged in."""
+    return _satellite(spark, root, "outcome")
+
+
+def outcome_measurement(spark: SparkSession, root: str) -> DataFrame:
+    """Measured values whose outcome and result group are known."""
+    return _satellite(spark, root, "outcome_measurement")
+
+
+def outcome_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Statistical analyses of known outcomes."""
+    return _satellite(spark, root, "outcome_analysis")
+
+
+def outcome_analysis_group(spark: SparkSession, root: str) -> DataFrame:
+    """Result groups that each analysis compares."""
+    return _satellite(spark, root, "outcome_analysis_group")
+
+
 # --- summaries -----------------------------------------------------------------
 
 def lead_sponsor_phase_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -520,13 +597,15 @@ def xml_to_unified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def criteria_split(spark: SparkSession, root: str) -> DataFrame:
-    """Numbered inclusion and exclusion items of every XML-registry trial's eligibility texts."""
+    """Numbered inclusion and exclusion items of the eligibility texts of both registries."""
     from pyspark.sql import functions as F
 
     from trialkit.plans import satellites, shred
-    t = shred.xml_trials(_judged(spark, root))
-    texts = t.select("isrctn_id", F.lit("inclusion").alias("criterion_type"),
-                     F.col("inclusion_criteria").alias("criteria")).unionByName(
-        t.select("isrctn_id", F.lit("exclusion").alias("criterion_type"),
-                 F.col("exclusion_criteria").alias("criteria")))
-    return satellites.criteria_split(texts, "isrctn_id", "criteria", "criterion_type")
+    trials = _t(spark, root, "studies").select("nct_id")
+    relational = _t(spark, root, "study_details").join(trials, "nct_id", "left_semi").select(
+        F.col("nct_id").alias("record_id"), F.lit("inclusion").alias("criterion_type"), "criteria").distinct()
+    texts = F.array(*[F.struct(F.lit(kind).alias("criterion_type"), shred.text(f"{shred.PART}.{kind}").alias("criteria"))
+                      for kind in ["inclusion", "exclusion"]])
+    documents = shred.latest(_judged(spark, root), {"texts": texts}, having=shred.PART)
+    xml = documents.select(F.col("isrctn_id").alias("record_id"), F.inline("texts"))
+    return satellites.criteria_split(relational.unionByName(xml), "record_id", "criteria", "criterion_type")

@@ -48,6 +48,12 @@ def resolve_source(df: DataFrame, sources: DataFrame, code_col: str = "source_co
     return df.join(sources.withColumnRenamed("source_code", code_col), code_col, "inner")
 
 
+def require_source(source_code: str, ledger: DataFrame) -> None:
+    """Raises when no record of the ledger registers the source that a load is for."""
+    if ledger.where(F.col("source_code") == source_code).isEmpty():
+        raise UnknownSourceError(f"unregistered source code: {source_code}")
+
+
 # --- trial versions ------------------------------------------------------------
 
 def registry_quarantine(studies: DataFrame) -> DataFrame:
@@ -67,6 +73,13 @@ def registry_quarantine(studies: DataFrame) -> DataFrame:
     return g.select("nct_id", "snapshot_date", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
+def without_rejected(studies: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of `studies` whose version the quarantine accepts."""
+    r = verdicts.where(~F.col("accepted")).select(F.col("nct_id").alias("_id"), F.col("snapshot_date").alias("_date"))
+    return studies.join(r, F.col("nct_id").eqNullSafe(F.col("_id")) & F.col("snapshot_date").eqNullSafe(F.col("_date")),
+                        "left_anti")
+
+
 TRIAL_COLUMNS = [
     "primary_registry_id", "title", "official_title", "acronym", "study_type", "phase", "status",
     "why_stopped", "data_monitoring_committee", "source_class", "enrollment_planned", "enrollment_actual",

@@ -38,6 +38,7 @@ from trialkit.sources.batch_log import BatchLog
 
 LEDGER_KEY = ["source_code", "source_record_id"]
 OUTCOMES = "ledger_outcomes"
+QUARANTINE = "registry_quarantine"
 
 
 def current_ledger(ledger: DataFrame, log: BatchLog) -> DataFrame:
@@ -68,6 +69,11 @@ def stored_model(log: BatchLog) -> dict[str, DataFrame]:
     return out
 
 
+def stored_quarantine(log: BatchLog) -> DataFrame | None:
+    """Every trial version that a batch rejected, with the latest reason."""
+    return log.read_latest_per_key(QUARANTINE, ["nct_id", "snapshot_date"])
+
+
 def _batch_outcomes(selected: DataFrame, verdicts: DataFrame, run_id: str, run_ts) -> DataFrame:
     """One outcome per selected record, tagged with the run and its time."""
     o = L.verdict_outcomes(selected, verdicts, "nct_id")
@@ -97,6 +103,7 @@ def load_batch(spark: SparkSession, log: BatchLog, batch: int, tables: Mapping[s
 def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFrame], verdicts: DataFrame,
                      selected: DataFrame, run_id: str, run_ts: dt.datetime, source_code: str) -> None:
     accepted = verdicts.where("accepted").select("nct_id").distinct()
+    restricted = {**restricted, "studies": C.without_rejected(restricted["studies"], verdicts)}
     builders = R.model_builders(restricted, source_code, accepted)
     ts = F.lit(run_ts).cast("timestamp")
     batch_trials = builders["trial"]().select("trial_id")
@@ -114,8 +121,7 @@ def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFra
         stored = stored_trials(log)
         if stored is not None:
             stored = stored.join(batch_trials, "trial_id", "left_semi")
-        return C.upsert_trials(stored, restricted["studies"].join(accepted, "nct_id", "left_semi"),
-                               R.source_id(source_code), ts)
+        return C.upsert_trials(stored, restricted["studies"], R.source_id(source_code), ts)
 
     def child(name: str):
         def build() -> DataFrame:
@@ -131,6 +137,7 @@ def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFra
     for name in R.MODEL_TABLES:
         if name in builders and name not in R.DIMENSIONS and name != "trial":
             deltas[name] = child(name)
+    deltas[QUARANTINE] = lambda: verdicts.where(~F.col("accepted")).select("nct_id", "snapshot_date", "reason")
     deltas[OUTCOMES] = lambda: _batch_outcomes(selected, verdicts, run_id, run_ts)
     log.commit(batch, deltas, {"trial": batch_trials})
 
@@ -149,6 +156,7 @@ def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], l
     `max_batches` stops the run early (as a crash would); calling again with
     the same `state_root` resumes where the last commit left off.
     """
+    C.require_source(source_code, ledger)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = uuid.uuid4().hex
     ensure_checkpoint_dir(spark)

@@ -305,11 +305,19 @@ def load_registry(spark: SparkSession, tables: Mapping[str, DataFrame], target:
                   source_code: str = SOURCE_CODE) -> DataFrame:
     """Quarantine, conform and write one snapshot into `target`; returns rows per table.
 
-    The accepted trial keys are written first and read back, so the twelve
-    tables that restrict to them share one materialized key set instead of
-    re-running the quarantine aggregate each time.
+    The verdicts on all trial versions are written first and read back, so the
+    tables that restrict to accepted trials share them.  Rejected versions are
+    kept with their reason in `registry_quarantine` and load nothing.  With a
+    `load_ledger`, its records must name the source.
     """
-    keys_path = f"{target.rstrip('/')}/_accepted_trials"
-    accepted_trial_keys(tables["studies"]).write.mode("errorifexists").parquet(keys_path)
-    keys = spark.read.parquet(keys_path)
-    return table_counts(spark, write_model(model_builders(tables, source_code, keys), target))
+    if "load_ledger" in tables:
+        C.require_source(source_code, tables["load_ledger"])
+    target = target.rstrip("/")
+    C.registry_quarantine(tables["studies"]).write.mode("errorifexists").parquet(f"{target}/_verdicts")
+    verdicts = spark.read.parquet(f"{target}/_verdicts")
+    rejected = f"{target}/registry_quarantine"
+    verdicts.where(~F.col("accepted")).select("nct_id", "snapshot_date", "reason").write.parquet(rejected)
+    keys = verdicts.where("accepted").select("nct_id").distinct()
+    accepted = {**tables, "studies": C.without_rejected(tables["studies"], verdicts)}
+    paths = write_model(model_builders(accepted, source_code, keys), target)
+    return table_counts(spark, {**paths, "registry_quarantine": rejected})

@@ -99,8 +99,8 @@ def eligibility_criterion(eligibilities: DataFrame, keys: DataFrame) -> DataFram
                     F.lit(1).alias("sequence_no"))
 
 
-_HEADING = r"(?i)^\s*(inclusion|exclusion)\s+criteria\s*:?\s*$"
-_BULLET = r"^\s*(?:[-*\u2022\u00b7]+|\(?[0-9]{1,3}[.)]|[a-zA-Z][.)])\s+"
+_HEADING = r"(?i)^(inclusion|exclusion) criteria\s*:?$"
+_BULLET = r"^(?:[-*\u2022]|[0-9]+[.)])\s+"
 
 
 def criteria_split(texts: DataFrame, id_col: str = "nct_id", text_col: str = "criteria",
@@ -108,29 +108,27 @@ def criteria_split(texts: DataFrame, id_col: str = "nct_id", text_col: str = "cr
     """Numbered inclusion and exclusion items: `(id, criterion_type, sequence_no, criterion_text)`.
 
     A text is split into lines.  A line 'Inclusion Criteria:' or 'Exclusion
-    Criteria:' (any case) switches the section; every other non-blank line is
-    an item, with a leading bullet or list number removed, numbered from 1
-    within its trial and section.  Lines before any heading belong to the
-    section in `type_col` when given (texts that are already one section),
-    else to `unspecified`.  Numbering is a window over one trial's lines,
-    which is bounded by the length of its text.
+    Criteria:' (any case) sets the type of the lines below it in that text;
+    every other non-blank line is an item, without its leading bullet or list
+    number.  Lines before any heading have the type in `type_col`, or
+    `inclusion` without that column.  Items are numbered from 1 per id and type,
+    an inclusion text before an exclusion text.  The windows hold one trial's
+    lines, which its texts bound.
     """
-    default = F.col(type_col) if type_col else F.lit("unspecified")
+    default = F.col(type_col) if type_col else F.lit("inclusion")
     lines = texts.where(_non_empty(text_col)).select(
         F.col(id_col).alias("_id"), default.alias("_default"),
-        F.posexplode(F.split(F.col(text_col), r"\r?\n|\r")).alias("_line_no", "_line"))
-    if type_col:
-        lines = lines.withColumn("_line_no", F.col("_line_no") + F.when(F.col("_default") == "exclusion",
-                                                                          F.lit(1 << 30)).otherwise(F.lit(0)))
+        F.posexplode(F.split(F.col(text_col), r"\r\n|\n|\r")).alias("_line_no", "_line"))
+    lines = lines.withColumn("_line", strip_ws("_line")).where(F.col("_line") != "")
     heading = F.lower(F.regexp_extract("_line", _HEADING, 1))
     lines = lines.withColumn("_heading", F.when(heading != "", heading))
-    w = Window.partitionBy("_id", "_default").orderBy("_line_no").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("_section", F.coalesce(F.last("_heading", ignorenulls=True).over(w), F.col("_default")))
-    item = strip_ws(F.regexp_replace(F.col("_line"), _BULLET, ""))
-    items = lines.where(F.col("_heading").isNull()).withColumn("_item", item).where(_non_empty("_item"))
-    wn = Window.partitionBy("_id", "_section").orderBy("_line_no")
+    above = Window.partitionBy("_id", "_default").orderBy("_line_no").rowsBetween(Window.unboundedPreceding, 0)
+    section = F.coalesce(F.last("_heading", ignorenulls=True).over(above), F.col("_default"))
+    items = lines.withColumn("_section", section).where(F.col("_heading").isNull())
+    order = Window.partitionBy("_id", "_section").orderBy(F.col("_default") == "exclusion", "_line_no")
     return items.select(F.col("_id").alias(id_col), F.col("_section").alias("criterion_type"),
-                        F.row_number().over(wn).alias("sequence_no"), F.col("_item").alias("criterion_text"))
+                        F.row_number().over(order).alias("sequence_no"),
+                        F.regexp_replace("_line", _BULLET, "").alias("criterion_text"))
 
 
 def design_outcome(design_outcomes: DataFrame, keys: DataFrame) -> DataFrame:

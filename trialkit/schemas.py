@@ -66,7 +66,18 @@ SATELLITE_DDL = {
         "non_inferiority_description string, param_type string, param_value double, "
         "dispersion_type string, dispersion_value double, p_value_modifier string, p_value double, "
         "ci_n_sides string, ci_percent double, ci_lower_limit double, ci_upper_limit double, "
-        "method string, method_description string, estimate_description string"),
+        "method string, method_description string, estimate_description string, "
+        "result_group_ids array<bigint>"),
+    # What else the registry says of a trial, one row each; see `trialkit.plans.details`.
+    "study_details": (
+        "nct_id string, allocation string, intervention_model string, observational_model string, "
+        "primary_purpose string, time_perspective string, masking string, gender string, criteria string, "
+        "id_information array<struct<id_value: string, id_type: string>>, keywords array<string>, "
+        "central_contacts array<struct<name: string, phone: string, email: string>>, "
+        "provided_documents array<struct<document_type: string, document_date: date, url: string>>, "
+        "study_references array<struct<pmid: string, reference_type: string, citation: string>>, "
+        "design_outcomes array<struct<outcome_type: string, measure: string, time_frame: string, "
+        "description: string>>"),
     "outcome_analysis_groups": "id bigint, nct_id string, outcome_analysis_id bigint, result_group_id bigint",
 }
 
