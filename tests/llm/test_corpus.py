@@ -50,6 +50,17 @@ def test_near_duplicates_equal_brute_force(docs):
     assert found == {i: (len(s), low[i]) for i, s in sets.items()}
 
 
+def test_shared_shingles_are_counted_alike_in_any_number_of_slices(monkeypatch):
+    random = np.random.default_rng(6)
+    pool = random.integers(0, 2**64 - 1, 60, np.uint64, endpoint=True)
+    sets = [np.unique(random.choice(pool, n)) for n in (1, 5, 30, 60, 60, 60)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    for most in (10, 10_000):
+        monkeypatch.setattr(jaccard, "SLICE_SHINGLES", most)
+        common = jaccard._common(sets)
+        assert all(common[i, j] == expected[i][j] for i in range(6) for j in range(6) if i != j)
+
+
 def test_repeated_passages_equal_brute_force(docs):
     seen, expected = {}, {}
     for i, text in sorted(texts_of(docs).items()):

@@ -6,8 +6,9 @@ partitions, and a signature covers two partitions of a group.  A pair within the
 one group with at most one difference, so two of its partitions, and one signature, are equal.
 
 Signatures only propose candidates.  Those that share fewer signatures than any link would take drop
-out, and so do those with too many shingles that no other candidate has.  The others form clusters.  The shingle sets inside a cluster are then compared
-exactly, in blocks of bounded size, and a block yields a spanning forest of its links, not all pairs.
+out, and so do those with too many shingles that no other candidate has.  The others form clusters.
+The shingle sets inside a cluster are then compared exactly, in blocks of bounded size, and a block
+yields a spanning forest of its links, not all pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from trialkit.session import ensure_checkpoint_dir
 BLOCK_SETS = 500
 #: Candidates up to this number (16 bytes each) are sent to all tasks, else joined.
 BROADCAST_ROWS = 1_000_000
+#: Shingles that are counted at once when the sets of a block are compared.
+SLICE_SHINGLES = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -107,30 +110,44 @@ class PartEnum:
         return (np.concatenate(out), min(least)) if out else (np.empty(0, np.uint64), 1)
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sorted sets share.
+
+    The counts are a product of incidence matrices over the shingles that at least two sets hold.
+    The shingle domain is taken in slices, so that memory doesn't grow with the texts' length.
+    """
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    slices = sum(map(len, sets)) // SLICE_SHINGLES + 1
+    bounds = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
+    cuts = [np.concatenate([[0], np.searchsorted(s, bounds), [len(s)]]).astype(np.int64) for s in sets]
+    for i in range(slices):
+        parts = [s[cut[i] : cut[i + 1]] for s, cut in zip(sets, cuts, strict=True)]
+        _, column, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), [len(part) for part in parts])
+        kept = count[column] > 1
+        column, row = (np.cumsum(count > 1) - 1)[column[kept]], row[kept]
+        order = np.argsort(column, kind="stable")
+        column, row = column[order], row[order]
+        total, width = int(column[-1]) + 1 if len(column) else 0, 1024
+        for start in range(0, total, width):
+            lo, hi = np.searchsorted(column, [start, start + width])
+            matrix = np.zeros((len(sets), min(width, total - start)), np.float32)
+            matrix[row[lo:hi], column[lo:hi] - start] = 1
+            common += matrix @ matrix.T
+    return common
+
+
 def links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among the sets `a`, or between `a` and `b`.
 
-    Sets are numbered through both lists.  Intersections are counted as a product of incidence
-    matrices over the shingles that at least two sets hold.
+    Sets are numbered through both lists.
     """
     sets = a + (b or [])
     size = np.array([len(s) for s in sets], np.int64)
     if len(sets) == 2:
         both = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
         return [(0, 1)] if 100 * both >= percent * (size.sum() - both) else []
-    shingles, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), size)
-    kept = count[column] > 1
-    column, row = (np.cumsum(count > 1) - 1)[column[kept]], row[kept]
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 1024
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        lo, hi = np.searchsorted(column, [start, start + width])
-        matrix = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
-        matrix[row[lo:hi], column[lo:hi] - start] = 1
-        common += matrix @ matrix.T
+    common = _common(sets)
     # (100 + percent) * common >= percent * (size + size), a row of sets at a time
     linked = np.empty(common.shape, bool)
     for i in range(len(sets)):
@@ -230,13 +247,26 @@ def _without_loners(held: DataFrame, percent: int, buckets: int, part: int = 3)
         keys, names = unpack(table["keys"], np.uint64), unpack(table["names"], np.int64)
         _, at, count = np.unique(keys, return_index=True, return_counts=True)
         nodes, own = np.unique(names[at[count == 1]], return_counts=True)
-        return pa.table({"node": nodes, "own": own.astype(np.int64)})
+        return pa.Table.from_batches([deal(mix(nodes.view(np.uint64)), {"names": nodes, "own": own.astype(np.int64)}, buckets)])
+
+    def total(table: pa.Table) -> pa.Table:
+        nodes, place = np.unique(unpack(table["names"], np.int64), return_inverse=True)
+        return pa.table({"node": nodes, "own": np.bincount(place, unpack(table["own"], np.int64), len(nodes)).astype(np.int64)})
 
-    counted = held.select("node", "shingles").mapInArrow(some, "bucket int, keys binary, names binary").groupBy("bucket").applyInArrow(own, "node long, own long")
-    loners = counted.groupBy("node").agg(F.sum("own").alias("own")).join(held.select("node", (F.octet_length("shingles") / 8).alias("size")), "node")
+    dealt = held.select("node", "shingles").mapInArrow(some, "bucket int, keys binary, names binary")
+    counted = dealt.groupBy("bucket").applyInArrow(own, "bucket int, names binary, own binary").groupBy("bucket").applyInArrow(total, "node long, own long")
+    loners = counted.join(held.select("node", (F.octet_length("shingles") / 8).alias("size")), "node")
     return held.join(loners.filter(100 * F.col("own") > (100 - percent) * F.col("size")).select("node"), "node", "left_anti")
 
 
+def _distinct(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, sorted by `high` and then `low`."""
+    order = np.lexsort((low, high))
+    low, high = low[order], high[order]
+    new = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: len(low)]
+    return low[new], high[new]
+
+
 def _clusters(held: DataFrame, percent: int, buckets: int) -> DataFrame:
     """Each of the sets that shares signatures with others of them, and their cluster."""
 
@@ -251,11 +281,20 @@ def _clusters(held: DataFrame, percent: int, buckets: int) -> DataFrame:
     def stars(table: pa.Table) -> pa.Table:
         """Links each set to the first one with the same signature."""
         names, _, head = _sharing(table)
-        edges = np.unique(np.stack([head, names])[:, head != names], axis=1)
-        return pa.table({"a": edges[0], "b": edges[1]})
+        low, high = _distinct(head[head != names], names[head != names])
+        return pa.Table.from_batches([deal(mix(high.view(np.uint64)), {"low": low, "high": high}, buckets)])
+
+    def merged(table: pa.Table) -> pa.Table:
+        """Links each set to its first neighbour only, and the other neighbours to that one too."""
+        low, high = _distinct(unpack(table["low"], np.int64), unpack(table["high"], np.int64))
+        first = np.append(True, high[1:] != high[:-1])[: len(high)]
+        least = low[first][np.cumsum(first) - 1]
+        low, high = _distinct(least, np.where(first, high, low))
+        return pa.table({"a": low, "b": high})
 
     signed = held.select("node", "shingles").mapInArrow(sign, _SIGNED)
-    found = connected_components(signed.groupBy("bucket").applyInArrow(stars, "a long, b long"), "a", "b")
+    edges = signed.groupBy("bucket").applyInArrow(stars, "bucket int, low binary, high binary").groupBy("bucket").applyInArrow(merged, "a long, b long")
+    found = connected_components(edges, "a", "b")
     return found.unionAll(found.select("component", "component").distinct()).toDF("node", "cluster")
 
 
