@@ -171,7 +171,7 @@ def links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list
 
 
 def _signed(sets: Iterator[tuple[int, np.ndarray]], percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deals out the signatures of named shingle sets, each set once for about two million signatures."""
+    """Deals out the signatures of named shingle sets, each set once a task, a million signatures at a time."""
     scheme, seen, held = PartEnum(percent), set(), 0
     fields: dict[str, list[np.ndarray]] = {"keys": [], "names": [], "least": []}
     for name, shingles in sets:
@@ -181,10 +181,10 @@ def _signed(sets: Iterator[tuple[int, np.ndarray]], percent: int, buckets: int)
             for field, values in zip(fields, (keys, np.full(len(keys), name, np.int64), np.full(len(keys), min(least, 255), np.uint8)), strict=True):
                 fields[field].append(values)
             held += len(keys)
-        if held > 2_000_000:
+        if held > 1_000_000:
             packed = {field: np.concatenate(values) for field, values in fields.items()}
             yield deal(packed["keys"], packed, buckets)
-            fields, seen, held = {field: [] for field in fields}, set(), 0
+            fields, held = {field: [] for field in fields}, 0
     if held:
         packed = {field: np.concatenate(values) for field, values in fields.items()}
         yield deal(packed["keys"], packed, buckets)

@@ -39,6 +39,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: i
                 pieces = pa.array(pieces, pa.int32())
                 starts = pa.array(np.asarray(pieces, np.int64) * length)
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pieces, starts, pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "ids"])
+        ids_of.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, ids binary")

@@ -155,6 +155,11 @@ class WordIds(dict):
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Frees the words: a Python worker outlives its task, and other jobs need the memory."""
+        self.clear()
+        self.older = {}
+
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
