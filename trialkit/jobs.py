@@ -10,9 +10,12 @@ resulting table or a row count per written table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialkit.plans import conform as C
+from trialkit.session import scratch_path
 from trialkit.sources.tables import read_table
 
 
@@ -178,6 +181,39 @@ def adverse_event_totals(spark: SparkSession, root: str) -> DataFrame:
     return analytics.adverse_event_totals(_t(spark, root, "reported_events"), _t(spark, root, "studies"))
 
 
+def trial_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly numbers of trials started, completed and running per indication."""
+    from trialkit.plans import analytics
+    return analytics.trial_activity(conform_trial(spark, root), trial_indication(spark, root),
+                                    _t(spark, root, "studies").groupBy().agg({"snapshot_date": "max"}))
+
+
+def shared_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Sites and indications that both registries name, with the trials of each side."""
+    from trialkit.plans import analytics
+    sides = [(trial_site, "site", "site_name", "ctgov", "nct_id"), (trial_indication, "indication", "indication_name", "ctgov", "nct_id"),
+             (xml_trial_centres, "site", "name", "isrctn", "isrctn_id"), (xml_conditions, "indication", "description", "isrctn", "isrctn_id")]
+    named = [table(spark, root).selectExpr(f"'{entity}' as entity", f"{name} as name", f"'{source}' as source_code", f"{trial} as trial_id")
+             for table, entity, name, source, trial in sides]
+    return analytics.shared_names(reduce(DataFrame.unionAll, named))
+
+
+def assemble_study(spark: SparkSession, root: str) -> DataFrame:
+    """Each study's latest version with its descriptions and eligibility, which may be missing."""
+    from trialkit.plans import details
+    return details.assemble_study(_t(spark, root, "studies"), _t(spark, root, "study_details")).select(
+        "nct_id", "brief_title", *details.STUDY_DETAILS.values())
+
+
+def trial_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Stores a word index of the trials' criteria and outcomes, sorted by word, and returns it."""
+    from trialkit.plans import registry as R
+    from trialkit.plans import search
+    ids = _t(spark, root, "studies").select("nct_id").distinct().withColumn("trial_id", R.trial_id(R.source_id(R.SOURCE_CODE), "nct_id"))
+    index = search.word_index(eligibility_criterion(spark, root).join(ids, "trial_id"), result_outcome(spark, root).join(ids, "trial_id"))
+    return search.stored_index(index, scratch_path(spark, "search-index"))
+
+
 # --- XML registry ----------------------------------------------------------------
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:

@@ -44,3 +44,21 @@ def satellite_sources(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     reported = {n: tables[n] for n in ["outcomes", "outcome_measurements", "outcome_analyses", "result_groups"]}
     return detail_tables(tables["study_details"]) | reported | {
         "outcome_analysis_groups": analysis_groups(tables["outcome_analyses"])}
+
+
+#: Columns of `study_details` that an assembled study has, and their names there.
+STUDY_DETAILS = {
+    "brief_summary": "brief_summary", "detailed_description": "detailed_description", "gender": "sex",
+    "minimum_age": "minimum_age", "maximum_age": "maximum_age", "healthy_volunteers": "healthy_volunteers",
+    "adult": "is_adult", "child": "is_child", "older_adult": "is_older_adult", "sampling_method": "sampling_method",
+    "population": "population_description", "criteria": "eligibility_criteria",
+    "number_of_facilities": "number_of_facilities", "were_results_reported": "were_results_reported",
+}
+
+
+def assemble_study(studies: DataFrame, details: DataFrame) -> DataFrame:
+    """Each study's latest row, all columns unchanged, widened by its details, NULL where there are none."""
+    others = [c for c in studies.columns if c not in ("nct_id", "snapshot_date")]
+    latest = studies.where("nct_id is not null").groupBy("nct_id").agg(F.max(F.struct("snapshot_date", *others)).alias("s"))
+    wide = details.groupBy("nct_id").agg(F.max(F.struct(*[F.col(c).alias(n) for c, n in STUDY_DETAILS.items()])).alias("d"))
+    return latest.join(wide, "nct_id", "left").select("nct_id", "s.*", "d.*")
