@@ -72,6 +72,9 @@ SATELLITE_DDL = {
     "study_details": (
         "nct_id string, allocation string, intervention_model string, observational_model string, "
         "primary_purpose string, time_perspective string, masking string, gender string, criteria string, "
+        "minimum_age string, maximum_age string, healthy_volunteers boolean, adult boolean, child boolean, "
+        "older_adult boolean, sampling_method string, population string, brief_summary string, "
+        "detailed_description string, number_of_facilities int, were_results_reported boolean, "
         "id_information array<struct<id_value: string, id_type: string>>, keywords array<string>, "
         "central_contacts array<struct<name: string, phone: string, email: string>>, "
         "provided_documents array<struct<document_type: string, document_date: date, url: string>>, "
