@@ -133,6 +133,19 @@ def test_article_text_without_boilerplate(spark):
     assert found == {i: f"Text & {i} more\nEnd {i}" for i in range(8)} | {8: "", 9: ""}
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='content has-sidebar'><h2 class='section-header'>Head</h2><p>Text</div>", "Head\nText"),
+    ("<main class='site-main no-comments'><p class='notice'>Text</main>", "Text"),
+    ("<form id=page><div class=menu>Home</div><div class=banner><article>Text</article></div></form>", "Text"),
+    ("<div class=ad>A long advert beside a short text</div><article>Text</article>", "Text"),
+    ("<p>One <a class=ad>Buy <a>now</a></a> two <b>three</b></p>", "One two three"),
+    ("<article><div class=banner>Text of the article</div><p>End</article>", "Text of the article\nEnd"),
+    ("<div class=sidebar><article>Teaser</article></div><article>Text</article>", "Text"),
+])
+def test_names_that_only_resemble_boilerplate_keep_their_text(page, text):
+    assert wrappers.main_text(page) == text
+
+
 @pytest.mark.parametrize("operator", [
     jaccard.near_duplicates, factors.without_repeats, quality.quality_verdicts, mixing.mix_sources, simhash.compare_with_next, secrets.secret_report,
 ])

@@ -18,14 +18,12 @@ from trialkit.session import ensure_checkpoint_dir
 BROADCAST_BYTES = 32 << 20
 
 #: Elements that never hold main text.
-BOILERPLATE_TAGS = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg dialog menu".split()
-)
-#: Words in class names, ids and roles that mark boilerplate.
+BOILERPLATE_TAGS = frozenset("head title script style noscript template nav footer aside button select textarea iframe object svg dialog menu".split())
+#: Whole class names, ids and roles that mark boilerplate.  Names that articles use too, such as
+#: header, notice or comment, are not among them: what is constant on a host shows without them.
 BOILERPLATE_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer header menu nav "
-    "navbar navigation newsletter notice notices popup promo related reply replies search share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs contentinfo footer menu menubar nav navbar navigation "
+    "newsletter popup sidebar sponsored toolbar".split()
 )
 #: Elements that don't part the text around them into blocks.
 INLINE = frozenset(
@@ -46,12 +44,19 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 class Node:
-    """A block element, or a block of text when `text` is set.  `skip` marks boilerplate."""
+    """A block element, or a block of text when `text` is set.
+
+    `skip` marks boilerplate, and `doubtful` what only looks like it by its name.
+    """
 
-    __slots__ = ("label", "children", "text", "skip")
+    __slots__ = ("label", "children", "text", "skip", "doubtful")
 
-    def __init__(self, label: str, text: str | None = None, skip: bool = False):
-        self.label, self.children, self.text, self.skip = label, [], text, skip
+    def __init__(self, label: str, text: str | None = None, skip: bool = False, doubtful: bool = False):
+        self.label, self.children, self.text, self.skip, self.doubtful = label, [], text, skip, doubtful
+
+    @property
+    def tag(self) -> str:
+        return self.label.split(".", 1)[0]
 
 
 def parse(html: str) -> Node:
@@ -59,6 +64,8 @@ def parse(html: str) -> Node:
     root = Node("")
     stack = [root]
     text: list[str] = []
+    # Inline elements that are nodes: their depth, their tag and how many of that tag are open inside.
+    inline: list[list] = []
 
     def flush() -> None:
         if text:
@@ -82,27 +89,36 @@ def parse(html: str) -> Node:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        names = {w for found in _NAMES.findall(m[3]) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())} if m[3] else set()
-        if tag in INLINE and (m[1] or not names & BOILERPLATE_NAMES):
+        names = {w for found in _NAMES.findall(m[3]) for w in "".join(found).lower().split()} if m[3] else set()
+        while inline and inline[-1][0] >= len(stack):
+            inline.pop()
+        if tag in INLINE and (m[1] or tag in _VOID or not names & BOILERPLATE_NAMES):
             if tag == "br":
                 text.append(" ")
+            elif inline and inline[-1][1] == tag:
+                inline[-1][2] += -1 if m[1] else 1
+                if inline[-1][2] < 0:
+                    flush()
+                    del stack[inline.pop()[0] :]
             continue
         flush()
         if m[1]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].label.split(".")[0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
             continue
-        if tag in _ENDS_P and stack[-1].label.split(".")[0] == "p":
+        if tag in _ENDS_P and stack[-1].tag == "p":
             stack.pop()
-        elif stack[-1].label.split(".")[0] in _ENDED_BY.get(tag, ()):
+        elif stack[-1].tag in _ENDED_BY.get(tag, ()):
             stack.pop()
-        inside = any(n.label.split(".")[0] in ("article", "main") for n in stack)
-        skip = tag in BOILERPLATE_TAGS or (tag == "header" and not inside) or (tag not in ("html", "body") and bool(names & BOILERPLATE_NAMES))
-        node = Node(".".join([tag, *sorted(names - {""})]), skip=skip)
+        doubtful = tag == "form" or (tag == "header" and not any(n.tag in ("article", "main") for n in stack))
+        doubtful = doubtful or (tag not in ("html", "body") and bool(names & BOILERPLATE_NAMES))
+        node = Node(".".join([tag, *sorted(names)]), skip=tag in BOILERPLATE_TAGS, doubtful=doubtful)
         stack[-1].children.append(node)
         if tag not in _VOID:
+            if tag in INLINE:
+                inline.append([len(stack), tag, 0])
             stack.append(node)
     flush()
     return root
@@ -156,15 +172,56 @@ def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
     return pairs
 
 
-def _pruned(node: Node) -> Node:
-    """The tree without what its markup already shows to be boilerplate."""
-    out = Node(node.label, node.text)
-    out.children = [_pruned(c) for c in node.children if not c.skip]
-    return out
+def _pruned(root: Node) -> Node:
+    """The tree without what its markup already shows to be boilerplate.
+
+    An element that only looks like boilerplate stays if it holds the page's main element, all its
+    articles, or more than half the text of the article around it.  A page without articles is one.
+    """
+
+    def size(node: Node) -> int:
+        return 0 if node.skip else len(node.text or "") + sum(map(size, node.children))
+
+    def count(node: Node, tag: str, surely: bool = False) -> int:
+        """Elements of a tag in `node`; with `surely`, only those outside doubtful elements."""
+        if node.skip or node.text is not None or (surely and node.doubtful):
+            return 0
+        return (node.tag == tag) + sum(count(c, tag, surely) for c in node.children)
+
+    @functools.cache
+    def kind() -> str | None:
+        """The element that holds the page's article, if any does."""
+        return next((tag for tag in ("main", "article") if count(root, tag)), None)
+
+    @functools.cache
+    def sure() -> bool:
+        return count(root, kind(), True) > 0
+
+    def stays(node: Node, area: Node | None) -> bool:
+        if area is None and kind():
+            return not sure() and count(node, kind()) > 0
+        return 2 * size(node) > size(area or root)
+
+    def copied(node: Node, area: Node | None) -> Node:
+        out = Node(node.label, node.text)
+        joins = False
+        if area is None and node.tag in ("article", "main"):
+            area = node
+        for child in node.children:
+            if child.skip or (child.doubtful and not stays(child, area)):
+                joins = child.tag in INLINE and bool(out.children) and out.children[-1].text is not None
+            elif joins and child.text is not None:
+                out.children[-1].text += " " + child.text
+            else:
+                joins = False
+                out.children.append(copied(child, area))
+        return out
+
+    return copied(root, None)
 
 
 def _articles(node: Node) -> list[Node]:
-    if node.label.split(".")[0] in ("article", "main"):
+    if node.tag in ("article", "main"):
         return [node]
     return [found for child in node.children for found in _articles(child)]
 
