@@ -133,6 +133,19 @@ def test_article_text_without_boilerplate(spark):
     assert found == {i: f"Text & {i} more\nEnd {i}" for i in range(8)} | {8: "", 9: ""}
 
 
+def extracted(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = wrappers.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_copies_of_one_article_are_no_template(spark):
+    copies = [["The same first paragraph", "The same second paragraph", f"Day {i}"] for i in range(8)]
+    others = [[f"Article {i} begins here", f"It ends after {i} lines of text, longer than those of the copies"] for i in range(5)]
+    pages = ["".join(f"<p>{t}</p>" for t in [*page, "All rights reserved"]) for page in copies + others]
+    assert extracted(spark, pages) == ["\n".join(page) for page in copies + others]
+
+
 @pytest.mark.parametrize(("page", "text"), [
     ("<div class='content has-sidebar'><h2 class='section-header'>Head</h2><p>Text</div>", "Head\nText"),
     ("<main class='site-main no-comments'><p class='notice'>Text</main>", "Text"),

@@ -16,6 +16,8 @@ from trialkit.session import ensure_checkpoint_dir
 
 #: Sample pages are sent to all tasks up to this size, else joined.
 BROADCAST_BYTES = 32 << 20
+#: Stands for a block in counts of all pages with another article than the sample.
+VOTERS = -1
 
 #: Elements that never hold main text.
 BOILERPLATE_TAGS = frozenset("head title script style noscript template nav footer aside button select textarea iframe object svg dialog menu".split())
@@ -239,12 +241,28 @@ def _sample_page(html: str) -> tuple[Node, tuple[Node, ...]]:
     return tree, tuple(_blocks(tree))
 
 
-def constant_blocks(html: str, sample: str) -> Iterator[tuple[int, bool]]:
-    """Blocks of the host's sample page that align with one of this page, and whether the text is equal."""
-    tree, blocks = _sample_page(sample)
+def _article_blocks(tree: Node) -> list[Node]:
+    return [b for part in _articles(tree) or [tree] for b in _blocks(part)]
+
+
+def are_copies(a: Node, b: Node) -> bool:
+    """Whether two pages have the same article: more than half of its blocks and of its text are equal."""
+    one, other = ({x.text for x in _article_blocks(tree)} for tree in (a, b))
+    both = one & other
+    length = lambda texts: sum(map(len, texts))
+    return 2 * len(both) > max(len(one), len(other)) and 2 * length(both) > max(length(one), length(other))
+
+
+def constant_blocks(html: str, sample: str) -> list[int] | None:
+    """Numbers of the sample page's blocks that align with an equal one of this page; None for a copy of its article."""
+    model, blocks = _sample_page(sample)
+    tree = _pruned(parse(html))
+    if are_copies(model, tree):
+        return None
+    if not {b.text for b in blocks} & {b.text for b in _blocks(tree)}:
+        return []
     number = {id(b): i for i, b in enumerate(blocks)}
-    for block, other in align(tree, _pruned(parse(html))):
-        yield number[id(block)], block.text == other.text
+    return [number[id(x)] for x, y in align(model, tree) if x.text == y.text]
 
 
 def main_text(html: str | None, sample: str | None = None, template: frozenset[int] = frozenset()) -> str:
@@ -262,7 +280,7 @@ def main_text(html: str | None, sample: str | None = None, template: frozenset[i
         model, blocks = _sample_page(sample)
         number = {id(b): i for i, b in enumerate(blocks)}
         dropped = {id(y) for x, y in align(model, tree) if x.text == y.text and number[id(x)] in template}
-    found = [b for part in _articles(tree) or [tree] for b in _blocks(part)]
+    found = _article_blocks(tree)
     return "\n".join(b.text for b in [b for b in found if id(b) not in dropped] or found)
 
 
@@ -276,7 +294,8 @@ def extract_pages(pages: DataFrame, least: int = 5, share: float = 0.5) -> DataF
 
     The shortest page of each host serves as its sample.  All pages of the host are aligned with it
     by tree matching; a text block that is the same on more than `share` of them, and on `least`
-    pages or more, is template.  What varies is content, unless its markup says otherwise.
+    pages or more, is template.  The sample and all copies of its article count as one page, so a
+    text that a host repeats is no template.  What varies is content, unless its markup says otherwise.
     Counts are added up in each task first, so a host may hold any share of the pages.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -289,9 +308,10 @@ def extract_pages(pages: DataFrame, least: int = 5, share: float = 0.5) -> DataF
         equal: Counter[tuple[str, int]] = Counter()
         for batch in batches:
             for host, html, sample in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for block, same in constant_blocks(html, sample):
-                    equal[host, block] += same
-        rows = [(host, block, n) for (host, block), n in equal.items() if n]
+                found = constant_blocks(html, sample)
+                if found is not None:
+                    equal.update((host, block) for block in [VOTERS, *found])
+        rows = [(host, block, n) for (host, block), n in equal.items()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.int64())],
             ["host", "block", "equal"],
@@ -303,9 +323,10 @@ def extract_pages(pages: DataFrame, least: int = 5, share: float = 0.5) -> DataF
     to_all = F.broadcast if small else lambda side: side
     aligned = sized.filter("html != ''").join(to_all(samples.filter(F.col("pages") >= least)), "host").select("host", "html", "sample")
     shared = aligned.mapInArrow(count, "host string, block int, equal long").groupBy("host", "block").agg(F.sum("equal").alias("equal"))
+    voters = shared.filter(F.col("block") == VOTERS).select("host", F.col("equal").alias("voters"))
     templates = (
-        samples.join(shared, "host")
-        .filter((F.col("equal") >= least) & (F.col("equal") > share * F.col("pages")))
+        samples.join(shared.filter(F.col("block") != VOTERS), "host").join(voters, "host")
+        .filter((F.col("equal") + 1 >= least) & (F.col("equal") + 1 > share * (F.col("voters") + 1)))
         .groupBy("host")
         .agg(F.first("sample").alias("sample"), F.sort_array(F.collect_list("block")).alias("template"))
     )
