@@ -146,6 +146,13 @@ def test_copies_of_one_article_are_no_template(spark):
     assert extracted(spark, pages) == ["\n".join(page) for page in copies + others]
 
 
+def test_template_that_the_shortest_page_lacks(spark):
+    news = [f"<ul><li>Home<li>Archive</ul><p>Article {i} begins here</p><p>It ends after {i} lines</p><p>All rights reserved</p>" for i in range(12)]
+    forum = [f"<div class=thread><p>Be polite</p><p>Question {i} of a reader</p></div>" for i in range(6)]
+    texts = [f"Article {i} begins here\nIt ends after {i} lines" for i in range(12)] + [f"Question {i} of a reader" for i in range(6)]
+    assert extracted(spark, [*news, *forum, "<p>Gone"]) == [*texts, "Gone"]
+
+
 @pytest.mark.parametrize(("page", "text"), [
     ("<div class='content has-sidebar'><h2 class='section-header'>Head</h2><p>Text</div>", "Head\nText"),
     ("<main class='site-main no-comments'><p class='notice'>Text</main>", "Text"),

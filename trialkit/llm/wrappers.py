@@ -6,16 +6,20 @@ import functools
 import html as entities
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialkit.session import ensure_checkpoint_dir
 
 #: Sample pages are sent to all tasks up to this size, else joined.
 BROADCAST_BYTES = 32 << 20
+#: Sample pages of each host.
+SAMPLES = 6
+#: Opening tags, with the class, of the elements that make up a page's layout.
+_LAYOUT = r"""(?i)<((?:article|center|div|dl|form|header|main|ol|section|table|ul)\b(?:\s+class\s*=\s*["'][^"']*)?)"""
 #: Stands for a block in counts of all pages with another article than the sample.
 VOTERS = -1
 
@@ -235,51 +239,57 @@ def _blocks(node: Node) -> Iterator[Node]:
         yield from _blocks(child)
 
 
-@functools.lru_cache(maxsize=256)
-def _sample_page(html: str) -> tuple[Node, tuple[Node, ...]]:
-    tree = _pruned(parse(html))
-    return tree, tuple(_blocks(tree))
+class Page:
+    """A page's tree without boilerplate, its text blocks, and the texts of all and of its article."""
+
+    def __init__(self, html: str):
+        self.tree = _pruned(parse(html))
+        self.blocks = list(_blocks(self.tree))
+        self.texts = {b.text for b in self.blocks}
+        self.article = {b.text for b in _article_blocks(self.tree)}
+
+
+_sample_page = functools.lru_cache(maxsize=512)(Page)
 
 
 def _article_blocks(tree: Node) -> list[Node]:
     return [b for part in _articles(tree) or [tree] for b in _blocks(part)]
 
 
-def are_copies(a: Node, b: Node) -> bool:
+def are_copies(a: Page, b: Page) -> bool:
     """Whether two pages have the same article: more than half of its blocks and of its text are equal."""
-    one, other = ({x.text for x in _article_blocks(tree)} for tree in (a, b))
-    both = one & other
+    both = a.article & b.article
     length = lambda texts: sum(map(len, texts))
-    return 2 * len(both) > max(len(one), len(other)) and 2 * length(both) > max(length(one), length(other))
+    return 2 * len(both) > max(len(a.article), len(b.article)) and 2 * length(both) > max(length(a.article), length(b.article))
 
 
-def constant_blocks(html: str, sample: str) -> list[int] | None:
+def constant_blocks(page: Page, sample: str) -> list[int] | None:
     """Numbers of the sample page's blocks that align with an equal one of this page; None for a copy of its article."""
-    model, blocks = _sample_page(sample)
-    tree = _pruned(parse(html))
-    if are_copies(model, tree):
-        return None
-    if not {b.text for b in blocks} & {b.text for b in _blocks(tree)}:
+    model = _sample_page(sample)
+    if model.texts.isdisjoint(page.texts):
         return []
-    number = {id(b): i for i, b in enumerate(blocks)}
-    return [number[id(x)] for x, y in align(model, tree) if x.text == y.text]
+    if are_copies(model, page):
+        return None
+    number = {id(b): i for i, b in enumerate(model.blocks)}
+    return [number[id(x)] for x, y in align(model.tree, page.tree) if x.text == y.text]
 
 
-def main_text(html: str | None, sample: str | None = None, template: frozenset[int] = frozenset()) -> str:
+def main_text(html: str | None, templates: Iterable[tuple[str, Iterable[int]]] = ()) -> str:
     """Blocks of the page's article in page order, one a line.
 
-    Leaves out boilerplate by markup, and blocks that equal the host's `template`: the numbered text
-    blocks of its `sample` page.  A page without an article or main element counts as a whole.  A
-    page whose blocks would all go is a copy of others, not a template, and keeps them.
+    Leaves out boilerplate by markup, and blocks that equal one of the host's `templates`: sample
+    pages, each with the numbers of its constant text blocks.  A page without an article or main
+    element counts as a whole.  A page whose blocks would all go is a copy of others, not a
+    template, and keeps them.
     """
     if not html:
         return ""
     tree = _pruned(parse(html))
     dropped = set()
-    if template and sample:
-        model, blocks = _sample_page(sample)
-        number = {id(b): i for i, b in enumerate(blocks)}
-        dropped = {id(y) for x, y in align(model, tree) if x.text == y.text and number[id(x)] in template}
+    for sample, constant in templates:
+        model = _sample_page(sample)
+        nodes = {id(model.blocks[i]) for i in constant}
+        dropped |= {id(y) for x, y in align(model.tree, tree) if x.text == y.text and id(x) in nodes}
     found = _article_blocks(tree)
     return "\n".join(b.text for b in [b for b in found if id(b) not in dropped] or found)
 
@@ -289,52 +299,78 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
 
 
+def sample_pages(pages: DataFrame, least: int) -> DataFrame:
+    """Up to SAMPLES pages of each host with `least` pages or more, as `host` and `samples`.
+
+    Every layout gives one page, the most common layouts first, and then further ones in turn.
+    `pages` has the columns `host`, `layout`, `key` and `html`.
+    """
+    turns = [F.min(F.when(F.pmod("key", F.lit(SAMPLES)) == i, F.col("key"))) for i in range(SAMPLES)]
+    layouts = pages.groupBy("host", "layout").agg(F.count("*").alias("pages"), F.array_compact(F.array(*turns)).alias("keys"))
+    hosts = layouts.groupBy("host").agg(F.sum("pages").alias("host_pages")).filter(F.col("host_pages") >= least).select("host")
+    order = Window.partitionBy("host").orderBy("turn", F.desc("pages"), "key")
+    chosen = layouts.select("host", "pages", F.posexplode("keys").alias("turn", "key")).withColumn("rank", F.row_number().over(order))
+    chosen = chosen.filter(F.col("rank") <= SAMPLES).join(hosts, "host").select("host", "key")
+    found = pages.join(F.broadcast(chosen), ["host", "key"]).groupBy("host", "key").agg(F.min(F.struct("layout", "html")).alias("page"))
+    return found.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("key", "page.layout", "page.html"))).alias("samples"))
+
+
 def extract_pages(pages: DataFrame, least: int = 5, share: float = 0.5) -> DataFrame:
     """Main text of every page.  Null and empty pages have an empty text.
 
-    The shortest page of each host serves as its sample.  All pages of the host are aligned with it
-    by tree matching; a text block that is the same on more than `share` of them, and on `least`
-    pages or more, is template.  The sample and all copies of its article count as one page, so a
-    text that a host repeats is no template.  What varies is content, unless its markup says otherwise.
+    Pages of each host's common layouts serve as samples.  All pages of the host are aligned with
+    them by tree matching; a text block that is the same on `least` pages or more, and on more than
+    `share` of all pages or of those with the sample's layout, is template.  A sample and all copies
+    of its article count as one page, so a text that a host repeats is no template.  What varies is
+    content, unless its markup says otherwise.
     Counts are added up in each task first, so a host may hold any share of the pages.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     sized = pages.select("page_id", "url", "html", host_of(pages["url"]).alias("host"))
-    samples = sized.filter("html != '' and host != ''").groupBy("host").agg(
-        F.min_by("html", F.struct(F.length("html"), F.xxhash64("html"))).alias("sample"), F.count("*").alias("pages")
-    )
+    layout = F.xxhash64(F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("html"), F.lit(_LAYOUT), F.lit(1)))))
+    keyed = sized.filter("html != '' and host != ''").select("host", "html", layout.alias("layout"), F.xxhash64("html").alias("key"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        equal: Counter[tuple[str, int]] = Counter()
+        equal: Counter[tuple[str, int, int]] = Counter()
+        alike: Counter[tuple[str, int, int]] = Counter()
         for batch in batches:
-            for host, html, sample in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = constant_blocks(html, sample)
-                if found is not None:
-                    equal.update((host, block) for block in [VOTERS, *found])
-        rows = [(host, block, n) for (host, block), n in equal.items()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.int64())],
-            ["host", "block", "equal"],
-        )
-
-    samples = samples.checkpoint()
+            for host, html, layout, samples in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                page = Page(html)
+                for sample in samples:
+                    found = constant_blocks(page, sample["html"])
+                    if found is not None:
+                        names = [(host, sample["key"], block) for block in [VOTERS, *found]]
+                        equal.update(names)
+                        if layout == sample["layout"]:
+                            alike.update(names)
+        columns = [[name[i] for name in equal] for i in range(3)] + [list(equal.values()), [alike[name] for name in equal]]
+        kinds = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "key", "block", "equal", "alike"])
+
+    samples = sample_pages(keyed, least).checkpoint()
     # The samples go to all tasks if they are small, so that the pages of a large host stay spread out.
-    small = (samples.agg(F.sum(F.octet_length("sample"))).first()[0] or 0) <= BROADCAST_BYTES
+    size = F.aggregate("samples", F.lit(0).cast("long"), lambda n, s: n + F.octet_length(s["html"]))
+    small = (samples.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
     to_all = F.broadcast if small else lambda side: side
-    aligned = sized.filter("html != ''").join(to_all(samples.filter(F.col("pages") >= least)), "host").select("host", "html", "sample")
-    shared = aligned.mapInArrow(count, "host string, block int, equal long").groupBy("host", "block").agg(F.sum("equal").alias("equal"))
-    voters = shared.filter(F.col("block") == VOTERS).select("host", F.col("equal").alias("voters"))
+    aligned = keyed.join(to_all(samples), "host").select("host", "html", "layout", "samples")
+    counted = aligned.mapInArrow(count, "host string, key long, block int, equal long, alike long")
+    shared = counted.groupBy("host", "key", "block").agg(F.sum("equal").alias("equal"), F.sum("alike").alias("alike")).checkpoint()
+    voters = shared.filter(F.col("block") == VOTERS).select("host", "key", F.col("equal").alias("voters"), F.col("alike").alias("alike_voters"))
+    # The sample itself is one page more on each side.
+    constant = lambda n, of: (F.col(n) + 1 >= least) & (F.col(n) + 1 > share * (F.col(of) + 1))
+    blocks = shared.filter(F.col("block") != VOTERS).join(voters, ["host", "key"]).filter(constant("equal", "voters") | constant("alike", "alike_voters"))
+    blocks = blocks.groupBy("host", "key").agg(F.sort_array(F.collect_list("block")).alias("template"))
     templates = (
-        samples.join(shared.filter(F.col("block") != VOTERS), "host").join(voters, "host")
-        .filter((F.col("equal") + 1 >= least) & (F.col("equal") + 1 > share * (F.col("voters") + 1)))
+        samples.select("host", F.explode("samples").alias("sample")).select("host", "sample.key", F.col("sample.html").alias("sample"))
+        .join(blocks, ["host", "key"])
         .groupBy("host")
-        .agg(F.first("sample").alias("sample"), F.sort_array(F.collect_list("block")).alias("template"))
+        .agg(F.collect_list(F.struct("sample", "template")).alias("templates"))
     )
 
     @F.arrow_udf("string")
-    def text(html: pa.Array, sample: pa.Array, template: pa.Array) -> pa.Array:
-        rows = zip(html.to_pylist(), sample.to_pylist(), template.to_pylist(), strict=True)
-        return pa.array([main_text(h, s, frozenset(t or ())) for h, s, t in rows], pa.string())
+    def text(html: pa.Array, templates: pa.Array) -> pa.Array:
+        rows = zip(html.to_pylist(), templates.to_pylist(), strict=True)
+        return pa.array([main_text(h, [(t["sample"], t["template"]) for t in found or ()]) for h, found in rows], pa.string())
 
-    extracted = sized.join(to_all(templates), "host", "left").select("page_id", "url", text("html", "sample", "template").alias("text"))
+    extracted = sized.join(to_all(templates), "host", "left").select("page_id", "url", text("html", "templates").alias("text"))
     return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
