@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows.  All texts and credentials are made up."""
 
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from trialkit.llm import factors, jaccard, mixing, packing, quality, secrets, simhash, wrappers
 
 SPACE = re.compile("[^\x20\x09-\x0D]+")
+LOWER, UPPER, DIGITS = string.ascii_lowercase, string.ascii_uppercase, string.digits
 WORDS = [f"w{i}" for i in range(400)]
 
 
@@ -117,6 +119,22 @@ def test_secrets_by_form_and_by_randomness():
     assert scan("123E4567-E89B-12D3-A456-426614174000") == scan(None) == scan("") == []
 
 
+@pytest.mark.parametrize(("characters", "length"), [
+    (LOWER + DIGITS, 32), (LOWER + DIGITS, 20), (UPPER + "234567", 32), (LOWER + UPPER + DIGITS, 24), (LOWER + UPPER, 24),
+])
+def test_random_keys_of_any_alphabet_are_masked(characters, length):
+    random = np.random.default_rng(7)  # the keys are made up for this test
+    keys = ["".join(random.choice(list(characters), length)) for _ in range(500)]
+    mask = secrets.SecretScanner().mask
+    assert sum(mask(f"see {k} there") == "see [secret] there" for k in keys) >= 475
+    assert sum("[secret]" in mask(f"docs/example/{k}") for k in keys) >= 475
+
+
+def test_names_and_samples_are_no_secrets():
+    names = "ArgumentDefaultsHelpFormatter article2024topTenThings windows10professional64bit INTERNATIONALIZATION2024 sampleKeyEXAMPLE1q7Zx9Lm2Vt4"
+    assert secrets.SecretScanner().scan(names) == []
+
+
 def test_packing_fills_sequences_without_gaps():
     lengths = np.random.default_rng(5).integers(1, 4097, 3000)
     bins, offsets = packing.best_two_fit(lengths, 4096)

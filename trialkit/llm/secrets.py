@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -39,13 +40,47 @@ CLASSES = (
     CharacterClass("random_text", "A-Za-z0-9+/_=-", 4.1),
 )
 
-#: Harmless strings that look random: UUIDs, written-out alphabets and documentation samples.
+#: Width of the window for keys of letters and digits only.
+KEY_WIDTH = 16
+#: Bits a character by which the entropy of a random key's window may stay below the expected one.
+MARGIN = 0.35
+_KEY = re.compile(rf"(?<![A-Za-z0-9])[A-Za-z0-9]{{{KEY_WIDTH},}}")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]{2,}")
+
+#: Harmless parts of strings that look random: UUIDs, and words with written-out alphabets or marks of samples.
 ALLOWED = (
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"(?i).*(abcdefgh|0123456789|example|placeholder|xxxxxx).*",
+    r"(?<![A-Za-z0-9])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9])[A-Za-z0-9]*?(?:abcdefgh|0123456789|example|placeholder|xxxxxx)[A-Za-z0-9]*",
 )
 
 
+@functools.cache
+def expected_bits(alphabet: int, width: int) -> float:
+    """Mean entropy, in bits a character, of `width` characters drawn at random from an alphabet."""
+    p = 1 / alphabet
+    repeated = sum(math.comb(width, c) * p**c * (1 - p) ** (width - c) * c * math.log2(c) for c in range(2, width + 1))
+    return math.log2(width) - alphabet * repeated / width
+
+
+def is_random_key(key: str) -> bool:
+    """Whether letters and digits are as mixed as in a random key of the characters that `key` uses.
+
+    Windows need the entropy expected for that alphabet, and change between lower case, upper case
+    and digits often enough.  Names made of words, with capitals or without, are no keys.
+    """
+    lower, upper, digit = (any(map(test, key)) for test in (str.islower, str.isupper, str.isdigit))
+    if lower + upper + digit < 2 or not (lower or upper):
+        return False
+    # Keys of upper case and digits are mostly base32, which has fewer digits.
+    alphabet, changes = (62 if digit else 52, 0.25) if lower and upper else (36, 0.2) if lower else (32, 0.1)
+    if lower and upper and sum(len(w) for w in _NAME_WORD.findall(key)) > 0.8 * len(key):
+        return False
+    kinds = ["d" if c.isdigit() else "l" if c.islower() else "u" for c in key]
+    changed = [a != b for a, b in zip(kinds, kinds[1:], strict=False)]
+    bits = expected_bits(alphabet, KEY_WIDTH) - MARGIN
+    return any(sum(changed[a : b - 1]) >= changes * (b - a - 1) for a, b in random_windows(key, KEY_WIDTH, bits))
+
+
 def random_windows(candidate: str, width: int, bits: float) -> Iterator[tuple[int, int]]:
     """Stretches of `candidate` covered by windows of `width` characters with `bits` of entropy or more.
 
@@ -80,9 +115,17 @@ class SecretScanner:
     def __init__(self, width: int = 24, classes: tuple[CharacterClass, ...] = CLASSES, allowed: tuple[str, ...] = ALLOWED):
         self.width, self.classes = width, classes
         self.candidates = [re.compile(f"(?<![{c.characters}])[{c.characters}]{{{width},}}") for c in classes]
-        self.allowed = re.compile("|".join(f"(?:{x})" for x in (re.sub(r"^\(\?i\)", "", a) for a in allowed)) or r"(?!)", re.IGNORECASE)
+        self.allowed = re.compile("|".join(f"(?:{a})" for a in allowed) or r"(?!)", re.IGNORECASE)
         self.order = {kind: i for i, kind in enumerate([*FORMS, *(c.kind for c in classes)])}
 
+    def _suspect(self, run: re.Match) -> Iterator[tuple[int, str]]:
+        """Parts of a run of characters that are not allowed, with their places in the text."""
+        at = 0
+        for a in self.allowed.finditer(run.group()):
+            yield run.start() + at, run.group()[at : a.start()]
+            at = a.end()
+        yield run.start() + at, run.group()[at:]
+
     def scan(self, text: str | None) -> list[tuple[str, int, int]]:
         """Spans (kind, start, end) in code points, by start and then kind."""
         if not text:
@@ -92,13 +135,22 @@ class SecretScanner:
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]
         for alphabet, pattern in zip(self.classes, self.candidates, strict=True):
             for m in pattern.finditer(text):
-                candidate = m.group()
-                if not any(c.isdigit() for c in candidate) or self.allowed.fullmatch(candidate):
+                if not any(c.isdigit() for c in m.group()):
                     continue
-                for a, b in random_windows(candidate, self.width, alphabet.bits):
-                    a, b = a + m.start(), b + m.start()
-                    if not any(a < end and start < b for _, start, end in found):
-                        found.append((alphabet.kind, a, b))
+                for at, part in self._suspect(m):
+                    for a, b in random_windows(part, self.width, alphabet.bits):
+                        a, b = a + at, b + at
+                        if not any(a < end and start < b for _, start, end in found):
+                            found.append((alphabet.kind, a, b))
+        # A key of letters and digits counts whole, with what the windows above found of it.
+        for m in _KEY.finditer(text):
+            a, b = m.span()
+            touched = [s for s in found if a < s[2] and s[1] < b]
+            if any(s[0] in FORMS for s in touched) or self.allowed.search(m.group()) or not is_random_key(m.group()):
+                continue
+            kind = touched[0][0] if touched else self.classes[-1].kind
+            found = [s for s in found if s not in touched]
+            found.append((kind, min([a, *(s[1] for s in touched)]), max([b, *(s[2] for s in touched)])))
         return sorted(found, key=lambda s: (s[1], self.order[s[0]]))
 
     def mask(self, text: str | None) -> str | None:
@@ -118,7 +170,8 @@ def secret_spans(text: Column, scanner: SecretScanner | None = None) -> Column:
     """Secrets of each whole text as an array of (kind, start, end); empty for null and empty texts.
 
     Kinds `assign`, `access` and `hex` come from their form.  The others are strings whose sliding
-    windows are random, do not overlap a secret found by form, and match no allowed pattern.
+    windows are random for the characters they use, do not overlap a secret found by form, and hold
+    nothing that an allowed pattern matches.
     """
     scanner = scanner or SecretScanner()
 
