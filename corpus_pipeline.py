@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, and its result is written as Parquet
-before the next one reads it.  All but the last return documents with the same columns.
+before the next one reads it.  All but the last return documents with the same columns;
+the source mix adds the number of the copy.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialkit.llm.jaccard import keep_one_of_each
 from trialkit.llm.jobs import tokenizer_file
 from trialkit.llm.mixing import mixed
-from trialkit.llm.packing import pack_documents
+from trialkit.llm.packing import sequences
 from trialkit.llm.quality import keep_good
 from trialkit.llm.secrets import mask_secrets
 from trialkit.session import scratch_path
@@ -33,13 +34,13 @@ def masked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents, as often as the mix of sources takes them."""
-    return mixed(docs)
+    """The documents, as often as the mix of sources takes them, with a number for each copy."""
+    return mixed(docs, copy="copy")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document's tokens in the training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """The training sequences: their token ids, and the documents that these come from."""
+    return sequences(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

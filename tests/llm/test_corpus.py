@@ -92,6 +92,8 @@ def test_mix_meets_its_targets_to_the_word(docs):
     mix = mixing.mixed(docs)
     assert mix.columns == docs.columns
     assert sum(len(SPACE.findall(r.text)) for r in mix.collect()) == sum(r.taken for r in rows)
+    numbered = mixing.mixed(docs, copy="copy").select("doc_id", "copy").collect()
+    assert len(set(numbered)) == len(numbered) == mix.count()
 
 
 def test_next_text_follows_by_id_and_wraps_around(docs):
@@ -135,6 +137,18 @@ def test_names_and_samples_are_no_secrets():
     assert secrets.SecretScanner().scan(names) == []
 
 
+def test_sequences_hold_the_ids_of_every_copy(spark):
+    ids = {(d, c, p): [d * 100 + c * 10 + p] * n for d in range(9) for c, p, n in [(1, 0, 8), (1, 1, d % 8 + 1), (2, 0, 3)]}
+    rows = [(*k, k[2] * 8, np.array(v, "<u4").tobytes()) for k, v in ids.items()]
+    pieces = spark.createDataFrame(rows, "doc_id long, copy int, piece int, start long, ids binary")
+    found = {}
+    for row in packing.join_pieces(pieces, len(rows), 8).collect():
+        held = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(held) == sum(p.length for p in row.parts) <= 8
+        found |= {(p.doc_id, p.copy, p.start // 8): held[p.offset : p.offset + p.length] for p in row.parts}
+    assert found == ids
+
+
 def test_packing_fills_sequences_without_gaps():
     lengths = np.random.default_rng(5).integers(1, 4097, 3000)
     bins, offsets = packing.best_two_fit(lengths, 4096)

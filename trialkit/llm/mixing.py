@@ -71,10 +71,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     )
 
 
-def mixed(docs: DataFrame, **options) -> DataFrame:
+def mixed(docs: DataFrame, copy: str | None = None, **options) -> DataFrame:
     """The mix itself: rows of `docs`, as often as the mix takes them, with all their columns.
 
     A document at a cut comes once more with its first words only, as many as the budget allows.
+    With `copy`, a column of that name numbers the copies of each document from 1.
     """
     taken = mix_sources(docs, **options).filter("taken > 0").select(F.col("doc_id").alias("_id"), "size", "taken")
     epochs = F.ceil(F.col("taken") / F.col("size")).cast("int")
@@ -85,4 +86,5 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     columns = {"text": text}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(left >= F.col("size"), F.col("n_chars")).otherwise(F.char_length(first)).cast(docs.schema["n_chars"].dataType)
-    return copies.select(*[columns[c].alias(c) if c in columns else docs[c] for c in docs.columns])
+    numbers = [F.col("_copy").alias(copy)] if copy else []
+    return copies.select(*[columns[c].alias(c) if c in columns else docs[c] for c in docs.columns], *numbers)

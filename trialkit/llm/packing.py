@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +15,17 @@ from trialkit.llm.tokens import word_ids
 
 #: Pieces packed together.  Each group leaves about one sequence partly empty.
 GROUP_PIECES = 20_000
+#: The same where pieces bring their ids along, up to 16 KB each.
+GROUP_SEQUENCE_PIECES = 4_000
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1) -> DataFrame:
     """Token ids of each whole text and `end`, cut into pieces of at most `length` ids.
 
     `start` is the number of the document's ids before the piece; `ids` are packed 32-bit integers,
-    little-endian.  Null and empty texts are a piece that holds `end` alone.
+    little-endian.  Null and empty texts are a piece that holds `end` alone.  A `copy` column stays.
     """
+    keys = [c for c in ("doc_id", "copy") if c in docs.columns]
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +34,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: i
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 rows, pieces, ids = [], [], []
-                for row, text in enumerate(part.column(1).cast(pa.large_binary())):
+                for row, text in enumerate(part.column(len(keys)).cast(pa.large_binary())):
                     found = ids_of.of(text.as_py() or b"") + last
                     for piece, start in enumerate(range(0, len(found), 4 * length)):
                         rows.append(row)
@@ -38,11 +42,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: i
                         ids.append(found[start : start + 4 * length])
                 pieces = pa.array(pieces, pa.int32())
                 starts = pa.array(np.asarray(pieces, np.int64) * length)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pieces, starts, pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "ids"])
+                named = [part.column(i).take(pa.array(rows)) for i in range(len(keys))]
+                yield pa.RecordBatch.from_arrays([*named, pieces, starts, pa.array(ids, pa.binary())], [*keys, "piece", "start", "ids"])
         ids_of.forget()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, ids binary")
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keys)
+    return docs.select(*keys, "text").mapInArrow(cut, f"{kinds}, piece int, start long, ids binary")
 
 
 class _Pool:
@@ -146,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataF
     """Each piece of each document with a checksum of its ids and its place in a sequence.
 
     Documents longer than `length` ids are cut; no sequence exceeds it.  The ids themselves stay
-    out of the shuffle: `sequences` puts them together by these places.
+    out of the shuffle; `sequences` returns them.
     """
     pieces = tokenized_pieces(docs, tokenizer, length).select(
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")
@@ -155,8 +160,40 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataF
 
 
 def sequences(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
-    """The packed training sequences: `sequence_id` and its `ids`, packed 32-bit integers."""
-    pieces = tokenized_pieces(docs, tokenizer, length)
-    placed = pack_documents(docs, tokenizer, length).select("doc_id", "piece", "sequence_id", "offset")
-    parts = pieces.join(placed, ["doc_id", "piece"]).groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-    return parts.select("sequence_id", F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, p.ids)).alias("ids"))
+    """The packed training sequences of all rows of `docs`; see `join_pieces`.
+
+    A `copy` column tells rows with the same `doc_id` apart.
+    """
+    return join_pieces(tokenized_pieces(docs, tokenizer, length), docs.count(), length)
+
+
+def join_pieces(pieces: DataFrame, total: int, length: int = 4096) -> DataFrame:
+    """Packs tokenized pieces into sequences: `sequence_id`, `ids` and the `parts` they come from.
+
+    `ids` are packed 32-bit integers, little-endian.  Each part names its document, the copy if
+    pieces have one, the `start` in the document's ids, and its `offset` and `length` in the
+    sequence.  `total` is roughly the number of pieces.
+    """
+    groups = max(1, round(total / GROUP_SEQUENCE_PIECES))
+    keys = [c for c in ("doc_id", "copy") if c in pieces.columns]
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in [*keys, "piece"]])
+        lengths = pc.binary_length(table["ids"]).to_numpy().astype(np.int64) // 4
+        bins, offsets = best_two_fit(lengths, length)
+        order = np.lexsort((offsets, bins))
+        table, bins, lengths = table.take(pa.array(order)), bins[order], lengths[order]
+        first = np.flatnonzero(np.append(True, bins[1:] != bins[:-1]))
+        ends = np.append(0, np.cumsum(4 * lengths))
+        data = memoryview(b"".join(table["ids"].to_pylist()))
+        bounds = [*ends[first].tolist(), len(data)]
+        ids = pa.array([bytes(data[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
+        columns = [*(table[c].combine_chunks() for c in [*keys, "start"]), pa.array(offsets[order]), pa.array(lengths)]
+        parts = pa.StructArray.from_arrays(columns, [*keys, "start", "offset", "length"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(bins)), pa.int32()), parts)
+        group = table["_group"][0].as_py()
+        return pa.table({"sequence_id": pa.array(group << 32 | bins[first]), "ids": ids, "parts": lists})
+
+    part = ",".join(f"{c}:{pieces.schema[c].dataType.simpleString()}" for c in keys)
+    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*keys, "piece"), F.lit(groups)).cast("int"))
+    return grouped.groupBy("_group").applyInArrow(pack, f"sequence_id long, ids binary, parts array<struct<{part},start:bigint,offset:bigint,length:bigint>>")
