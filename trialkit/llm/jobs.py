@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialkit.llm import factors, jaccard, mixing, packing, quality, secrets, simhash, tokens, toxicity, wrappers
+from trialkit.llm import alignment, contamination, factors, jaccard, mixing, packing, quality, secrets, simhash, tokens, toxicity, wrappers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,20 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4,096."""
     return tokens.count_tokens(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def find_leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items every document shares ten words with, as counts and a digest of their ids."""
+    found = contamination.find_test_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    aligned = alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

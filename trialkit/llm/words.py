@@ -1,12 +1,13 @@
 """Words and word n-grams of whole texts as 64-bit hashes, computed on Arrow buffers with numpy.
 
 A word is a run of bytes other than ASCII white space (space, tab, line feed, vertical tab,
-form feed, carriage return).  A null text has no words.  Hashes depend on nothing but the
+form feed, carriage return), or than the separators that the caller names.  A null text has no words.  Hashes depend on nothing but the
 bytes, so they agree between executors and runs.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,18 +48,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
+WHITE_SPACE = bytes([32, *range(9, 14)])
+
+
+@functools.cache
+def _byte_values(fold_case: bool, separators: bytes) -> np.ndarray:
     folded = np.arange(256)
     if fold_case:
         folded[65:91] += 32
     values = mix(folded.astype(np.uint64) + np.uint64(0x5851F42D4C957F2D)) | np.uint64(1)
-    values[[32, *range(9, 14)]] = 0
+    values[list(separators)] = 0
     return values
 
 
-_VALUES = {fold: _byte_values(fold) for fold in (False, True)}
-
-
 @dataclass
 class Words:
     """The words of consecutive texts: `first[i]` is the index of text i's first word."""
@@ -82,9 +84,9 @@ class Words:
         return at, mix((sums[at + n] - sums[at]) * inverse[at])
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
+def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, separators: bytes = WHITE_SPACE) -> Words:
     """Splits the texts data[offsets[i]:offsets[i + 1]] into words; `fold_case` lower-cases A-Z."""
-    values = _VALUES[fold_case][data]
+    values = _byte_values(fold_case, separators)[data]
     inside = values != 0
     bounds = offsets[(offsets > 0) & (offsets < len(data))]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
