@@ -34,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_TEXT = 200_000
 
 #: Texts are aligned in runs of about this many characters.
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 17
 
 
 class Pieces:
@@ -58,10 +58,8 @@ class BytePieces(Pieces):
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.slow = Tokenizer.from_file(path)
-        self.slow.encode_special_tokens = True
+        self.path = path
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         special = {t["content"] for t in rules["added_tokens"]}
@@ -71,6 +69,14 @@ class BytePieces(Pieces):
         pieces = dict(zip(ranks.values(), ranks, strict=True))
         super().__init__([pieces.get(i, b"") for i in range(max(pieces) + 1)])
 
+    @functools.cached_property
+    def slow(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def ids(self, text: str) -> np.ndarray:
         if len(text) > LONG_TEXT:
             return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.int64)
