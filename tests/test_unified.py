@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trialkit import jobs
 from trialkit.plans import conform as C
+from trialkit.plans import integrity
 from trialkit.plans import registry as R
 from trialkit.plans import shred, unify
 from trialkit.schemas import RELATIONAL_TABLES
@@ -24,6 +25,7 @@ def test_unknown_source_code_is_an_error(spark):
 
 def test_xml_registry_in_the_unified_model(spark, sf001):
     model = unify.unify_xml(shred.shred_all(jobs._judged(spark, sf001)))
+    assert sorted(model) == sorted(unify.SHARED_TABLES)
     keys = {"trial": ["trial_id"], "indication": ["indication_id"], "organization": ["organization_id"],
             "site": ["site_id"], "intervention": ["intervention_id"],
             "trial_indication": ["trial_id", "indication_id"], "trial_site": ["trial_id", "site_id"]}
@@ -61,3 +63,43 @@ def test_load_keeps_rejected_versions_and_refuses_unknown_sources(spark, odd, tm
     assert [r.title for r in spark.read.parquet(f"{tmp_path}/model/trial").collect()] == ["kept"]
     with pytest.raises(C.UnknownSourceError):
         R.load_registry(spark, tables, f"{tmp_path}/other", source_code="nowhere")
+
+
+def test_records_of_one_trial_merge(spark):
+    ours, other = (spark.range(1).select(R.source_id(c)).first()[0] for c in ("ctgov", "isrctn"))
+    frame = spark.createDataFrame
+    model = {
+        # One trial has three records, one is known to the other registry alone, and one has neither names nor a title.
+        "trial": frame([("t1", "u1", ours, "NCT2", "second"), ("t2", "u1", ours, "NCT1", "first"), ("t3", "u1", other, "ISRCTN1", "xml"),
+                        ("t4", "u2", other, "ISRCTN2", "lone"), ("t5", "u3", ours, "NCT9", None)],
+                       "trial_id string, unified_id string, source_id string, primary_registry_id string, title string"),
+        "indication": frame([("i1", "Asthma", "asthma"), ("i2", "ASTHMA", "asthma"), ("i3", "Croup", "croup")], "indication_id string, name string, normalized_name string"),
+        "trial_indication": frame([("t1", "i3"), ("t2", "i1"), ("t3", "i2"), ("t4", "i1")], "trial_id string, indication_id string"),
+        "organization": frame([("o1", "\u00e9cole"), ("o2", "Z")], "organization_id string, normalized_name string"),
+        "trial_sponsor": frame([("t3", "o1"), ("t3", "o2"), ("t1", "o2")], "trial_id string, organization_id string"),
+    }
+    assert sorted(tuple(r) for r in unify.unified_trials(model).collect()) == [
+        ("u1", "NCT1", "first", ["ISRCTN1", "NCT1", "NCT2"], ["asthma", "croup"], ["Z", "\u00e9cole"]),
+        ("u2", "ISRCTN2", "lone", ["ISRCTN2"], ["asthma"], []), ("u3", "NCT9", None, ["NCT9"], [], [])]
+
+
+def test_both_registries_in_one_stored_model(spark, odd):
+    before, after = jobs._unified_model(spark, odd)
+    clusters = {r.record_id: r.cluster_id for r in jobs.cross_registry_clusters(spark, odd).collect()}
+    names, titles = {}, {r.primary_registry_id: r.title for r in jobs.conform_trial(spark, odd).collect()}
+    titles |= {r.isrctn_id: r.title for r in jobs.xml_trials(spark, odd).select("isrctn_id", "title").collect()}
+    for kind, table, trial, name in [("i", jobs.trial_indication, "nct_id", "indication_name"), ("i", jobs.xml_conditions, "isrctn_id", "description"),
+                                     ("o", jobs.trial_sponsor, "nct_id", "normalized_name"), ("o", jobs.xml_organizations, "isrctn_id", "organization_name")]:
+        for r in table(spark, odd).select(trial, name).collect():
+            names.setdefault((kind, r[0]), set()).add((r[1] or "").strip().lower())
+    records = {}
+    for record in titles:
+        records.setdefault(clusters[record], []).append(record)
+    expected = []
+    for cluster, ids in records.items():
+        first = min(ids, key=lambda i: (not i.startswith("NCT"), i))
+        expected.append((cluster, first, titles[first], sorted(ids), *[sorted(set().union(*(names.get((k, i), set()) for i in ids)) - {""}) for k in "io"]))
+    assert sorted(tuple(r) for r in unify.unified_trials(after).collect()) == sorted(expected)
+    sound = integrity.model_integrity(after).collect()
+    assert len(sound) == len(unify.SHARED_TABLES) and not any(r.duplicate_keys or r.orphan_links for r in sound)
+    assert before["trial"].count() < after["trial"].count()

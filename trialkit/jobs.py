@@ -101,7 +101,7 @@ def _satellite(spark: SparkSession, root: str, name: str, without: tuple[str, ..
     sources = details.satellite_sources(_sources(spark, root, [
         "study_details", "outcomes", "outcome_measurements", "outcome_analyses", "result_groups"]))
     kept = {n: d for n, d in sources.items() if n not in without}
-    return R.conform_satellites(kept, _t(spark, root, "studies").select("nct_id").distinct(), R.SOURCE_CODE)[name]
+    return R.satellite_builders(kept, _t(spark, root, "studies").select("nct_id").distinct())[name]()
 
 
 def design_attribute(spark: SparkSession, root: str) -> DataFrame:
@@ -190,12 +190,15 @@ def trial_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_sites(spark: SparkSession, root: str) -> DataFrame:
     """Sites and indications that both registries name, with the trials of each side."""
-    from trialkit.plans import analytics
-    sides = [(trial_site, "site", "site_name", "ctgov", "nct_id"), (trial_indication, "indication", "indication_name", "ctgov", "nct_id"),
-             (xml_trial_centres, "site", "name", "isrctn", "isrctn_id"), (xml_conditions, "indication", "description", "isrctn", "isrctn_id")]
-    named = [table(spark, root).selectExpr(f"'{entity}' as entity", f"{name} as name", f"'{source}' as source_code", f"{trial} as trial_id")
+    from trialkit.plans import analytics, shred
+    docs = _stored_documents(spark, root)
+    sides = [(trial_site(spark, root), "site", "site_name", "ctgov", "nct_id"),
+             (trial_indication(spark, root), "indication", "indication_name", "ctgov", "nct_id"),
+             (shred.xml_trial_centres(docs), "site", "name", "isrctn", "isrctn_id"),
+             (shred.xml_conditions(docs), "indication", "description", "isrctn", "isrctn_id")]
+    named = [table.selectExpr(f"'{entity}' as entity", f"{name} as name", f"'{source}' as source_code", f"{trial} as trial_id")
              for table, entity, name, source, trial in sides]
-    return analytics.shared_names(reduce(DataFrame.unionAll, named))
+    return analytics.shared_names(spark.read.parquet(_write(reduce(DataFrame.unionAll, named), "names")))
 
 
 def assemble_study(spark: SparkSession, root: str) -> DataFrame:
@@ -226,6 +229,11 @@ def _judged(spark: SparkSession, root: str) -> DataFrame:
     return with_verdict(_parsed(spark, root))
 
 
+def _stored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The judged documents, parsed once and stored for jobs that read them several times."""
+    return spark.read.parquet(_write(_judged(spark, root), "parsed-documents"))
+
+
 def scan_xml(spark: SparkSession, root: str) -> DataFrame:
     from trialkit.sources.xml import scan_xml as scan
     return scan(_t(spark, root, "trial_xml"))
@@ -516,16 +524,51 @@ def xml_union_template(spark: SparkSession, root: str) -> DataFrame:
 
 # --- whole loads ----------------------------------------------------------------
 
+def _registry_sources(spark: SparkSession, root: str, *more: str) -> dict[str, DataFrame]:
+    """All source tables of the relational registry, with its details as one table per kind of item."""
+    from trialkit.plans import details
+    from trialkit.schemas import RELATIONAL_TABLES
+    tables = _sources(spark, root, [*RELATIONAL_TABLES, "study_details", "outcomes", "outcome_measurements",
+                                    "outcome_analyses", *more])
+    return tables | details.satellite_sources(tables)
+
+
 def conform_registry(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine and conform the snapshot into all model tables, written to a fresh run folder.
 
     Returns the number of rows written per table.
     """
     from trialkit.plans import registry as R
-    from trialkit.schemas import RELATIONAL_TABLES
-    from trialkit.session import scratch_path
-    tables = _sources(spark, root, RELATIONAL_TABLES + ["load_ledger"])
-    return R.load_registry(spark, tables, scratch_path(spark, "registry"))
+    return R.load_registry(spark, _registry_sources(spark, root, "load_ledger"), scratch_path(spark, "registry"))
+
+
+#: Stored model tables that other jobs conform under another name.
+MODEL_JOBS = {"organization": "dim_organization", "indication": "dim_indication", "person": "dim_person",
+              "site": "dim_site", "publication": "dim_publication", "trial": "conform_trial",
+              "outcome": "result_outcome"}
+
+
+def _by_job(report: DataFrame) -> DataFrame:
+    """A report on model tables, each named like the job that conforms it."""
+    return report.where("model_table != 'source'").replace(MODEL_JOBS, subset=["model_table"])
+
+
+def model_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the whole registry, then checks the keys and references of every stored table."""
+    from trialkit.plans import integrity
+    from trialkit.plans import registry as R
+    written = R.store_registry(spark, _registry_sources(spark, root), scratch_path(spark, "registry"))
+    return _by_job(integrity.model_integrity(R.stored_model(spark, written)))
+
+
+def reload_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the whole registry twice into one model and counts the rows that the second load changed."""
+    from trialkit.plans import integrity
+    from trialkit.plans import registry as R
+    tables = _registry_sources(spark, root)
+    before = R.stored_model(spark, R.store_registry(spark, tables, scratch_path(spark, "registry")))
+    after = R.stored_model(spark, R.store_registry(spark, tables, scratch_path(spark, "registry"), stored=before))
+    return _by_job(integrity.changed_rows(before, after))
 
 
 def registry_incremental_load(spark: SparkSession, root: str) -> DataFrame:
@@ -626,10 +669,28 @@ def standard_codes(spark: SparkSession, root: str) -> DataFrame:
     return codes.standard_codes(C.conform_trial(_t(spark, root, "studies")))
 
 
+def _unified_model(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The stored model tables that both registries fill, before and after the XML registry's load."""
+    from trialkit.plans import crossref, unify
+    from trialkit.plans import registry as R
+    docs = _stored_documents(spark, root)
+    tables = _sources(spark, root, ["studies", "conditions", "sponsors", "overall_officials", "facilities", "interventions"])
+    before = R.stored_model(spark, R.store_registry(spark, tables, scratch_path(spark, "registry"), names=unify.SHARED_TABLES))
+    clusters = crossref.cross_registry_clusters(docs, tables["studies"], _t(spark, root, "trial_xml"))
+    return before, unify.store_documents(spark, docs, before, clusters, scratch_path(spark, "unified"))
+
+
+def unified_trial(spark: SparkSession, root: str) -> DataFrame:
+    """Loads both registries into one model and returns a merged record for each real trial."""
+    from trialkit.plans import unify
+    return unify.unified_trials(_unified_model(spark, root)[1])
+
+
 def xml_to_unified(spark: SparkSession, root: str) -> DataFrame:
-    """The XML registry's trials as rows of the unified trial hub."""
-    from trialkit.plans import shred, unify
-    return unify.unify_xml(shred.shred_all(_judged(spark, root)))["trial"]
+    """Loads the XML registry into the model next to the relational one; returns each table's rows before and after."""
+    from trialkit.plans import integrity
+    before, after = _unified_model(spark, root)
+    return integrity.table_rows(before, "rows_before").join(integrity.table_rows(after, "rows_after"), "model_table")
 
 
 def criteria_split(spark: SparkSession, root: str) -> DataFrame:

@@ -117,29 +117,32 @@ def conform_trial(studies: DataFrame) -> DataFrame:
     return latest_accepted_versions(studies).select(*TRIAL_COLUMNS)
 
 
-def upsert_trials(stored: DataFrame | None, studies: DataFrame, source_id: str | Column,
-                  run_ts: Column) -> DataFrame:
-    """Apply incoming studies rows to the stored trial hub.
-
-    Keyed by (source_id, primary_registry_id).  An incoming version replaces
-    the stored one only when its snapshot_date is not older, overwriting every
-    column (NULLs included); `updated_at` is stamped only where a value
-    changed, so replaying the same rows changes nothing.
-    """
+def trial_versions(studies: DataFrame, source_id: str | Column) -> DataFrame:
+    """Each trial's latest accepted version with its ids and `snapshot_date`."""
     src = source_id if isinstance(source_id, Column) else F.lit(source_id)
     inc = latest_accepted_versions(studies).withColumn("source_id", src)
-    inc = inc.withColumn("trial_id", surrogate_key("trial", "source_id", "primary_registry_id"))
+    return inc.withColumn("trial_id", surrogate_key("trial", "source_id", "primary_registry_id"))
+
+
+def merge_trials(stored: DataFrame | None, incoming: DataFrame, run_ts: Column) -> DataFrame:
+    """The trial hub after an upsert of `incoming` rows, which have a `snapshot_date` but no stamps.
+
+    Keyed by (source_id, primary_registry_id).  An incoming version replaces the stored one unless
+    its snapshot_date is older, overwriting every column (NULLs included); `updated_at` is stamped
+    only where a value changed, so replaying the same rows changes nothing.
+    """
     value_cols = [c for c in TRIAL_COLUMNS if c != "primary_registry_id"] + ["snapshot_date"]
     if stored is None:
-        return inc.select("trial_id", "source_id", *TRIAL_COLUMNS, "snapshot_date",
-                          run_ts.alias("created_at"), run_ts.alias("updated_at"))
+        return incoming.select("trial_id", "source_id", *TRIAL_COLUMNS, "snapshot_date",
+                               run_ts.alias("created_at"), run_ts.alias("updated_at"))
     s = stored.alias("s")
-    i = inc.alias("i")
+    i = incoming.alias("i")
     j = s.join(i, (F.col("s.source_id") == F.col("i.source_id"))
                & (F.col("s.primary_registry_id") == F.col("i.primary_registry_id")), "full_outer")
     has_s = F.col("s.trial_id").isNotNull()
     has_i = F.col("i.trial_id").isNotNull()
-    take_i = has_i & (~has_s | (F.col("i.snapshot_date") >= F.col("s.snapshot_date")))
+    older = F.coalesce(F.col("i.snapshot_date") < F.col("s.snapshot_date"), F.lit(False))
+    take_i = has_i & ~(has_s & older)
     changed = None
     for c in value_cols:
         d = ~F.col(f"s.{c}").eqNullSafe(F.col(f"i.{c}"))
@@ -151,6 +154,12 @@ def upsert_trials(stored: DataFrame | None, studies: DataFrame, source_id: str |
     return j.select(*out)
 
 
+def upsert_trials(stored: DataFrame | None, studies: DataFrame, source_id: str | Column,
+                  run_ts: Column) -> DataFrame:
+    """Apply incoming studies rows to the stored trial hub; see `merge_trials`."""
+    return merge_trials(stored, trial_versions(studies, source_id), run_ts)
+
+
 # --- dimensions ----------------------------------------------------------------
 
 def organization_candidates(sponsors: DataFrame, officials: DataFrame, studies: DataFrame) -> DataFrame:
@@ -271,16 +280,23 @@ def arm_crosswalk(design_groups: DataFrame, studies: DataFrame) -> DataFrame:
         F.col("id").alias("source_id"), "nct_id", F.col("id").cast("string").alias("arm_code")).distinct()
 
 
-def arm_intervention(links: DataFrame, design_groups: DataFrame, interventions: DataFrame,
-                     studies: DataFrame) -> DataFrame:
-    """Distinct arm and intervention pairs whose both ends resolve."""
+def arm_intervention_links(links: DataFrame, design_groups: DataFrame, interventions: DataFrame,
+                           studies: DataFrame) -> DataFrame:
+    """Distinct arm and intervention pairs whose both ends resolve, with the trial of either end."""
     arms = arm_crosswalk(design_groups, studies).select(
         F.col("source_id").alias("design_group_id"), "nct_id", "arm_code")
     ints = intervention_crosswalk(interventions, studies).select(
-        F.col("source_id").alias("intervention_id"), "intervention_name", "intervention_type")
+        F.col("source_id").alias("intervention_id"), F.col("nct_id").alias("intervention_nct_id"),
+        "intervention_name", "intervention_type")
     l = links.select("design_group_id", "intervention_id").distinct()
     j = l.join(arms, "design_group_id").join(ints, "intervention_id")
-    return j.select("nct_id", "arm_code", "intervention_name", "intervention_type").distinct()
+    return j.select("nct_id", "arm_code", "intervention_nct_id", "intervention_name", "intervention_type").distinct()
+
+
+def arm_intervention(links: DataFrame, design_groups: DataFrame, interventions: DataFrame,
+                     studies: DataFrame) -> DataFrame:
+    """Distinct arm and intervention pairs whose both ends resolve, by the arm's trial."""
+    return arm_intervention_links(links, design_groups, interventions, studies).drop("intervention_nct_id").distinct()
 
 
 # --- results -------------------------------------------------------------------
@@ -315,16 +331,17 @@ def adverse_event(reported_events: DataFrame, result_groups: DataFrame, studies:
     """Adverse events with a non-empty term; the group link is optional.
 
     Repeated source rows (same id) count once.  The event's group is looked
-    up by id and kept NULL when the id is NULL or unknown.
+    up by id and kept NULL when the id is NULL or unknown.  With `keep_source_id`
+    the events' ids and the trials of their groups (`group_nct_id`) are kept too.
     """
     e = _of_trials(reported_events, studies).where(
         F.col("adverse_event_term").isNotNull() & (F.col("adverse_event_term") != ""))
     e = e.dropDuplicates(["id"])
     groups = result_groups.select(F.col("id").alias("_gid"), F.col("ctgov_group_code").alias("result_group_code"),
-                                  "result_type").dropDuplicates(["_gid"])
+                                  "result_type", F.col("nct_id").alias("group_nct_id")).dropDuplicates(["_gid"])
     j = e.join(groups, e["result_group_id"] == groups["_gid"], "left")
     cols = [F.col(c) for c in ADVERSE_EVENT_COLUMNS if c != "vocabulary"]
     cols.insert(ADVERSE_EVENT_COLUMNS.index("vocabulary"), F.col("vocab").alias("vocabulary"))
     if keep_source_id:
-        cols = [F.col("id").alias("source_id")] + cols
+        cols = [F.col("id").alias("source_id"), F.col("group_nct_id")] + cols
     return j.select(*cols)

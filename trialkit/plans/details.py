@@ -40,7 +40,7 @@ def analysis_groups(analyses: DataFrame) -> DataFrame:
 
 
 def satellite_sources(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All source tables of `trialkit.plans.registry.conform_satellites`."""
+    """All source tables of `trialkit.plans.registry.satellite_builders`."""
     reported = {n: tables[n] for n in ["outcomes", "outcome_measurements", "outcome_analyses", "result_groups"]}
     return detail_tables(tables["study_details"]) | reported | {
         "outcome_analysis_groups": analysis_groups(tables["outcome_analyses"])}

@@ -123,20 +123,11 @@ def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFra
             stored = stored.join(batch_trials, "trial_id", "left_semi")
         return C.upsert_trials(stored, restricted["studies"], R.source_id(source_code), ts)
 
-    def child(name: str):
-        def build() -> DataFrame:
-            df = builders[name]()
-            if "trial_id" not in df.columns:
-                # Links between two trial children carry the trial through their arm.
-                df = df.join(builders["arm"]().select("arm_id", "trial_id"), "arm_id")
-            return df
-        return build
-
     deltas: dict = {name: new_keys(name) for name in R.DIMENSIONS if name in builders}
     deltas["trial"] = hub
     for name in R.MODEL_TABLES:
         if name in builders and name not in R.DIMENSIONS and name != "trial":
-            deltas[name] = child(name)
+            deltas[name] = builders[name]
     deltas[QUARANTINE] = lambda: verdicts.where(~F.col("accepted")).select("nct_id", "snapshot_date", "reason")
     deltas[OUTCOMES] = lambda: _batch_outcomes(selected, verdicts, run_id, run_ts)
     log.commit(batch, deltas, {"trial": batch_trials})

@@ -18,12 +18,14 @@ overlaps with the other tables' jobs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import functools
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialkit.functions import surrogate_key
+from trialkit.operators import insert_missing, replace_children
 from trialkit.plans import conform as C
 from trialkit.sources.batch_log import write_concurrently
 
@@ -95,11 +97,13 @@ def conform_model(tables: Mapping[str, DataFrame], source_code: str = SOURCE_COD
 
 
 def model_builders(tables: Mapping[str, DataFrame], source_code: str = SOURCE_CODE,
-                   accepted: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+                   accepted: DataFrame | None = None,
+                   crosswalks: Mapping[str, DataFrame] | None = None) -> dict[str, Callable[[], DataFrame]]:
     """One function per target table that builds its plan.
 
     The tables are independent plans over the same sources, so a writer can
-    build and run them side by side.
+    build and run them side by side.  `crosswalks` may hold stored ones, see
+    `source_crosswalks`.
     """
     studies = tables["studies"]
     keys = accepted if accepted is not None else accepted_trial_keys(studies)
@@ -160,8 +164,8 @@ def model_builders(tables: Mapping[str, DataFrame], source_code: str = SOURCE_CO
     def arm_id() -> Column:
         return surrogate_key("arm", tid, "arm_code")
 
-    def intervention_id() -> Column:
-        return surrogate_key("intervention", tid, "intervention_name", "intervention_type")
+    def intervention_id(nct_id: str = "nct_id") -> Column:
+        return surrogate_key("intervention", trial_id(src, nct_id), "intervention_name", "intervention_type")
 
     def arm() -> DataFrame:
         return C.arm(tables["design_groups"], keys).select(arm_id().alias("arm_id"), tid.alias("trial_id"), "arm_code",
@@ -173,9 +177,10 @@ def model_builders(tables: Mapping[str, DataFrame], source_code: str = SOURCE_CO
                          "intervention_type", "description")
 
     def arm_intervention() -> DataFrame:
-        ai = C.arm_intervention(tables["design_group_interventions"], tables["design_groups"],
-                                tables["interventions"], keys)
-        return ai.select(arm_id().alias("arm_id"), intervention_id().alias("intervention_id"))
+        ai = C.arm_intervention_links(tables["design_group_interventions"], tables["design_groups"],
+                                      tables["interventions"], keys)
+        return ai.select(arm_id().alias("arm_id"), intervention_id("intervention_nct_id").alias("intervention_id"),
+                         tid.alias("trial_id"))
 
     def result_group() -> DataFrame:
         rg = C.result_group(tables["result_groups"], keys)
@@ -184,9 +189,11 @@ def model_builders(tables: Mapping[str, DataFrame], source_code: str = SOURCE_CO
                          "description")
 
     def adverse_event() -> DataFrame:
-        ae = C.adverse_event(tables["reported_events"], tables["result_groups"], keys, keep_source_id=True)
-        ae_group = F.when(F.col("result_group_code").isNotNull(),
-                          surrogate_key("result_group", tid, "result_group_code", "result_type"))
+        # Groups of trials that aren't loaded have no row to refer to.
+        groups = tables["result_groups"].join(keys, "nct_id", "left_semi")
+        ae = C.adverse_event(tables["reported_events"], groups, keys, keep_source_id=True)
+        ae_group = F.when(F.col("group_nct_id").isNotNull(),
+                          surrogate_key("result_group", trial_id(src, "group_nct_id"), "result_group_code", "result_type"))
         value_cols = [c for c in C.ADVERSE_EVENT_COLUMNS if c not in ("nct_id", "result_group_code", "result_type")]
         return ae.select(surrogate_key("adverse_event", F.lit(source_code), "source_id").alias("adverse_event_id"),
                          tid.alias("trial_id"), ae_group.alias("result_group_id"), *value_cols)
@@ -198,73 +205,126 @@ def model_builders(tables: Mapping[str, DataFrame], source_code: str = SOURCE_CO
         "intervention": intervention, "arm_intervention": arm_intervention, "result_group": result_group,
         "adverse_event": adverse_event,
     }
-    if any(t in tables for t in SATELLITE_SOURCES):
-        for name, df in conform_satellites(tables, keys, source_code).items():
-            builders[name] = (lambda d=df: d)
-    return builders
+    return builders | satellite_builders(tables, keys, source_code, crosswalks)
 
 
-# Source tables of the optional model tables.
-SATELLITE_SOURCES = ["designs", "id_information", "keywords", "central_contacts", "provided_documents",
-                     "study_references", "eligibilities", "design_outcomes"]
+def source_crosswalks(tables: Mapping[str, DataFrame], keys: DataFrame) -> dict[str, DataFrame]:
+    """The keys that source row ids of reported outcomes and result groups stand for.
+
+    Several tables look them up, so a whole load stores them first.
+    """
+    from trialkit.plans import satellites as S
+    found = {}
+    if "outcomes" in tables:
+        found["outcome"] = S.outcome_crosswalk(tables["outcomes"], keys)
+    if "result_groups" in tables:
+        found["result_group"] = C.result_group_crosswalk(tables["result_groups"], keys)
+    return found
 
 
-def conform_satellites(tables: Mapping[str, DataFrame], keys: DataFrame, source_code: str) -> dict[str, DataFrame]:
-    """The model tables whose source tables are present in `tables`, with ids."""
+def satellite_builders(tables: Mapping[str, DataFrame], keys: DataFrame, source_code: str = SOURCE_CODE,
+                       crosswalks: Mapping[str, DataFrame] | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """One function per model table on details, publications and reported outcomes.
+
+    A table is left out unless all its source tables are present in `tables`.
+    """
     from trialkit.plans import satellites as S
-    tid = _nct_trial_id(source_id(source_code))
-    out: dict[str, DataFrame] = {}
-    if "designs" in tables:
-        out["design_attribute"] = S.design_attribute(tables["designs"], keys).select(
-            tid.alias("trial_id"), "attribute_type", "attribute_value")
-    if "id_information" in tables:
-        out["secondary_identifier"] = S.secondary_identifier(tables["id_information"], keys).select(
+    src = source_id(source_code)
+    tid = _nct_trial_id(src)
+    known = source_crosswalks(tables, keys) if crosswalks is None else crosswalks
+
+    def publication_id() -> Column:
+        return surrogate_key("publication", "pmid")
+
+    def outcome_id(nct_id: str = "outcome_nct_id") -> Column:
+        return surrogate_key("outcome", trial_id(src, nct_id), "outcome_type", "measure")
+
+    def group_id() -> Column:
+        return surrogate_key("result_group", trial_id(src, "group_nct_id"), "group_code", "result_type")
+
+    def design_attribute() -> DataFrame:
+        return S.design_attribute(tables["designs"], keys).select(tid.alias("trial_id"), "attribute_type", "attribute_value")
+
+    def secondary_identifier() -> DataFrame:
+        return S.secondary_identifier(tables["id_information"], keys).select(
             tid.alias("trial_id"), "identifier_value", "identifier_type")
-    if "keywords" in tables:
-        out["subject_tag"] = S.subject_tag(tables["keywords"], keys).select(tid.alias("trial_id"), "subject_tag")
-    if "central_contacts" in tables:
+
+    def subject_tag() -> DataFrame:
+        return S.subject_tag(tables["keywords"], keys).select(tid.alias("trial_id"), "subject_tag")
+
+    def contact() -> DataFrame:
         c = tables["central_contacts"].join(keys, "nct_id", "left_semi").dropDuplicates(["id"])
-        out["contact"] = c.select(surrogate_key("contact", F.lit(source_code), "id").alias("contact_id"),
-                                  tid.alias("trial_id"), "name", "phone", "email")
-    if "provided_documents" in tables:
-        out["document"] = S.document(tables["provided_documents"], keys, source_code).select(
+        return c.select(surrogate_key("contact", F.lit(source_code), "id").alias("contact_id"), tid.alias("trial_id"),
+                        "name", "phone", "email")
+
+    def document() -> DataFrame:
+        return S.document(tables["provided_documents"], keys, source_code).select(
             tid.alias("trial_id"), "document_type", "document_url", "document_date",
             source_id(source_code).alias("source_id"))
-    if "study_references" in tables:
-        pub_id = surrogate_key("publication", "pmid")
-        out["publication"] = S.dim_publication(tables["study_references"], keys).select(
-            pub_id.alias("publication_id"), "pmid", "title")
-        out["trial_publication"] = S.trial_publication(tables["study_references"], keys).select(
-            tid.alias("trial_id"), pub_id.alias("publication_id"), "relationship_type")
-    if "eligibilities" in tables:
-        out["eligibility_criterion"] = S.eligibility_criterion(tables["eligibilities"], keys).select(
+
+    def publication() -> DataFrame:
+        return S.dim_publication(tables["study_references"], keys).select(
+            publication_id().alias("publication_id"), "pmid", "title")
+
+    def trial_publication() -> DataFrame:
+        return S.trial_publication(tables["study_references"], keys).select(
+            tid.alias("trial_id"), publication_id().alias("publication_id"), "relationship_type")
+
+    def eligibility_criterion() -> DataFrame:
+        return S.eligibility_criterion(tables["eligibilities"], keys).select(
             tid.alias("trial_id"), "criterion_type", "criterion_text", "sequence_no")
-    if "design_outcomes" in tables:
-        outcome_id = surrogate_key("outcome", tid, "outcome_type", "measure")
-        planned = S.design_outcome(tables["design_outcomes"], keys)
-        crosswalk = None
+
+    def outcome() -> DataFrame:
+        found = S.design_outcome(tables["design_outcomes"], keys)
         if "outcomes" in tables:
-            planned, crosswalk = S.result_outcome(planned, tables["outcomes"], keys)
-        out["outcome"] = planned.select(outcome_id.alias("outcome_id"), tid.alias("trial_id"), "outcome_type",
-                                        "measure", "time_frame", "description", "sequence_no")
-        groups = C.result_group_crosswalk(tables["result_groups"], keys)
-        group_id = surrogate_key("result_group", tid, "group_code", "result_type")
-        if crosswalk is not None and "outcome_measurements" in tables:
-            m = S.outcome_measurement(tables["outcome_measurements"], crosswalk, groups, keys)
-            out["outcome_measurement"] = m.select(
-                surrogate_key("outcome_measurement", F.lit(source_code), "source_id").alias("measurement_id"),
-                outcome_id.alias("outcome_id"), group_id.alias("result_group_id"), tid.alias("trial_id"),
-                *S.MEASUREMENT_VALUES)
-        if crosswalk is not None and "outcome_analyses" in tables:
-            a = S.outcome_analysis(tables["outcome_analyses"], crosswalk, keys)
-            out["outcome_analysis"] = a.select("analysis_id", outcome_id.alias("outcome_id"), tid.alias("trial_id"),
-                                               *S.ANALYSIS_VALUES)
-            if "outcome_analysis_groups" in tables:
-                g = S.outcome_analysis_group(tables["outcome_analysis_groups"], tables["outcome_analyses"],
-                                             crosswalk, groups, keys)
-                out["outcome_analysis_group"] = g.select("analysis_id", group_id.alias("result_group_id"),
-                                                         tid.alias("trial_id"))
-    return out
+            found, _ = S.result_outcome(found, tables["outcomes"], keys)
+        return found.select(outcome_id("nct_id").alias("outcome_id"), tid.alias("trial_id"), "outcome_type", "measure",
+                            "time_frame", "description", "sequence_no")
+
+    def outcome_measurement() -> DataFrame:
+        m = S.outcome_measurement(tables["outcome_measurements"], known["outcome"], known["result_group"], keys)
+        return m.select(surrogate_key("outcome_measurement", F.lit(source_code), "source_id").alias("measurement_id"),
+                        outcome_id().alias("outcome_id"), group_id().alias("result_group_id"), tid.alias("trial_id"),
+                        *S.MEASUREMENT_VALUES)
+
+    def outcome_analysis() -> DataFrame:
+        return S.outcome_analysis(tables["outcome_analyses"], known["outcome"], keys).select(
+            "analysis_id", outcome_id().alias("outcome_id"), tid.alias("trial_id"), *S.ANALYSIS_VALUES)
+
+    def outcome_analysis_group() -> DataFrame:
+        g = S.outcome_analysis_group(tables["outcome_analysis_groups"], tables["outcome_analyses"], known["outcome"],
+                                     known["result_group"], keys)
+        return g.select("analysis_id", group_id().alias("result_group_id"), tid.alias("trial_id"))
+
+    reported = ["design_outcomes", "outcomes", "result_groups"]
+    needs = [
+        (design_attribute, ["designs"]), (secondary_identifier, ["id_information"]), (subject_tag, ["keywords"]),
+        (contact, ["central_contacts"]), (document, ["provided_documents"]), (publication, ["study_references"]),
+        (trial_publication, ["study_references"]), (eligibility_criterion, ["eligibilities"]),
+        (outcome, ["design_outcomes"]), (outcome_measurement, ["outcome_measurements", *reported]),
+        (outcome_analysis, ["outcome_analyses", *reported]),
+        (outcome_analysis_group, ["outcome_analysis_groups", "outcome_analyses", *reported]),
+    ]
+    return {build.__name__: build for build, sources in needs if all(t in tables for t in sources)}
+
+
+def merged_builders(stored: Mapping[str, DataFrame], incoming: Mapping[str, Callable[[], DataFrame]],
+                    trial_ids: DataFrame, run_ts: Column) -> dict[str, Callable[[], DataFrame]]:
+    """The `incoming` tables merged into the `stored` ones, one function per table.
+
+    Stored dimension rows stay as they are and unseen ones are added.  Trials are upserted; see
+    `conform.merge_trials`.  In every other table the rows of the loaded trials (`trial_ids`) are
+    replaced, also by none.  `stored` may lack tables, or all of them.
+    """
+    def dimension(name: str) -> DataFrame:
+        return insert_missing(stored[name], incoming[name](), MODEL_KEYS[name])
+
+    def child(name: str) -> DataFrame:
+        return replace_children(stored[name], incoming[name](), trial_ids, "trial_id")
+
+    merged = {n: functools.partial(dimension if n in DIMENSIONS else child, n) if n in stored else build
+              for n, build in incoming.items()}
+    return merged | {"trial": lambda: C.merge_trials(stored.get("trial"), incoming["trial"](), run_ts)}
 
 
 def write_model(model: Mapping[str, DataFrame | Callable[[], DataFrame]], target: str,
@@ -301,14 +361,21 @@ def table_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return out
 
 
-def load_registry(spark: SparkSession, tables: Mapping[str, DataFrame], target: str,
-                  source_code: str = SOURCE_CODE) -> DataFrame:
-    """Quarantine, conform and write one snapshot into `target`; returns rows per table.
+def store_registry(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, source_code: str = SOURCE_CODE,
+                   stored: Mapping[str, DataFrame] | None = None,
+                   names: Iterable[str] = MODEL_TABLES) -> dict[str, str]:
+    """Quarantine, conform and write one snapshot into the new folder `target`; returns the tables' paths.
+
+    `names` may restrict the load to some model tables, the trials among them.
 
     The verdicts on all trial versions are written first and read back, so the
-    tables that restrict to accepted trials share them.  Rejected versions are
-    kept with their reason in `registry_quarantine` and load nothing.  With a
-    `load_ledger`, its records must name the source.
+    tables that restrict to accepted trials share them, and so are the crosswalks
+    of source ids.  Rejected versions are kept with their reason in
+    `registry_quarantine` and load nothing.  With a `load_ledger`, its records
+    must name the source.
+
+    `stored` holds the tables of an earlier load, which this one is merged into;
+    see `merged_builders`.  The earlier load's files stay as they are.
     """
     if "load_ledger" in tables:
         C.require_source(source_code, tables["load_ledger"])
@@ -316,8 +383,28 @@ def load_registry(spark: SparkSession, tables: Mapping[str, DataFrame], target:
     C.registry_quarantine(tables["studies"]).write.mode("errorifexists").parquet(f"{target}/_verdicts")
     verdicts = spark.read.parquet(f"{target}/_verdicts")
     rejected = f"{target}/registry_quarantine"
-    verdicts.where(~F.col("accepted")).select("nct_id", "snapshot_date", "reason").write.parquet(rejected)
     keys = verdicts.where("accepted").select("nct_id").distinct()
+    crosswalks = source_crosswalks(tables, keys)
+    paths = {n: f"{target}/_{n}_ids" for n in crosswalks}
+    write_concurrently(
+        crosswalks | {"rejected": verdicts.where(~F.col("accepted")).select("nct_id", "snapshot_date", "reason")},
+        paths | {"rejected": rejected})
     accepted = {**tables, "studies": C.without_rejected(tables["studies"], verdicts)}
-    paths = write_model(model_builders(accepted, source_code, keys), target)
-    return table_counts(spark, {**paths, "registry_quarantine": rejected})
+    known = {n: spark.read.schema(crosswalks[n].schema).parquet(p) for n, p in paths.items()}
+    incoming = {n: b for n, b in model_builders(accepted, source_code, keys, known).items() if n in names}
+    src = source_id(source_code)
+    incoming["trial"] = lambda: C.trial_versions(accepted["studies"], src)
+    loaded = keys.select(_nct_trial_id(src).alias("trial_id"))
+    written = write_model(merged_builders(stored or {}, incoming, loaded, F.current_timestamp()), target)
+    return {**written, "registry_quarantine": rejected}
+
+
+def load_registry(spark: SparkSession, tables: Mapping[str, DataFrame], target: str,
+                  source_code: str = SOURCE_CODE) -> DataFrame:
+    """Load one snapshot into an empty model; returns rows per table.  See `store_registry`."""
+    return table_counts(spark, store_registry(spark, tables, target, source_code))
+
+
+def stored_model(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The model tables that a load wrote, by name."""
+    return {n: spark.read.parquet(p) for n, p in paths.items() if n in MODEL_TABLES}

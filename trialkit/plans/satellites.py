@@ -145,6 +145,17 @@ def design_outcome(design_outcomes: DataFrame, keys: DataFrame) -> DataFrame:
     return g.select(*OUTCOME_KEY, "_v.time_frame", "_v.description", "_v.sequence_no")
 
 
+def reported_outcomes(outcomes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Reported outcomes, repeated source ids once; the measure is the stripped title, or a placeholder."""
+    o = _of(outcomes, keys).dropDuplicates(["id"])
+    return o.withColumn("measure", default_if_blank("title", UNNAMED_OUTCOME, strip=True))
+
+
+def outcome_crosswalk(outcomes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Maps every reported source id to its outcome key."""
+    return reported_outcomes(outcomes, keys).select(F.col("id").alias("source_id"), *OUTCOME_KEY)
+
+
 def result_outcome(planned: DataFrame, outcomes: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reported outcomes merged into the planned outcome table, plus the source-id crosswalk.
 
@@ -154,10 +165,7 @@ def result_outcome(planned: DataFrame, outcomes: DataFrame, keys: DataFrame) ->
     key is added with a NULL sequence.  The crosswalk maps every reported
     source id to its outcome key.
     """
-    o = _of(outcomes, keys).dropDuplicates(["id"])
-    o = o.withColumn("measure", default_if_blank("title", UNNAMED_OUTCOME, strip=True))
-    crosswalk = o.select(F.col("id").alias("source_id"), *OUTCOME_KEY)
-    last = o.groupBy(*OUTCOME_KEY).agg(F.max_by(F.struct("time_frame", "description"), "id").alias("_r"))
+    last = reported_outcomes(outcomes, keys).groupBy(*OUTCOME_KEY).agg(F.max_by(F.struct("time_frame", "description"), "id").alias("_r"))
     p = planned.alias("p")
     r = last.alias("r")
     j = p.join(r, [F.col(f"p.{k}").eqNullSafe(F.col(f"r.{k}")) for k in OUTCOME_KEY], "full_outer")
@@ -168,19 +176,21 @@ def result_outcome(planned: DataFrame, outcomes: DataFrame, keys: DataFrame) ->
         .alias("time_frame"),
         F.when(in_p, F.col("p.description")).otherwise(F.col("r._r.description")).alias("description"),
         F.when(in_p, F.col("p.sequence_no")).alias("sequence_no"))
-    return merged, crosswalk
+    return merged, outcome_crosswalk(outcomes, keys)
 
 
 def outcome_measurement(measurements: DataFrame, outcome_crosswalk: DataFrame,
                         group_crosswalk: DataFrame, keys: DataFrame) -> DataFrame:
     """Measurements whose outcome and result group both resolve, with the 14 value columns; no dedup
-    beyond repeated source ids."""
+    beyond repeated source ids.  `outcome_nct_id` and `group_nct_id` are the trials of the two."""
     m = _of(measurements, keys).dropDuplicates(["id"])
-    oc = outcome_crosswalk.select(F.col("source_id").alias("outcome_id"), "outcome_type", "measure")
-    gc = group_crosswalk.select(F.col("source_id").alias("result_group_id"), "group_code", "result_type")
+    oc = outcome_crosswalk.select(F.col("source_id").alias("outcome_id"), F.col("nct_id").alias("outcome_nct_id"),
+                                  "outcome_type", "measure")
+    gc = group_crosswalk.select(F.col("source_id").alias("result_group_id"), F.col("nct_id").alias("group_nct_id"),
+                                "group_code", "result_type")
     j = m.join(oc, "outcome_id").join(gc, "result_group_id")
-    return j.select(F.col("id").alias("source_id"), "nct_id", "outcome_type", "measure", "group_code", "result_type",
-                    *MEASUREMENT_VALUES)
+    return j.select(F.col("id").alias("source_id"), "nct_id", "outcome_nct_id", "outcome_type", "measure",
+                    "group_nct_id", "group_code", "result_type", *MEASUREMENT_VALUES)
 
 
 def analysis_id(source_id) -> F.Column:
@@ -192,17 +202,19 @@ def analysis_id(source_id) -> F.Column:
 def outcome_analysis(analyses: DataFrame, outcome_crosswalk: DataFrame, keys: DataFrame) -> DataFrame:
     """Analyses whose outcome resolves, with the p-value as Python renders it and a hashed id."""
     a = _of(analyses, keys).dropDuplicates(["id"])
-    oc = outcome_crosswalk.select(F.col("source_id").alias("outcome_id"), "outcome_type", "measure")
+    oc = outcome_crosswalk.select(F.col("source_id").alias("outcome_id"), F.col("nct_id").alias("outcome_nct_id"),
+                                  "outcome_type", "measure")
     j = a.join(oc, "outcome_id")
     cols = [number_to_text("p_value").alias("p_value") if c == "p_value" else F.col(c) for c in ANALYSIS_VALUES]
-    return j.select(analysis_id("id").alias("analysis_id"), "nct_id", "outcome_type", "measure", *cols)
+    return j.select(analysis_id("id").alias("analysis_id"), "nct_id", "outcome_nct_id", "outcome_type", "measure", *cols)
 
 
 def outcome_analysis_group(links: DataFrame, analyses: DataFrame, outcome_crosswalk: DataFrame,
                            group_crosswalk: DataFrame, keys: DataFrame) -> DataFrame:
     """Distinct (analysis, result group) pairs whose both ends resolve."""
     resolved = outcome_analysis(analyses, outcome_crosswalk, keys).select("analysis_id")
-    l = _of(links, keys).select("outcome_analysis_id", "result_group_id").distinct()
-    gc = group_crosswalk.select(F.col("source_id").alias("result_group_id"), "nct_id", "group_code", "result_type")
+    l = _of(links, keys).select("nct_id", "outcome_analysis_id", "result_group_id").distinct()
+    gc = group_crosswalk.select(F.col("source_id").alias("result_group_id"), F.col("nct_id").alias("group_nct_id"),
+                                "group_code", "result_type")
     j = l.withColumn("analysis_id", analysis_id("outcome_analysis_id")).join(resolved, "analysis_id", "left_semi")
-    return j.join(gc, "result_group_id").select("analysis_id", "nct_id", "group_code", "result_type").distinct()
+    return j.join(gc, "result_group_id").select("analysis_id", "nct_id", "group_nct_id", "group_code", "result_type").distinct()

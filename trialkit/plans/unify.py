@@ -6,19 +6,24 @@ with the same key rules: a site or an indication that both registries name
 gets one id, because ids are hashes of the normalized natural keys, not of
 the source.  Trials keep their own source, so the hub stays unique on
 `(source_id, primary_registry_id)`.
+
+`store_documents` loads them into a stored model, where every trial also gets the
+id of its unified trial: the records of both registries that describe one
+trial share it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialkit.functions import stripped_or_null, surrogate_key
 from trialkit.functions.dates import iso_date
 from trialkit.plans import conform as C
 from trialkit.plans import registry as R
+from trialkit.plans import shred
 
 SOURCE_CODE = "isrctn"
 
@@ -33,8 +38,14 @@ HUB_TYPES = {
 }
 
 
+# The shredded tables that have a place in the unified model, and the model tables that they fill.
+SHREDDED = ["trials", "participant_details", "conditions", "organizations", "trial_centres", "interventions"]
+SHARED_TABLES = ["source", "organization", "indication", "site", "trial", "trial_indication", "trial_sponsor",
+                 "trial_site", "intervention"]
+
+
 def unify_xml(shredded: Mapping[str, DataFrame], source_code: str = SOURCE_CODE) -> dict[str, DataFrame]:
-    """Unified tables from the 18 shredded tables (keys: `trials`, `conditions`, ...)."""
+    """The `SHARED_TABLES` from the shredded ones, which are named as in `SHREDDED`."""
     src = R.source_id(source_code)
     tid = R.trial_id(src, "isrctn_id")
     t = shredded["trials"].alias("t")
@@ -56,6 +67,9 @@ def unify_xml(shredded: Mapping[str, DataFrame], source_code: str = SOURCE_CODE)
     out = {"trial": trial.select(tid.alias("trial_id"), src.alias("source_id"),
                                  *[v.cast(HUB_TYPES[n]).alias(n) for n, v in values.items()])}
 
+    codes = t.sparkSession.range(1).select(F.lit(source_code).alias("source_code"))
+    out["source"] = C.dim_source(codes).select("source_id", "source_code")
+
     cond = shredded["conditions"].select("isrctn_id", stripped_or_null("description").alias("name")).where(
         F.col("name").isNotNull())
     out["indication"] = cond.select("name").distinct().select(
@@ -95,3 +109,40 @@ def unify_xml(shredded: Mapping[str, DataFrame], source_code: str = SOURCE_CODE)
         tid.alias("trial_id"), "intervention_name", "intervention_type", "description")
     return out
 
+
+def store_documents(spark: SparkSession, docs: DataFrame, stored: Mapping[str, DataFrame], clusters: DataFrame,
+                    target: str) -> dict[str, DataFrame]:
+    """Loads judged documents into a stored model; returns the model with the tables written to `target`.
+
+    `clusters` names the unified trial (`cluster_id`) of every record of both registries
+    (`record_id`); all stored trials get it as `unified_id`.
+    """
+    model = unify_xml({n: shred.SHREDDERS[n](docs) for n in SHREDDED})
+    # The documents already show each trial's latest state.
+    model["trial"] = model["trial"].withColumn("snapshot_date", F.col("source_last_updated"))
+    loaded = docs.where("accepted").select(R.trial_id(R.source_id(SOURCE_CODE), "isrctn_id").alias("trial_id")).distinct()
+    merged = R.merged_builders(stored, {n: (lambda d=d: d) for n, d in model.items()}, loaded, F.current_timestamp())
+    unified = clusters.select(F.col("record_id").alias("primary_registry_id"), F.col("cluster_id").alias("unified_id"))
+    hub = merged["trial"]
+    merged["trial"] = lambda: hub().join(unified, "primary_registry_id", "left")
+    return {**stored, **R.stored_model(spark, R.write_model(merged, target))}
+
+
+def unified_trials(model: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per unified trial: its records, indications and organizations, each once and in order.
+
+    The canonical record is the smallest id of the relational registry, or of the other one if there
+    is none; it gives the title.  Names are in lower case.
+    """
+    indications = model["trial_indication"].join(model["indication"], "indication_id").select(
+        "trial_id", F.col("normalized_name").alias("indication"), F.lit(None).cast("string").alias("organization"))
+    organizations = model["trial_sponsor"].join(model["organization"], "organization_id").select(
+        "trial_id", F.lit(None).cast("string").alias("indication"), F.col("normalized_name").alias("organization"))
+    named = model["trial"].select(
+        "trial_id", "unified_id", F.struct((F.col("source_id") != R.source_id(R.SOURCE_CODE)).alias("other"),
+                                           F.col("primary_registry_id").alias("id"), "title").alias("record")
+    ).join(indications.unionByName(organizations), "trial_id", "left")
+    lists = {"record_ids": "record.id", "indications": "indication", "organizations": "organization"}
+    merged = named.groupBy("unified_id").agg(
+        F.min("record").alias("canonical"), *[F.array_sort(F.collect_set(c)).alias(n) for n, c in lists.items()])
+    return merged.select("unified_id", F.col("canonical.id").alias("canonical_id"), "canonical.title", *lists)
