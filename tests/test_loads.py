@@ -118,3 +118,13 @@ def test_incremental_load_resumes_to_the_full_load(spark, odd):
     assert outstanding.count() == 0
     missing = final.where("error_message = 'not found in source'").select("source_record_id")
     assert missing.join(tables["studies"], F.col("source_record_id") == F.col("nct_id"), "left_semi").count() == 0
+
+
+def test_each_batch_reads_only_its_part_of_the_sources(spark, odd, tmp_path):
+    studies = read_table(spark, odd, "studies")
+    batches = studies.select("nct_id").distinct().withColumn("_part", F.pmod(F.hash("nct_id"), F.lit(3)))
+    split = I.split_sources({"studies": studies, "codes": spark.range(1)}, batches, str(tmp_path))
+    one = split["studies"].where("_part = 1")
+    assert "_part" in one._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert spark_rows(split["studies"].drop("_part")) == spark_rows(studies)
+    assert one.select("nct_id").distinct().count() == batches.where("_part = 1").count()

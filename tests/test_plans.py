@@ -7,6 +7,7 @@ import io
 import pytest
 
 from trialkit import jobs
+from trialkit.schemas import RELATIONAL_TABLES
 
 # Jobs planned here; whole loads and streams run eagerly and are checked by their own tests.
 PLANNED = [
@@ -62,3 +63,19 @@ def test_lookups_read_only_needed_columns(spark, sf001):
                                   "cross_registry_links"])
 def test_each_document_is_parsed_once(spark, sf001, name):
     assert plan_of(getattr(jobs, name)(spark, sf001)).count("from_xml(") == 1
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize(("name", "tables"), [("trial_records", len(RELATIONAL_TABLES)), ("export_sectioned_csv", len(jobs.EXPORT_TABLES))])
+def test_tables_are_cut_before_they_are_shuffled(spark, sf001, no_broadcast, name, tables):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    limits = [block.split("Arguments: ")[1].split("\n")[0] for block in plan.split("\n\n") if "WindowGroupLimit\n" in block]
+    assert sum("Partial" in a for a in limits) >= tables
+    assert sum("Final" in a for a in limits) >= tables

@@ -1,8 +1,8 @@
 """Structure census of landed XML documents whose schema is not known up front.
 
 A document's element paths cannot be declared in advance, so a small
-ElementTree node walker runs inside `mapInPandas` on the executors.  Each
-batch is reduced before it leaves Python (counts per path, at most three
+ElementTree node walker runs inside `mapInPandas` on the executors.  What a
+task reads is reduced before it leaves Python (counts per path, at most three
 sample values per path, the first occurrence of each path), and Spark merges
 the partial results with ordinary grouped aggregates.
 
@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialkit.session import scratch_path
 from trialkit.sources.xml import landed_documents
 
 # The walker functions travel to the executors by value, so the Python
@@ -62,9 +63,10 @@ def _element_sample(text):
 
 
 def _census_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per path for all documents of a task."""
+    counts: dict[tuple[str, str], int] = {}
+    samples: dict[tuple[str, str], list[str]] = {}
     for pdf in batches:
-        counts: dict[tuple[str, str], int] = {}
-        samples: dict[tuple[str, str], list[str]] = {}
         for raw in pdf["raw_xml"]:
             nodes = walk(raw)
             if nodes is None:
@@ -77,15 +79,9 @@ def _census_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     s = samples.setdefault(key, [])
                     if len(s) < SAMPLE_SIZE and v not in s:
                         s.append(v)
-        yield pd.DataFrame({
-            "kind": [k for k, _ in counts], "path": [p for _, p in counts], "n": list(counts.values()),
-            "samples": [samples.get(k, []) for k in counts]})
-
-
-def _parsed_docs_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        ok = sum(1 for raw in pdf["raw_xml"] if walk(raw) is not None)
-        yield pd.DataFrame({"docs": [ok]})
+    yield pd.DataFrame({
+        "kind": [k for k, _ in counts], "path": [p for _, p in counts], "n": list(counts.values()),
+        "samples": [samples.get(k, []) for k in counts]})
 
 
 def _partial_census(trial_xml: DataFrame) -> DataFrame:
@@ -101,17 +97,21 @@ def xml_path_census(trial_xml: DataFrame) -> DataFrame:
 def xml_value_samples(trial_xml: DataFrame) -> DataFrame:
     """Per path: its occurrence count and up to three distinct sample values.
 
-    Each batch keeps at most three distinct values per path, so the merged
-    list per path holds at most three per batch before it is cut to three.
+    Every task keeps at most three distinct values per path.  These few rows are stored, so that
+    the documents are parsed once.  The three smallest values of a path stay; each task cuts its own
+    to three before they are shuffled, so no list grows with the corpus.
     """
-    p = _partial_census(trial_xml)
-    g = p.groupBy("kind", "path").agg(F.sum("n").alias("n"), F.flatten(F.collect_list("samples")).alias("_s"))
-    return g.select("kind", "path", "n", F.slice(F.array_distinct("_s"), 1, SAMPLE_SIZE).alias("samples"))
-
-
-def parsed_document_count(trial_xml: DataFrame) -> DataFrame:
-    docs = landed_documents(trial_xml).select("raw_xml")
-    return docs.mapInPandas(_parsed_docs_batches, "docs long").agg(F.sum("docs").alias("docs"))
+    path = scratch_path(trial_xml.sparkSession, "path-census")
+    partial = _partial_census(trial_xml)
+    partial.write.parquet(path)
+    stored = trial_xml.sparkSession.read.schema(partial.schema).parquet(path)
+    values = stored.select("kind", "path", F.explode("samples").alias("value"))
+    rank = F.dense_rank().over(Window.partitionBy("kind", "path").orderBy("value"))
+    few = values.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_SIZE).distinct()
+    samples = few.groupBy("kind", "path").agg(F.array_sort(F.collect_list("value")).alias("samples"))
+    counts = stored.groupBy("kind", "path").agg(F.sum("n").alias("n"))
+    return counts.join(samples, ["kind", "path"], "left").select(
+        "kind", "path", "n", F.coalesce("samples", F.array().cast("array<string>")).alias("samples"))
 
 
 def xml_top_paths(trial_xml: DataFrame, k: int = 10) -> DataFrame:

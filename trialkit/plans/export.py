@@ -28,18 +28,21 @@ SALT_BUCKETS = 64
 
 def top_n_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], n: int,
                   salt_col: str | None = None, buckets: int = SALT_BUCKETS, rank_col: str = "_rank") -> DataFrame:
-    """The first `n` rows per key by `order`, ranked 1..n in `rank_col`.
-
-    Rows are first ranked inside (key, salt) groups, where the salt is a hash
-    of `salt_col` (or of the order columns); only each group's first `n`
-    survive, so the final per-key ranking sees at most `n * buckets` rows
-    however large the key is.
+    """The first `n` distinct rows per key by `order`, ranked 1..n in `rank_col`.
+
+    Rows with equal `order` values are copies and count once.  Rows are first
+    ranked inside (key, salt) groups, where the salt is a hash of `salt_col` (or
+    of the order columns); only each group's first `n` survive, so the final
+    per-key ranking sees at most `n * buckets` rows however large the key is.
+    Given rows that aren't shuffled yet, each task applies both limits to its
+    own rows first, so only those are shuffled.
     """
     key, order = list(key), list(order)
     salt_src = [F.col(salt_col)] if salt_col else [F.col(c) for c in order]
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_src), F.lit(buckets)))
     w1 = Window.partitionBy(*key, "_salt").orderBy(*order)
-    pre = salted.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= n).drop("_r1", "_salt")
+    pre = salted.withColumn("_r1", F.dense_rank().over(w1)).where(F.col("_r1") <= n)
+    pre = pre.dropDuplicates([*key, "_salt", *[c for c in order if c not in key]]).drop("_r1", "_salt")
     w2 = Window.partitionBy(*key).orderBy(*order)
     return pre.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= n)
 
@@ -91,16 +94,16 @@ def export_sectioned_csv(tables: Mapping[str, DataFrame], ids: DataFrame, key: s
     the table list is fixed and small, so each trial is paired with it by
     exploding a literal array rather than by a join.  Rows repeated under
     the same `id` (or, without one, wholly repeated) are copies and appear once.
+    Tables are cut to their first rows before they meet the trials.
     """
-    keyed = {n: (d.dropDuplicates(["id"]) if "id" in d.columns else d.distinct())
-             for n, d in sorted(tables.items()) if key in d.columns}
+    keyed = {n: d for n, d in sorted(tables.items()) if key in d.columns}
     names = list(keyed)
     headers = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(_header(keyed[n].columns)))])
     trials = ids.select(key).distinct()
     slots = trials.select(key, F.posexplode(F.array(*[F.lit(n) for n in names])).alias("_pos", "table"))
     bodies = None
     for n in names:
-        s = table_sections(n, keyed[n].join(trials, key, "left_semi"), key, cap, keyed[n].columns)
+        s = table_sections(n, keyed[n], key, cap, keyed[n].columns)
         bodies = s if bodies is None else bodies.unionByName(s)
     j = slots.join(bodies, [key, "table"], "left")
     section = F.concat(F.col("table"), F.lit(CRLF), headers[F.col("table")], F.lit(CRLF),
@@ -109,12 +112,6 @@ def export_sectioned_csv(tables: Mapping[str, DataFrame], ids: DataFrame, key: s
     return g.select(key, F.array_join(F.transform("_s", lambda x: x["s"]), "").alias("text"))
 
 
-def read_text_files(spark, path: str) -> DataFrame:
-    """`(file, text)`: each file under `path` as one text."""
-    return spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"),
-                                                        F.col("value").alias("text"))
-
-
 def scan_sectioned_csv(files: DataFrame, file_col: str = "file", text_col: str = "text") -> DataFrame:
     """Inventory of sectioned CSV texts: `(file, table, header, row_count)`.
 

@@ -22,6 +22,7 @@ claimed again in the same run.  A rejected trial keeps its earlier rows.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import uuid
 from collections.abc import Mapping
@@ -29,12 +30,13 @@ from collections.abc import Mapping
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trialkit.plans import conform as C
 from trialkit.plans import ledger as L
 from trialkit.plans import registry as R
-from trialkit.session import ensure_checkpoint_dir
-from trialkit.sources.batch_log import BatchLog
+from trialkit.session import ensure_checkpoint_dir, scratch_path
+from trialkit.sources.batch_log import BatchLog, write_concurrently
 
 LEDGER_KEY = ["source_code", "source_record_id"]
 OUTCOMES = "ledger_outcomes"
@@ -80,24 +82,30 @@ def _batch_outcomes(selected: DataFrame, verdicts: DataFrame, run_id: str, run_t
     return o.select("*", F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp").alias("recorded_at"))
 
 
-def load_batch(spark: SparkSession, log: BatchLog, batch: int, tables: Mapping[str, DataFrame],
-               selected: DataFrame, run_id: str, run_ts: dt.datetime, source_code: str = R.SOURCE_CODE) -> None:
-    """Load the selected trials as one committed batch.
+def split_sources(tables: Mapping[str, DataFrame], batches: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Stores each source table's rows by the batch that loads their trial (`nct_id`, `_part`).
 
-    The batch's slices of the source tables feed every target table, so they
-    are persisted for the batch's duration; their size is bounded by the
-    batch, not by the corpus.
+    All tables are read once for all batches; a batch then reads only its own folders.  The rows of
+    a batch are spread over several files, also if most of them belong to one trial.
     """
-    keys = selected.select(F.col("source_record_id").alias("nct_id"))
-    restricted = {n: (d.join(keys, "nct_id", "left_semi") if "nct_id" in d.columns else d)
-                  .persist(StorageLevel.MEMORY_AND_DISK) for n, d in tables.items()}
-    verdicts = C.registry_quarantine(restricted["studies"]).persist(StorageLevel.MEMORY_AND_DISK)
+    def part(name: str) -> DataFrame:
+        rows = tables[name].join(batches, "nct_id")
+        return rows.repartition("_part", F.pmod(F.xxhash64(*tables[name].columns), F.lit(FILES_PER_BATCH)))
+
+    paths = {n: f"{target}/{n}" for n, d in tables.items() if "nct_id" in d.columns}
+    write_concurrently({n: functools.partial(part, n) for n in paths}, paths, partition_by="_part")
+    schemas = {n: StructType([*tables[n].schema, StructField("_part", IntegerType())]) for n in paths}
+    return {**tables, **{n: tables[n].sparkSession.read.schema(schemas[n]).parquet(p) for n, p in paths.items()}}
+
+
+def load_batch(log: BatchLog, batch: int, tables: Mapping[str, DataFrame], selected: DataFrame, run_id: str,
+               run_ts: dt.datetime, source_code: str = R.SOURCE_CODE) -> None:
+    """Load the selected trials, whose source rows `tables` holds, as one committed batch."""
+    verdicts = C.registry_quarantine(tables["studies"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _load_restricted(log, batch, restricted, verdicts, selected, run_id, run_ts, source_code)
+        _load_restricted(log, batch, tables, verdicts, selected, run_id, run_ts, source_code)
     finally:
         verdicts.unpersist()
-        for d in restricted.values():
-            d.unpersist()
 
 
 def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFrame], verdicts: DataFrame,
@@ -134,6 +142,7 @@ def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFra
 
 
 DEFAULT_BATCH_SIZE = 100_000
+FILES_PER_BATCH = 16
 
 
 def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], ledger: DataFrame, state_root: str,
@@ -169,6 +178,8 @@ def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], l
     assigned = (pending.select(*LEDGER_KEY, "created_at")
                 .repartitionByRange(parts, "created_at", "source_record_id")
                 .select(*LEDGER_KEY, F.spark_partition_id().alias("_part"))).checkpoint()
+    batches = assigned.select(F.col("source_record_id").alias("nct_id"), "_part")
+    split = split_sources(tables, batches, scratch_path(spark, "batch-sources")) if total else {}
     done = 0
     for part in range(parts if total else 0):
         if max_batches is not None and done >= max_batches:
@@ -176,7 +187,8 @@ def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], l
         sel = assigned.where(F.col("_part") == part).select(*LEDGER_KEY)
         if sel.isEmpty():
             continue
-        load_batch(spark, log, log.last_batch() + 1, tables, sel, run_id, run_ts, source_code)
+        own = {n: d.where(F.col("_part") == part).drop("_part") if "_part" in d.columns else d for n, d in split.items()}
+        load_batch(log, log.last_batch() + 1, own, sel, run_id, run_ts, source_code)
         done += 1
     return log
 

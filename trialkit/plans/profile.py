@@ -70,23 +70,22 @@ def trial_records(tables: Mapping[str, DataFrame], trials: DataFrame, cap: int =
     """Per chosen trial and table: its row count and up to `cap` rows as a JSON array.
 
     Rows are taken in ascending id order (studies by snapshot date).  The
-    `row_number() <= cap` filter is planned as a window group limit, so each
-    task keeps at most `cap` rows per trial before the shuffle and a hot
+    tables are counted and cut before they meet the chosen trials: each task
+    keeps at most `cap` of its own rows per trial before the shuffle, so a hot
     trial never sends all of its rows to one task.
     """
     keys = trials.select("nct_id").distinct()
     out = None
     for name, df in tables.items():
-        d = restrict_to_keys(df, keys)
         order = ["snapshot_date"] if name == "studies" else ["id"]
         order += [c for c in df.columns if c not in order]
         w = Window.partitionBy("nct_id").orderBy(*order)
-        capped = d.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
+        capped = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
         rows = capped.groupBy("nct_id").agg(
             F.array_sort(F.collect_list(F.struct(F.col("_rn"), F.struct(*df.columns).alias("r")))).alias("_rows"))
         rows = rows.select("nct_id", F.to_json(F.transform("_rows", lambda x: x["r"]),
                                                {"ignoreNullFields": "false"}).alias("rows"))
-        counts = d.groupBy("nct_id").agg(F.count(F.lit(1)).alias("n"))
+        counts = df.groupBy("nct_id").agg(F.count(F.lit(1)).alias("n"))
         t = (keys.join(counts, "nct_id", "left").join(rows, "nct_id", "left")
              .select("nct_id", F.lit(name).alias("table_name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                      F.coalesce("rows", F.lit("[]")).alias("rows")))

@@ -15,7 +15,8 @@ Reload rules depend on `fetched_at`, not on arrival, and step 2 always sees
 every document of a touched trial, so the final tables do not depend on how
 documents were split into batches or in which order they landed.  No
 document is parsed twice, and the parsed trees live in Parquet, where each
-table reads back only its own nested columns.  A replayed batch id that
+table reads back only its own nested columns.  They are stored by bucket of the
+trial, and a batch reads only the buckets of its own trials.  A replayed batch id that
 already committed is skipped.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialkit.plans import shred
-from trialkit.sources.batch_log import BatchLog
+from trialkit.sources.batch_log import BUCKET, BatchLog, buckets_of, in_buckets
 from trialkit.sources.xml import landed_documents, parse_documents
 
 DOCUMENTS = "documents"
@@ -37,10 +38,10 @@ def apply_document_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None
     if log.is_committed(batch_id):
         return
     landed = landed_documents(batch.select("isrctn_id", "raw_xml", "fetched_at"))
-    stored = log.read_all(DOCUMENTS)
+    stored = log.read_all(DOCUMENTS, buckets_of(batch, "isrctn_id"))
     new = landed if stored is None else landed.join(stored.select(*DOC_KEY), DOC_KEY, "left_anti")
     attempt = log.begin()
-    staged = log.stage(attempt, DOCUMENTS, shred.with_verdict(parse_documents(new)))
+    staged = log.stage(attempt, DOCUMENTS, in_buckets(shred.with_verdict(parse_documents(new)), "isrctn_id")).drop(BUCKET)
     touched = staged.select("isrctn_id").distinct()
     docs = staged
     if stored is not None:

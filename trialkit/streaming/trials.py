@@ -5,7 +5,8 @@ Each micro-batch is applied with `foreachBatch` as one commit of a
 hub's upsert rule and written as a delta; the hub is read back as, per
 trial, the row of its latest batch.  Because the rule keeps a stored version
 whenever the incoming one is older, the final hub does not depend on how
-the input was split into batches or in which order versions arrived.
+the input was split into batches or in which order versions arrived.  The hub
+is stored by bucket of the trial, so a batch reads only the buckets it changes.
 
 Spark replays a micro-batch after a failure with the same batch id; a batch
 id that already has a commit is skipped, so a replay changes nothing.  The
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trialkit.plans import conform as C
 from trialkit.plans import registry as R
-from trialkit.sources.batch_log import BatchLog
+from trialkit.sources.batch_log import BatchLog, buckets_of, in_buckets
 
 HUB = "trial"
 
@@ -33,11 +34,11 @@ def apply_trial_batch(log: BatchLog, batch: DataFrame, batch_id: int, source_cod
     src = R.source_id(source_code)
     incoming = batch.where(F.col("brief_title").isNotNull()).select(
         R.trial_id(src, "nct_id").alias("trial_id")).distinct()
-    stored = log.read_latest_per_key(HUB, ["trial_id"])
+    stored = log.read_latest_per_key(HUB, ["trial_id"], buckets_of(incoming, "trial_id"))
     if stored is not None:
         stored = stored.join(incoming, "trial_id", "left_semi")
     merged = C.upsert_trials(stored, batch, src, F.current_timestamp())
-    log.commit(batch_id, {HUB: merged})
+    log.commit(batch_id, {HUB: in_buckets(merged, "trial_id")})
 
 
 def start_trial_upserts(stream: DataFrame, state_root: str, checkpoint: str, source_code: str = R.SOURCE_CODE,
