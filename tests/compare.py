@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["studies", "conditions", "sponsors", "overall_officials", "facilities", "interventions",
           "design_groups", "design_group_interventions", "result_groups", "reported_events",
-          "trial_xml", "load_ledger"]
+          "trial_xml", "load_ledger", "study_details", "outcomes"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

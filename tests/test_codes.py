@@ -20,7 +20,11 @@ def test_codes_fold_case_and_space_and_leave_gaps(spark):
     assert gaps == {("phase", "PHASE9"): 1, ("status", ""): 1}
 
 
-def test_sponsor_roles(spark):
-    links = spark.createDataFrame([("lead",), ("Collaborator",), (None,), ("other",)], "sponsor_role string")
-    got = [r.sponsor_role_code for r in codes.sponsor_role_codes(links).collect()]
-    assert got == ["sponsor", "collaborator", None, None]
+def test_codes_of_details_sponsors_and_outcomes(spark):
+    coded = spark.createDataFrame([("T1",), ("T2",), ("T3",)], "primary_registry_id string")
+    details = spark.createDataFrame([("T1", "All"), ("T1", "All"), ("T2", "unknown")], "nct_id string, gender string")
+    sponsors = spark.createDataFrame([("T1", "lead"), ("T1", "Collaborator"), ("T1", "LEAD"), ("T2", None), ("T2", "owner")],
+                                     "nct_id string, lead_or_collaborator string")
+    outcomes = spark.createDataFrame([("T1", "post_hoc"), ("T1", "OTHER"), ("T1", "PRIMARY"), ("T9", "primary")], "nct_id string, outcome_type string")
+    assert sorted(tuple(r) for r in codes.with_detail_codes(coded, details, sponsors, outcomes).collect()) == [
+        ("T1", "All", "All", ["collaborator", "sponsor"], ["other", "primary"]), ("T2", "unknown", None, [], []), ("T3", None, None, [], [])]

@@ -665,8 +665,10 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standard_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Standard codes of each conformed trial, its sponsors' roles and its reported outcomes."""
     from trialkit.plans import codes
-    return codes.standard_codes(C.conform_trial(_t(spark, root, "studies")))
+    coded = codes.standard_codes(C.conform_trial(_t(spark, root, "studies")))
+    return codes.with_detail_codes(coded, *[_t(spark, root, n) for n in ["study_details", "sponsors", "outcomes"]])
 
 
 def _unified_model(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:

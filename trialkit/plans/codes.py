@@ -1,4 +1,4 @@
-"""Standard codes on conformed trials and sponsor links.
+"""Standard codes on conformed trials, their sponsors and their reported outcomes.
 
 The registry's raw vocabularies are mapped to the unified model's codes with
 literal maps evaluated inside the query (no join, no driver round trip).
@@ -49,6 +49,12 @@ SPONSOR_ROLES = {
     "collaborator": "collaborator",
 }
 
+# Sex that a trial takes: raw value -> standard sex.
+SEXES = {"ALL": "All", "FEMALE": "Female", "MALE": "Male"}
+
+# Type of a reported outcome: lower-cased raw type -> standard type.
+OUTCOME_TYPES = {"primary": "primary", "secondary": "secondary", "other": "other", "post_hoc": "other"}
+
 
 def code(c: Column, mapping: dict[str, str], fold: str | None = "upper") -> Column:
     """The standard code of a raw value; raw values are compared stripped and case-folded."""
@@ -59,7 +65,7 @@ def code(c: Column, mapping: dict[str, str], fold: str | None = "upper") -> Colu
 
 
 def standard_codes(trials: DataFrame) -> DataFrame:
-    """Per conformed trial: raw and standard study type, phase and status, plus the results flag."""
+    """Per conformed trial its raw and standard study type, phase and status."""
     return trials.select(
         "primary_registry_id",
         "study_type", code(F.col("study_type"), STUDY_TYPES).alias("study_type_code"),
@@ -67,8 +73,25 @@ def standard_codes(trials: DataFrame) -> DataFrame:
         "status", code(F.col("status"), STATUSES).alias("status_code"))
 
 
-def sponsor_role_codes(links: DataFrame, role_col: str = "sponsor_role") -> DataFrame:
-    return links.withColumn("sponsor_role_code", code(F.col(role_col), SPONSOR_ROLES, fold="lower"))
+def _codes_per_trial(rows: DataFrame, column: str, mapping: dict[str, str], name: str) -> DataFrame:
+    """The distinct standard codes that a trial's rows have, in order; at most as many as the mapping has."""
+    coded = rows.select(F.col("nct_id").alias("primary_registry_id"), code(F.col(column), mapping, fold="lower").alias("code"))
+    return coded.groupBy("primary_registry_id").agg(F.array_sort(F.collect_set("code")).alias(name))
+
+
+def with_detail_codes(coded: DataFrame, details: DataFrame, sponsors: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Adds the sex that a trial takes, its sponsors' roles and the types of its reported outcomes.
+
+    Roles and types are lists, empty where a trial has none.
+    """
+    sex = details.groupBy(F.col("nct_id").alias("primary_registry_id")).agg(F.max("gender").alias("sex"))
+    lists = [_codes_per_trial(sponsors, "lead_or_collaborator", SPONSOR_ROLES, "sponsor_role_codes"),
+             _codes_per_trial(outcomes, "outcome_type", OUTCOME_TYPES, "outcome_type_codes")]
+    out = coded.join(sex.withColumn("sex_code", code(F.col("sex"), SEXES)), "primary_registry_id", "left")
+    for found in lists:
+        name = found.columns[1]
+        out = out.join(found, "primary_registry_id", "left").withColumn(name, F.coalesce(name, F.array().cast("array<string>")))
+    return out
 
 
 def unmapped_codes(coded: DataFrame, pairs: dict[str, str]) -> DataFrame:
