@@ -2,6 +2,7 @@
 
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -121,6 +122,58 @@ def test_secrets_by_form_and_by_randomness():
     assert scan("123E4567-E89B-12D3-A456-426614174000") == scan(None) == scan("") == []
 
 
+def test_secrets_by_form_equal_brute_force():
+    parts = ["password", "Api_Key", "apikey", "token", "'", '"', " ", "  ", ":", "=", "AKIA", "A1B2C3D4E5F6G7", "0123456789abcdef", "0a", "Z", "/x.y-", "é", "\n", "abcdefghijkl"]
+    names = ["password", "passwd", "secret", "token", "api_key", "apikey"]
+    value = set(string.ascii_letters + string.digits + "+/_.=-")
+
+    def run(text, at, characters):
+        end = at
+        while end < len(text) and text[end] in characters:
+            end += 1
+        return end
+
+    def assigned(text, at):
+        """End of an assignment that begins here and where its value begins, if there is one."""
+        for name in names:
+            if text[at : at + len(name)].lower() == name:
+                after = at + len(name)
+                after += text[after : after + 1] in ("'", '"')
+                after = run(text, after, " ")
+                if text[after : after + 1] in (":", "="):
+                    after = run(text, after + 1, " ")
+                    after += text[after : after + 1] in ("'", '"')
+                    if (end := run(text, after, value)) > after:
+                        return end, after
+        return None
+
+    random, scan = np.random.default_rng(2), secrets.SecretScanner().scan
+    for _ in range(3000):
+        text = "".join(random.choice(parts, random.integers(1, 14)))
+        expected, at = [], 0
+        while at < len(text):
+            found = assigned(text, at)
+            if found and found[0] - found[1] >= 12:
+                expected.append(("assign", at, found[0]))
+            at = found[0] if found else at + 1
+        for kind, start, characters, least in (("access", "AKIA", set(UPPER + DIGITS), 18), ("hex", "", set("0123456789abcdef"), 16)):
+            at = 0
+            while at < len(text):
+                end = run(text, at + len(start), characters) if text.startswith(start, at) else at
+                if end - at >= least:
+                    expected.append((kind, at, end))
+                at = end if end > at + len(start) else at + 1
+        assert [s for s in scan(text) if s[0] in secrets.FORMS] == sorted(expected, key=lambda s: (s[1], secrets.FORMS.index(s[0]))), text
+
+
+def test_many_secrets_in_one_text_take_seconds():
+    random = np.random.default_rng(1)  # the hashes are made up for this test
+    text = " ".join(random.bytes(20).hex() for _ in range(100_000))
+    begun = time.perf_counter()
+    assert len(secrets.SecretScanner().scan(text)) == 100_000
+    assert time.perf_counter() - begun < 60
+
+
 @pytest.mark.parametrize(("characters", "length"), [
     (LOWER + DIGITS, 32), (LOWER + DIGITS, 20), (UPPER + "234567", 32), (LOWER + UPPER + DIGITS, 24), (LOWER + UPPER, 24),
 ])
@@ -193,11 +246,44 @@ def test_template_that_the_shortest_page_lacks(spark):
     ("<p>One <a class=ad>Buy <a>now</a></a> two <b>three</b></p>", "One two three"),
     ("<article><div class=banner>Text of the article</div><p>End</article>", "Text of the article\nEnd"),
     ("<div class=sidebar><article>Teaser</article></div><article>Text</article>", "Text"),
+    ("<article>Text<div id=comments><p>A reader's long comment on it</div></article><div class='box comments'>Another</div>", "Text"),
+    ("<p>Text<section class=comments><p>A reader's long comment on it</section>", "Text"),
+    ("<div id=comments><article>Text</article></div>", "Text"),
+    ("<p>One <a href=x\">two</a> <p data-id='ad' title='a > b'>three", "One two\nthree"),
+    ("<p>1 < 2 <!-- > --> or<br/>3 <a title=\"never closed>", "1 < 2 or 3"),
 ])
 def test_names_that_only_resemble_boilerplate_keep_their_text(page, text):
     assert wrappers.main_text(page) == text
 
 
+def test_hard_pages_are_read_quickly():
+    paragraphs = lambda start, n=5000: "".join(f"<p>{start} {i}</p>" for i in range(n)) + "<p>Same</p>"
+    begun = time.perf_counter()
+    assert wrappers.main_text("<div>" * 100_000 + "Text" + "</b></div>" * 100_000) == "Text"
+    assert wrappers.main_text("Text" + "<a " * 50_000) == "Text" == wrappers.main_text("Text<script>" + "</script " * 50_000)
+    pages = [wrappers.Page(paragraphs(start)).tree for start in ("one", "two")]
+    assert [x.text for x, _ in wrappers.align(*pages)] == ["Same"]
+    assert time.perf_counter() - begun < 20
+
+
+@pytest.mark.parametrize("repeats", [True, False])
+def test_aligned_blocks_are_equal_and_in_order(repeats):
+    random = np.random.default_rng(3)
+    for _ in range(40):
+        lists = [random.choice(9, random.integers(1, 9), replace=repeats).astype(str).tolist() for _ in range(2)]
+        a, b = (wrappers.parse("<ul>" + "".join(f"<li>{x}" for x in found) + "</ul>") for found in lists)
+        places = [{id(n): i for i, n in enumerate(wrappers._blocks(tree))} for tree in (a, b)]
+        pairs = sorted((places[0][id(x)], places[1][id(y)]) for x, y in wrappers.align(a, b))
+        assert all(lists[0][i] == lists[1][j] for i, j in pairs)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:], strict=False))
+        if not repeats:
+            longest = np.zeros((len(lists[0]) + 1, len(lists[1]) + 1), int)
+            for i, x in enumerate(lists[0]):
+                for j, y in enumerate(lists[1]):
+                    longest[i + 1, j + 1] = longest[i, j] + 1 if x == y else max(longest[i, j + 1], longest[i + 1, j])
+            assert len(pairs) == longest[-1, -1]
+
+
 @pytest.mark.parametrize("operator", [
     jaccard.near_duplicates, factors.without_repeats, quality.quality_verdicts, mixing.mix_sources, simhash.compare_with_next, secrets.secret_report,
 ])

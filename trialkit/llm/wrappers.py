@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import bisect
 import functools
 import html as entities
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs contentinfo footer menu menubar nav navbar navigation "
     "newsletter popup sidebar sponsored toolbar".split()
 )
+#: Whole class names and ids of containers that hold readers' comments.
+COMMENT_NAMES = frozenset("comments comments-area comment-list commentlist disqus_thread".split())
 #: Elements that don't part the text around them into blocks.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong "
@@ -43,32 +47,51 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _ENDS_P = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+#: The value of an attribute, and an attribute.  Quotes only count where a value begins.
+_VALUE = r"""(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s"'>][^\s>]*+)"""
+_ATTRIBUTE = rf"[^\s/>=]++(?:\s*+=\s*+{_VALUE}?+)?+"
+#: Comments, declarations and tags.  One that is never closed runs up to the page's end.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.DOTALL
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[\s/=]++|{_ATTRIBUTE})*+)(?:>|\Z)", re.DOTALL
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMED_VALUE = re.compile(rf"([^\s/>=]++)\s*+=\s*+({_VALUE})")
+
+
+def _names(attributes: str) -> set[str]:
+    """Class names, ids and roles of a tag, in lower case."""
+    values = [value.strip("\"'") for name, value in _NAMED_VALUE.findall(attributes) if name.lower() in ("class", "id", "role")]
+    return set(" ".join(values).lower().split())
 
 
 class Node:
     """A block element, or a block of text when `text` is set.
 
-    `skip` marks boilerplate, and `doubtful` what only looks like it by its name.
+    `skip` marks boilerplate, `doubtful` what only looks like it by its name, and `comments` what
+    holds readers' comments by its name.
     """
 
-    __slots__ = ("label", "children", "text", "skip", "doubtful")
+    __slots__ = ("label", "tag", "children", "text", "skip", "doubtful", "comments")
+
+    def __init__(self, label: str, text: str | None = None, skip: bool = False, doubtful: bool = False, comments: bool = False):
+        self.label, self.tag, self.children, self.text = label, label.split(".", 1)[0], [], text
+        self.skip, self.doubtful, self.comments = skip, doubtful, comments
 
-    def __init__(self, label: str, text: str | None = None, skip: bool = False, doubtful: bool = False):
-        self.label, self.children, self.text, self.skip, self.doubtful = label, [], text, skip, doubtful
 
-    @property
-    def tag(self) -> str:
-        return self.label.split(".", 1)[0]
+def in_order(root: Node, into=lambda node: True) -> list[Node]:
+    """`root` and all below it in page order, without what is below nodes that `into` refuses."""
+    found, todo = [], [root]
+    while todo:
+        found.append(node := todo.pop())
+        if into(node):
+            todo.extend(reversed(node.children))
+    return found
 
 
 def parse(html: str) -> Node:
     """The tree of a page's blocks.  Inline markup vanishes, and unclosed elements end with their parent."""
     root = Node("")
     stack = [root]
+    opened: Counter[str] = Counter()
     text: list[str] = []
     # Inline elements that are nodes: their depth, their tag and how many of that tag are open inside.
     inline: list[list] = []
@@ -80,6 +103,11 @@ def parse(html: str) -> Node:
             if block:
                 stack[-1].children.append(Node("#text", block))
 
+    def close(depth: int) -> None:
+        """Ends the element at that depth of the stack and all inside it."""
+        opened.subtract(n.tag for n in stack[depth:])
+        del stack[depth:]
+
     at = 0
     while True:
         m = _MARKUP.search(html, at)
@@ -92,10 +120,10 @@ def parse(html: str) -> Node:
         if not tag:
             continue
         if tag in _RAW and not m[1]:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        names = {w for found in _NAMES.findall(m[3]) for w in "".join(found).lower().split()} if m[3] else set()
+        names = _names(m[3]) if m[3] and not m[1] else set()
         while inline and inline[-1][0] >= len(stack):
             inline.pop()
         if tag in INLINE and (m[1] or tag in _VOID or not names & BOILERPLATE_NAMES):
@@ -105,77 +133,160 @@ def parse(html: str) -> Node:
                 inline[-1][2] += -1 if m[1] else 1
                 if inline[-1][2] < 0:
                     flush()
-                    del stack[inline.pop()[0] :]
+                    close(inline.pop()[0])
             continue
         flush()
         if m[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag] > 0:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
             continue
-        if tag in _ENDS_P and stack[-1].tag == "p":
-            stack.pop()
-        elif stack[-1].tag in _ENDED_BY.get(tag, ()):
-            stack.pop()
-        doubtful = tag == "form" or (tag == "header" and not any(n.tag in ("article", "main") for n in stack))
+        if (tag in _ENDS_P and stack[-1].tag == "p") or stack[-1].tag in _ENDED_BY.get(tag, ()):
+            close(len(stack) - 1)
+        doubtful = tag == "form" or (tag == "header" and not (opened["article"] or opened["main"]))
         doubtful = doubtful or (tag not in ("html", "body") and bool(names & BOILERPLATE_NAMES))
-        node = Node(".".join([tag, *sorted(names)]), skip=tag in BOILERPLATE_TAGS, doubtful=doubtful)
+        comments = tag not in ("html", "body") and bool(names & COMMENT_NAMES)
+        node = Node(".".join([tag, *sorted(names)]), None, tag in BOILERPLATE_TAGS, doubtful or comments, comments)
         stack[-1].children.append(node)
         if tag not in _VOID:
             if tag in INLINE:
                 inline.append([len(stack), tag, 0])
             stack.append(node)
+            opened[tag] += 1
     flush()
     return root
 
 
+class Common:
+    """A page's tree cut down to the blocks whose texts another page has too.
+
+    Equal trees have equal numbers, given by `numbers` for both pages.
+    """
+
+    __slots__ = ("node", "number", "label", "children", "size")
+
+    def __init__(self, node: Node, children: list[Common], numbers: dict[tuple, int]):
+        self.node, self.label, self.children = node, node.label, children
+        key = (node.text,) if node.text is not None else (node.label, *[c.number for c in children])
+        self.number = numbers.setdefault(key, len(numbers))
+        self.size = 1 + sum(c.size for c in children)
+
+    def blocks(self) -> list[Node]:
+        return [c.node for c in in_order(self) if c.node.text is not None]
+
+
+def _common(root: Node, texts: set[str], numbers: dict[tuple, int]) -> Common | None:
+    kept: dict[int, Common] = {}
+    for node in reversed(in_order(root)):
+        children = [kept.pop(id(c)) for c in node.children if id(c) in kept]
+        if children or (node.text is not None and node.text in texts):
+            kept[id(node)] = Common(node, children, numbers)
+    return kept.get(id(root))
+
+
+def _steps(run):
+    """Runs a generator that yields further ones for their results, however deep they nest."""
+    calls, result = [run], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as end:
+            calls.pop()
+            result = end.value
+    return result
+
+
+def _anchors(x: list[Common], y: list[Common]) -> list[tuple[int, int]]:
+    """The longest row of equal nodes, each the only one of its kind on either side, that both sides have in order."""
+    seen = [Counter(c.number for c in side) for side in (x, y)]
+    place = {c.number: j for j, c in enumerate(y) if seen[1][c.number] == 1}
+    lows: list[int] = []
+    ends: list[tuple] = []
+    for i, c in enumerate(x):
+        if seen[0][c.number] == 1 and (j := place.get(c.number)) is not None:
+            at = bisect.bisect_left(lows, j)
+            lows[at : at + 1], ends[at : at + 1] = [j], [(i, j, ends[at - 1] if at else None)]
+    found, last = [], ends[-1] if ends else None
+    while last:
+        found.append(last[:2])
+        last = last[2]
+    return found[::-1]
+
+
+def _best_rows(x: list[Common], y: list[Common], value: dict[tuple[int, int], int]) -> tuple[int, list[tuple[int, int]]]:
+    """The pairs of nodes, in order on both sides, with the largest total value."""
+    kinds = sorted({c.number for c in y})
+    columns = np.searchsorted(kinds, [c.number for c in y])
+    values = {c.number: np.array([value.get((c.number, k), 0) for k in kinds])[columns] for c in x}
+    above, up, left = np.zeros(len(y) + 1, np.int64), [], []
+    for c in x:
+        row = np.maximum.accumulate(np.append(0, np.maximum(above[1:], above[:-1] + values[c.number])))
+        up.append(np.packbits(row == above))
+        left.append(np.packbits(np.append(False, row[1:] == row[:-1])))
+        above = row
+    pairs, i, j = [], len(x), len(y)
+    while i and j:
+        bit = 128 >> (j & 7)
+        if up[i - 1][j >> 3] & bit:
+            i -= 1
+        elif left[i - 1][j >> 3] & bit:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs.append((i, j))
+    return int(above[-1]), pairs[::-1]
+
+
 def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of text blocks that simple tree matching aligns: the largest order-preserving mapping.
+    """Pairs of equal text blocks that simple tree matching aligns: the largest order-preserving mapping.
 
-    Two nodes match if their labels are equal; their children are then aligned by dynamic programming.
+    Two elements match if their labels are equal and something equal is inside both; their children
+    are then aligned by dynamic programming.  Only blocks that both pages have take part, and
+    children that are equal and occur once are aligned first, so tables only cover the gaps.
     """
-    known: dict[tuple[int, int], tuple[int, list | None]] = {}
-
-    def match(x: Node, y: Node) -> tuple[int, list | None]:
-        if x.label != y.label:
-            return 0, None
-        if x.text is not None:
-            return (3 if x.text == y.text else 2), None
-        if (found := known.get((id(x), id(y)))) is not None:
-            return found
-        rows = [[0] * (len(y.children) + 1)]
-        for p in x.children:
-            above, row = rows[-1], [0]
-            for j, q in enumerate(y.children):
-                best = max(above[j + 1], row[j])
-                if p.label == q.label:
-                    best = max(best, above[j] + match(p, q)[0])
-                row.append(best)
-            rows.append(row)
-        known[id(x), id(y)] = found = (rows[-1][-1] + 1, rows)
-        return found
-
-    pairs: list[tuple[Node, Node]] = []
-    todo = [(a, b)]
+    shared = {n.text for n in in_order(a)} & {n.text for n in in_order(b)} - {None}
+    numbers: dict[tuple, int] = {}
+    x, y = _common(a, shared, numbers), _common(b, shared, numbers)
+    if x is None or y is None:
+        return []
+    known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+
+    def match(x: Common, y: Common):
+        """Size of the largest mapping; `known` keeps the children that it pairs."""
+        if x.number == y.number:
+            return x.size
+        if x.label != y.label or x.node.text is not None:
+            return 0
+        if (x.number, y.number) not in known:
+            total, pairs, i, j = 0, [], 0, 0
+            for p, q in [*_anchors(x.children, y.children), (len(x.children), len(y.children))]:
+                left, right = x.children[i:p], y.children[j:q]
+                if left and right:
+                    value = {}
+                    for c in {c.number: c for c in left}.values():
+                        for d in {d.number: d for d in right}.values():
+                            if c.label == d.label and (size := (yield match(c, d))):
+                                value[c.number, d.number] = size
+                    if value:
+                        size, found = _best_rows(left, right, value)
+                        total += size
+                        pairs += [(i + k, j + m) for k, m in found]
+                if p < len(x.children):
+                    total += x.children[p].size
+                    pairs.append((p, q))
+                i, j = p + 1, q + 1
+            known[x.number, y.number] = (total + 1 if total else 0), pairs
+        return known[x.number, y.number][0]
+
+    aligned: list[tuple[Node, Node]] = []
+    todo = [(x, y)] if _steps(match(x, y)) else []
     while todo:
         x, y = todo.pop()
-        if x.text is not None:
-            pairs.append((x, y))
-            continue
-        rows = match(x, y)[1]
-        if rows is None:
-            continue
-        i, j = len(x.children), len(y.children)
-        while i and j:
-            if rows[i][j] == rows[i - 1][j]:
-                i -= 1
-            elif rows[i][j] == rows[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                todo.append((x.children[i], y.children[j]))
-    return pairs
+        if x.number == y.number:
+            aligned += zip(x.blocks(), y.blocks(), strict=True)
+        else:
+            todo += [(x.children[i], y.children[j]) for i, j in known[x.number, y.number][1]]
+    return aligned
 
 
 def _pruned(root: Node) -> Node:
@@ -183,33 +294,31 @@ def _pruned(root: Node) -> Node:
 
     An element that only looks like boilerplate stays if it holds the page's main element, all its
     articles, or more than half the text of the article around it.  A page without articles is one.
+    Readers' comments stay only if the page's articles, or all its text, are among them.
     """
-
-    def size(node: Node) -> int:
-        return 0 if node.skip else len(node.text or "") + sum(map(size, node.children))
-
-    def count(node: Node, tag: str, surely: bool = False) -> int:
-        """Elements of a tag in `node`; with `surely`, only those outside doubtful elements."""
-        if node.skip or node.text is not None or (surely and node.doubtful):
-            return 0
-        return (node.tag == tag) + sum(count(c, tag, surely) for c in node.children)
-
-    @functools.cache
-    def kind() -> str | None:
-        """The element that holds the page's article, if any does."""
-        return next((tag for tag in ("main", "article") if count(root, tag)), None)
-
-    @functools.cache
-    def sure() -> bool:
-        return count(root, kind(), True) > 0
+    size: dict[int, int] = {}
+    held: dict[int, frozenset[str]] = {}  # which of article and main a node holds or is
+    surely: dict[int, frozenset[str]] = {}  # the same, outside doubtful elements
+    nothing: frozenset[str] = frozenset()
+    for node in reversed(in_order(root, lambda n: not n.skip)):
+        own = frozenset((node.tag,)) if node.tag in ("article", "main") else nothing
+        children = [] if node.skip else node.children
+        size[id(node)] = 0 if node.skip else len(node.text or "") + sum(size[id(c)] for c in children)
+        held[id(node)] = nothing if node.skip else own.union(*(held[id(c)] for c in children))
+        surely[id(node)] = nothing if node.skip or node.doubtful else own.union(*(surely[id(c)] for c in children))
+    kind = next((tag for tag in ("main", "article") if tag in held[id(root)]), None)
 
     def stays(node: Node, area: Node | None) -> bool:
-        if area is None and kind():
-            return not sure() and count(node, kind()) > 0
-        return 2 * size(node) > size(area or root)
-
-    def copied(node: Node, area: Node | None) -> Node:
-        out = Node(node.label, node.text)
+        if area is None and kind:
+            return kind not in surely[id(root)] and kind in held[id(node)]
+        if node.comments:
+            return area is None and size[id(node)] == size[id(root)]
+        return 2 * size[id(node)] > size[id(area or root)]
+
+    result = Node(root.label, root.text)
+    todo: list[tuple[Node, Node, Node | None]] = [(root, result, None)]
+    while todo:
+        node, out, area = todo.pop()
         joins = False
         if area is None and node.tag in ("article", "main"):
             area = node
@@ -220,23 +329,18 @@ def _pruned(root: Node) -> Node:
                 out.children[-1].text += " " + child.text
             else:
                 joins = False
-                out.children.append(copied(child, area))
-        return out
-
-    return copied(root, None)
+                out.children.append(Node(child.label, child.text))
+                todo.append((child, out.children[-1], area))
+    return result
 
 
-def _articles(node: Node) -> list[Node]:
-    if node.tag in ("article", "main"):
-        return [node]
-    return [found for child in node.children for found in _articles(child)]
+def _articles(tree: Node) -> list[Node]:
+    outside = lambda node: node.tag not in ("article", "main")
+    return [node for node in in_order(tree, outside) if not outside(node)]
 
 
-def _blocks(node: Node) -> Iterator[Node]:
-    if node.text is not None:
-        yield node
-    for child in node.children:
-        yield from _blocks(child)
+def _blocks(tree: Node) -> list[Node]:
+    return [node for node in in_order(tree) if node.text is not None]
 
 
 class Page:
@@ -244,7 +348,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tree = _pruned(parse(html))
-        self.blocks = list(_blocks(self.tree))
+        self.blocks = _blocks(self.tree)
         self.texts = {b.text for b in self.blocks}
         self.article = {b.text for b in _article_blocks(self.tree)}
 
@@ -271,7 +375,7 @@ def constant_blocks(page: Page, sample: str) -> list[int] | None:
     if are_copies(model, page):
         return None
     number = {id(b): i for i, b in enumerate(model.blocks)}
-    return [number[id(x)] for x, y in align(model.tree, page.tree) if x.text == y.text]
+    return [number[id(x)] for x, _ in align(model.tree, page.tree)]
 
 
 def main_text(html: str | None, templates: Iterable[tuple[str, Iterable[int]]] = ()) -> str:
@@ -289,7 +393,7 @@ def main_text(html: str | None, templates: Iterable[tuple[str, Iterable[int]]] =
     for sample, constant in templates:
         model = _sample_page(sample)
         nodes = {id(model.blocks[i]) for i in constant}
-        dropped |= {id(y) for x, y in align(model.tree, tree) if x.text == y.text and id(x) in nodes}
+        dropped |= {id(y) for x, y in align(model.tree, tree) if id(x) in nodes}
     found = _article_blocks(tree)
     return "\n".join(b.text for b in [b for b in found if id(b) not in dropped] or found)
 
