@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import functools
 import math
 import re
@@ -109,6 +110,24 @@ def random_windows(candidate: str, width: int, bits: float) -> Iterator[tuple[in
         yield begin, stop
 
 
+class Cover:
+    """The places of a text that some spans take up."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        self.starts, self.ends = [], []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        """Whether any span overlaps the one from `start` to `end`."""
+        i = bisect.bisect_left(self.starts, end) - 1
+        return i >= 0 and self.ends[i] > start
+
+
 class SecretScanner:
     """Scans texts for credentials; `width` is the length of an entropy window."""
 
@@ -133,25 +152,35 @@ class SecretScanner:
         found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]
+        by_form, rest = Cover(found), []
         for alphabet, pattern in zip(self.classes, self.candidates, strict=True):
+            taken = Cover([*found, *rest])
             for m in pattern.finditer(text):
                 if not any(c.isdigit() for c in m.group()):
                     continue
                 for at, part in self._suspect(m):
                     for a, b in random_windows(part, self.width, alphabet.bits):
-                        a, b = a + at, b + at
-                        if not any(a < end and start < b for _, start, end in found):
-                            found.append((alphabet.kind, a, b))
-        # A key of letters and digits counts whole, with what the windows above found of it.
+                        if not taken.meets(a + at, b + at):
+                            rest.append((alphabet.kind, a + at, b + at))
+        # A key of letters and digits counts whole, with what the windows above found of it.  Those
+        # spans lie apart, so in order of their starts only the last one before a key can reach into it.
+        rest.sort(key=lambda s: s[1])
+        later, i = [], 0
         for m in _KEY.finditer(text):
             a, b = m.span()
-            touched = [s for s in found if a < s[2] and s[1] < b]
-            if any(s[0] in FORMS for s in touched) or self.allowed.search(m.group()) or not is_random_key(m.group()):
+            while i < len(rest) and rest[i][2] <= a:
+                later.append(rest[i])
+                i += 1
+            touched = [later.pop()] if later and later[-1][2] > a else []
+            while i < len(rest) and rest[i][1] < b:
+                touched.append(rest[i])
+                i += 1
+            if by_form.meets(a, b) or self.allowed.search(m.group()) or not is_random_key(m.group()):
+                later += touched
                 continue
-            kind = touched[0][0] if touched else self.classes[-1].kind
-            found = [s for s in found if s not in touched]
-            found.append((kind, min([a, *(s[1] for s in touched)]), max([b, *(s[2] for s in touched)])))
-        return sorted(found, key=lambda s: (s[1], self.order[s[0]]))
+            kind = min((s[0] for s in touched), key=self.order.get, default=self.classes[-1].kind)
+            later.append((kind, min([a, *(s[1] for s in touched)]), max([b, *(s[2] for s in touched)])))
+        return sorted([*found, *later, *rest[i:]], key=lambda s: (s[1], self.order[s[0]]))
 
     def mask(self, text: str | None) -> str | None:
         """The text with every secret, or run of overlapping ones, replaced by `[secret]`."""
