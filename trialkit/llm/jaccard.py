@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialkit.llm.packed import bucket_count, deal, unpack
+from trialkit.llm.rows import only, with_row_ids
 from trialkit.llm.words import chunks, mix, words_of
 from trialkit.operators.components import connected_components
 from trialkit.session import ensure_checkpoint_dir
@@ -376,6 +377,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` without near duplicates: of each group the document with the smallest id stays."""
-    kept = near_duplicates(docs, size, percent).filter("component_id = doc_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(*[docs[c] for c in docs.columns])
+    """The rows of `docs` without near duplicates: of each group the one with the smallest `doc_id` stays.
+
+    Ids may be null, which come last, or repeat.
+    """
+    rows = with_row_ids(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return only(rows, first.select("first._row"))

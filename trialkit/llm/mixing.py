@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialkit.llm.quality import SPACE
+from trialkit.llm.rows import with_row_ids
 
 #: Ranges of random keys in which each source's sizes are summed before the running sums.
 RANGES = 4096
@@ -31,18 +32,19 @@ def share_targets(sizes: list[int], weights: list[float], total: float, epochs:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, epochs: float = 2,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """For each document its size in words, its source's size and target, and the words the mix takes.
 
     Sources, by code point with null last, have the weights in turn.  Each source's documents are put
     in order of a random key, hashed from `doc_id`.  The mix takes whole epochs of them and then the
     first ones, up to exactly the target rounded to a word: the document at the cut is taken in part.
-    A document never counts more than `epochs` times.  Reruns give the same mix.
+    A document never counts more than `epochs` times.  Reruns give the same mix.  The columns named
+    in `keep` stay.
     """
     spark = docs.sparkSession
-    key = F.xxhash64("doc_id", F.lit(seed))
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     sized = docs.select(
-        "doc_id", "source", word_count("text").alias("size"), key.alias("key"),
+        "doc_id", *keep, "source", word_count("text").alias("size"), key.alias("key"),
         F.pmod(F.shiftrightunsigned(key, 20), F.lit(RANGES)).alias("range"),
     )
     sums = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -66,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - whole * F.col("source_size") - F.col("range_start") - F.col("inside")
     return placed.select(
-        "doc_id", "size", "source_size", "target",
+        "doc_id", *keep, "size", "source_size", "target",
         (whole * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))).cast("long").alias("taken"),
     )
 
@@ -75,16 +77,17 @@ def mixed(docs: DataFrame, copy: str | None = None, **options) -> DataFrame:
     """The mix itself: rows of `docs`, as often as the mix takes them, with all their columns.
 
     A document at a cut comes once more with its first words only, as many as the budget allows.
-    With `copy`, a column of that name numbers the copies of each document from 1.
+    With `copy`, a column of that name numbers the copies of each row from 1.  Ids may be null or repeat.
     """
-    taken = mix_sources(docs, **options).filter("taken > 0").select(F.col("doc_id").alias("_id"), "size", "taken")
-    epochs = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    copies = docs.join(taken.dropDuplicates(["_id"]), F.col("_id") == docs["doc_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), epochs)))
-    left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
+    rows = with_row_ids(docs)
+    mix = mix_sources(rows.select("doc_id", "_row", "source", "text"), keep=("_row",), **options)
+    taken = mix.filter("taken > 0").select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    epochs = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
+    copies = rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), epochs)))
+    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     first = F.array_join(F.slice(F.array_remove(F.split("text", SPACE), ""), F.lit(1), left.cast("int")), " ")
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(first)
-    columns = {"text": text}
+    columns = {"text": F.when(left >= F.col("_size"), F.col("text")).otherwise(first)}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(left >= F.col("size"), F.col("n_chars")).otherwise(F.char_length(first)).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(left >= F.col("_size"), F.col("n_chars")).otherwise(F.char_length(first)).cast(docs.schema["n_chars"].dataType)
     numbers = [F.col("_copy").alias(copy)] if copy else []
-    return copies.select(*[columns[c].alias(c) if c in columns else docs[c] for c in docs.columns], *numbers)
+    return copies.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns], *numbers)

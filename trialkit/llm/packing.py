@@ -19,6 +19,12 @@ GROUP_PIECES = 20_000
 GROUP_SEQUENCE_PIECES = 4_000
 
 
+def most_pieces(docs: DataFrame, length: int = 4096) -> int:
+    """The number of pieces that the texts have at most: an id stands for a byte or more."""
+    more = F.floor(F.octet_length("text") / length)
+    return docs.agg(F.count("*") + F.coalesce(F.sum(more), F.lit(0))).first()[0]
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1) -> DataFrame:
     """Token ids of each whole text and `end`, cut into pieces of at most `length` ids.
 
@@ -156,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataF
     pieces = tokenized_pieces(docs, tokenizer, length).select(
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")
     )
-    return place(pieces, docs.count(), length)
+    return place(pieces, most_pieces(docs, length), length)
 
 
 def sequences(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
@@ -164,7 +170,7 @@ def sequences(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
 
     A `copy` column tells rows with the same `doc_id` apart.
     """
-    return join_pieces(tokenized_pieces(docs, tokenizer, length), docs.count(), length)
+    return join_pieces(tokenized_pieces(docs, tokenizer, length), most_pieces(docs, length), length)
 
 
 def join_pieces(pieces: DataFrame, total: int, length: int = 4096) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialkit.llm.rows import only, with_row_ids
 from trialkit.session import ensure_checkpoint_dir
 
 SPACE = r"[ \t\n\x0B\f\r]+"
@@ -162,6 +163,7 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF, least: int = 200)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` whose documents are kept, with all their columns."""
-    kept = quality_verdicts(docs).filter("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(*[docs[c] for c in docs.columns])
+    """The rows of `docs` whose texts are kept, with all their columns.  Ids may be null or repeat."""
+    rows = with_row_ids(docs)
+    verdicts = quality_verdicts(rows.select(F.col("_row").alias("doc_id"), "lang", "source", "text"))
+    return only(rows, verdicts.filter("kept").select(F.col("doc_id").alias("_row")))
