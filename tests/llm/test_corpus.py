@@ -64,6 +64,21 @@ def test_shared_shingles_are_counted_alike_in_any_number_of_slices(monkeypatch):
         assert all(common[i, j] == expected[i][j] for i in range(6) for j in range(6) if i != j)
 
 
+def test_clusters_keep_linked_sets_and_part_from_unlike_ones(spark):
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 1 << 63, 100, np.uint64)
+    sets = {}
+    for i in range(0, 60, 2):  # pairs of linked sets; those of different pairs share a third
+        base = np.concatenate([common, rng.integers(0, 1 << 63, 200, np.uint64)])
+        sets |= {i: np.sort(base), i + 1: np.sort(np.append(base[:-25], rng.integers(0, 1 << 63, 25, np.uint64)))}
+    held = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in sets.items()], "node long, shingles binary")
+    one = held.selectExpr("node", "0L as cluster")
+    found = {r.node: r.cluster for r in jaccard._split(held, one, 80).collect()}
+    assert found == {i: i - i % 2 for i in sets}
+    size = list(sets.values())
+    assert jaccard.possible_links([jaccard.sketch(s) for s in size[::2]], [jaccard.sketch(s) for s in size[1::2]], 80) == [(i, i + 30) for i in range(30)]
+
+
 def test_repeated_passages_equal_brute_force(docs):
     seen, expected = {}, {}
     for i, text in sorted(texts_of(docs).items()):

@@ -7,13 +7,15 @@ one group with at most one difference, so two of its partitions, and one signatu
 
 Signatures only propose candidates.  Those that share fewer signatures than any link would take drop
 out, and so do those with too many shingles that no other candidate has.  The others form clusters.
+Signatures shared by chance chain many unlike sets into clusters that grow with the corpus.  Short
+sketches, which bound the difference of two sets from below, therefore split the clusters first.
 The shingle sets inside a cluster are then compared exactly, in blocks of bounded size, and a block
 yields a spanning forest of its links, not all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +31,10 @@ from trialkit.session import ensure_checkpoint_dir
 
 #: Sets of a cluster that are compared in one task with those of one other block.
 BLOCK_SETS = 500
+#: The same for sketches, which are much shorter than sets.
+BLOCK_SKETCHES = 4000
+#: Bits of a sketch.
+SKETCH_BITS = 1024
 #: Candidates up to this number (16 bytes each) are sent to all tasks, else joined.
 BROADCAST_ROWS = 1_000_000
 #: Shingles that are counted at once when the sets of a block are compared.
@@ -156,8 +162,13 @@ def links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list
     if b is not None:
         linked[: len(a), : len(a)] = False
         linked[len(a) :, len(a) :] = False
-    forest, left = [], np.ones(len(sets), bool)
-    for root in range(len(sets)):
+    return _forest(linked)
+
+
+def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """A spanning forest of the graph with this symmetric matrix."""
+    forest, left = [], np.ones(len(linked), bool)
+    for root in range(len(linked)):
         if not left[root]:
             continue
         left[root] = False
@@ -171,6 +182,42 @@ def links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list
     return forest
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The size of a shingle set, and for each part of the shingle domain whether it holds an odd number.
+
+    A shingle that only one of two sets has changes one bit at most, so the sets differ in at least
+    as many shingles as their sketches do in bits.
+    """
+    part = (mix(shingles) >> np.uint64(32)) * np.uint64(SKETCH_BITS) >> np.uint64(32)
+    odd = np.bincount(part.astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.append(np.uint64(len(shingles)), np.packbits(odd.astype(np.uint8)).view(np.uint64))
+
+
+def possible_links(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
+    """As `links`, but from sketches: a forest of all pairs that these don't rule out."""
+
+    def read(sketches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.stack(sketches)
+        bits = np.unpackbits(np.ascontiguousarray(rows[:, 1:]).view(np.uint8), axis=1)
+        return rows[:, 0].astype(np.int64), 1 - 2 * bits.astype(np.float32)
+
+    if not a or b == []:
+        return []
+    size, signs = read(a)
+    other_size, other = read(b) if b is not None else (size, signs)
+    product = signs @ other.T
+    near = np.empty(product.shape, bool)
+    for i in range(len(a)):
+        differences = np.maximum((SKETCH_BITS - product[i].astype(np.int64)) // 2, np.abs(size[i] - other_size))
+        near[i] = (100 + percent) * differences <= (100 - percent) * (size[i] + other_size)
+    if b is None:
+        return _forest(near)
+    both = np.zeros((len(a) + len(b),) * 2, bool)
+    both[: len(a), len(a) :] = near
+    both[len(a) :, : len(a)] = near.T
+    return _forest(both)
+
+
 def _signed(sets: Iterator[tuple[int, np.ndarray]], percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Deals out the signatures of named shingle sets, each set once a task, a million signatures at a time."""
     scheme, seen, held = PartEnum(percent), set(), 0
@@ -295,50 +342,36 @@ def _clusters(held: DataFrame, percent: int, buckets: int) -> DataFrame:
 
     signed = held.select("node", "shingles").mapInArrow(sign, _SIGNED)
     edges = signed.groupBy("bucket").applyInArrow(stars, "bucket int, low binary, high binary").groupBy("bucket").applyInArrow(merged, "a long, b long")
-    found = connected_components(edges, "a", "b")
-    return found.unionAll(found.select("component", "component").distinct()).toDF("node", "cluster")
+    return _members(edges)
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """For each document the size of its shingle set and the smallest `doc_id` it is linked to.
+def _split(held: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """The clusters without the sets that no other one of theirs is near to by its sketch, and parted between such sets."""
 
-    Two documents link if their sets of `size`-word shingles, with A-Z in lower case, have a Jaccard
-    similarity of `percent` / 100 or more; `component_id` also follows links through others.  Texts
-    with fewer words are one shingle.  Null texts and those without words link with nothing.  The
-    result has one row for each row of `docs`; rows without a `doc_id` get no component.
-    """
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), set_id(s) if len(s) else None) for _, s in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([name for _, name in found], pa.int64())],
-                ["doc_id", "n_shingles", "node"],
-            )
+            short = [sketch(np.frombuffer(packed.as_buffer(), np.uint64)).tobytes() for packed in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], ["node", "sketch"])
 
-    ensure_checkpoint_dir(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    buckets = bucket_count(docs)
-    candidates = _candidates(docs, size, percent, buckets).checkpoint()
-    sets = docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long").checkpoint()
-    first = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    members = first.join(candidates, "node").select("doc_id", "node").checkpoint()
-    if members.count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
+    sketches = held.select("node", "shingles").mapInArrow(shorten, "node long, sketch binary")
+    return _members(_compared(sketches, clusters, BLOCK_SKETCHES, possible_links, percent))
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [s.tobytes() for _, s in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["node", "shingles"])
 
-    held = docs.select("doc_id", "text").join(members, "doc_id").select("node", "text").mapInArrow(collect, "node long, shingles binary").checkpoint()
-    clusters = _clusters(_without_loners(held, percent, max(16, buckets // 4)), percent, buckets).checkpoint()
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    held = held.join(clusters.join(blocks, "cluster"), "node").select("node", "cluster", "blocks", "shingles")
+def _members(edges: DataFrame) -> DataFrame:
+    """Each set that has an edge (`a`, `b`) to another one, and its cluster."""
+    found = connected_components(edges, "a", "b")
+    return found.unionAll(found.select("component", "component").distinct()).toDF("node", "cluster")
+
+
+def _compared(held: DataFrame, clusters: DataFrame, size: int, find: Callable[..., list[tuple[int, int]]], percent: int) -> DataFrame:
+    """Edges that `find` yields among the packed records (`node`, record) of each cluster, in blocks of `size`."""
+    record = held.columns[1]
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    held = held.join(clusters.join(blocks, "cluster"), "node").select("node", "cluster", "blocks", record)
     # A set meets every other block of its cluster: it goes to the pairs of blocks that hold its own.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    dealt = held.select("node", "cluster", own.alias("own"), F.explode(pairs).alias("pair"), "shingles").select("cluster", "pair.i", "pair.j", "own", "node", "shingles")
+    dealt = held.select("node", "cluster", own.alias("own"), F.explode(pairs).alias("pair"), record).select("cluster", "pair.i", "pair.j", "own", "node", record)
     ordered = dealt.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j", "own", "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,7 +383,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             own, other = [r for r in rows if r[1] == i], [r for r in rows if r[1] != i]
             nodes = [r[2] for r in own + other]
             arrays = [[np.frombuffer(r[3], np.uint64) for r in part] for part in (own, other)]
-            return [(nodes[a], nodes[b]) for a, b in links(arrays[0], arrays[1] if i != j else None, percent)]
+            return [(nodes[a], nodes[b]) for a, b in find(arrays[0], arrays[1] if i != j else None, percent)]
 
         def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([e[k] for e in found], pa.int64()) for k in (0, 1)], ["a", "b"])
@@ -368,7 +401,45 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         if rows:
             yield batch_of(edges(rows))
 
-    linked = connected_components(ordered.mapInArrow(compare, "a long, b long"), "a", "b")
+    return ordered.mapInArrow(compare, "a long, b long")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """For each document the size of its shingle set and the smallest `doc_id` it is linked to.
+
+    Two documents link if their sets of `size`-word shingles, with A-Z in lower case, have a Jaccard
+    similarity of `percent` / 100 or more; `component_id` also follows links through others.  Texts
+    with fewer words are one shingle.  Null texts and those without words link with nothing.  The
+    result has one row for each row of `docs`; rows without a `doc_id` get no component.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(s), set_id(s) if len(s) else None) for _, s in shingle_sets(batch.column(1), size)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([name for _, name in found], pa.int64())],
+                ["doc_id", "n_shingles", "node"],
+            )
+
+    ensure_checkpoint_dir(docs.sparkSession)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    buckets = bucket_count(docs)
+    candidates = _candidates(docs, size, percent, buckets).checkpoint()
+    sets = docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long").checkpoint()
+    first = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    members = first.join(candidates, "node").select("doc_id", "node").checkpoint()
+    if members.count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [s.tobytes() for _, s in shingle_sets(batch.column(1), size)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["node", "shingles"])
+
+    held = docs.select("doc_id", "text").join(members, "doc_id").select("node", "text").mapInArrow(collect, "node long, shingles binary").checkpoint()
+    sharing = _clusters(_without_loners(held, percent, max(16, buckets // 4)), percent, buckets).checkpoint()
+    clusters = _split(held, sharing, percent).checkpoint()
+    linked = connected_components(_compared(held, clusters, BLOCK_SETS, links, percent), "a", "b")
     # A component's id is its smallest document, so the smallest of each set comes first.
     named = first.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "doc_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
