@@ -120,6 +120,11 @@ def test_incremental_load_resumes_to_the_full_load(spark, odd):
     assert missing.join(tables["studies"], F.col("source_record_id") == F.col("nct_id"), "left_semi").count() == 0
 
 
+def test_a_larger_registry_takes_larger_batches_not_more():
+    assert [I.batch_count(n) for n in (0, 100_000, 100_001, 3_600_000)] == [1, 1, 2, I.MOST_BATCHES]
+    assert I.batch_count(3_600_000, 100_000) == 36
+
+
 def test_each_batch_reads_only_its_part_of_the_sources(spark, odd, tmp_path):
     studies = read_table(spark, odd, "studies")
     batches = studies.select("nct_id").distinct().withColumn("_part", F.pmod(F.hash("nct_id"), F.lit(3)))

@@ -141,18 +141,27 @@ def _load_restricted(log: BatchLog, batch: int, restricted: Mapping[str, DataFra
     log.commit(batch, deltas, {"trial": batch_trials})
 
 
+#: Records of a batch, unless that makes more than `MOST_BATCHES` of them.
 DEFAULT_BATCH_SIZE = 100_000
+MOST_BATCHES = 6
 FILES_PER_BATCH = 16
 
 
+def batch_count(records: int, batch_size: int | None = None) -> int:
+    """Batches for so many records.  Without a set size their number is bounded, as each has a fixed cost."""
+    if batch_size is None:
+        return max(1, min(MOST_BATCHES, math.ceil(records / DEFAULT_BATCH_SIZE)))
+    return max(1, math.ceil(records / max(1, batch_size)))
+
+
 def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], ledger: DataFrame, state_root: str,
-                         batch_size: int = DEFAULT_BATCH_SIZE, policy: str = "retry",
+                         batch_size: int | None = None, policy: str = "retry",
                          source_code: str = R.SOURCE_CODE, run_ts: dt.datetime | None = None,
                          max_batches: int | None = None) -> BatchLog:
     """Load every outstanding record of `source_code`, oldest first, about `batch_size` records per batch.
 
     A batch costs a fixed number of Spark jobs whatever its size, so batches
-    should be large; the default takes a full registry in a handful.
+    should be large; the default takes a registry of any size in a handful.
     `max_batches` stops the run early (as a crash would); calling again with
     the same `state_root` resumes where the last commit left off.
     """
@@ -169,12 +178,12 @@ def run_incremental_load(spark: SparkSession, tables: Mapping[str, DataFrame], l
         return view.where(F.col("status").isin(*statuses) & ~F.col("last_run").eqNullSafe(F.lit(run_id)))
 
     # Batches are contiguous age ranges: range partitioning by (created_at, id) into
-    # ceil(n / batch_size) parts numbers every outstanding record with its batch in one
+    # `batch_count` parts numbers every outstanding record with its batch in one
     # distributed pass.  A top-k per batch would merge batch_size rows from every
     # partition in a single task.
     pending = outstanding()
     total = pending.count()
-    parts = max(1, math.ceil(total / max(1, batch_size)))
+    parts = batch_count(total, batch_size)
     assigned = (pending.select(*LEDGER_KEY, "created_at")
                 .repartitionByRange(parts, "created_at", "source_record_id")
                 .select(*LEDGER_KEY, F.spark_partition_id().alias("_part"))).checkpoint()
