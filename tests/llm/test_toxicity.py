@@ -25,3 +25,12 @@ def test_every_labelled_text_counts(spark, monkeypatch):
     held_out = [r for r in rows if found[r[0]].held_out]
     assert len(held_out) == len(rows) - len(learned)
     assert np.mean([found[r[0]].predicted == r[3] for r in held_out]) > 0.95
+
+
+def test_a_share_sends_four_bytes_a_number_whatever_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARE", 40)
+    docs = spark.range(100).selectExpr("id as doc_id", "concat('word', id) as text", "'en' as lang", "cast(id % 2 as int) as toxic")
+    texts = toxicity.labelled_texts(docs.drop("toxic").repartition(7), docs.select("doc_id", "toxic"))
+    sent = toxicity._results(texts, lambda documents, labels: np.ones(3200)).selectExpr("count(distinct task)", "sum(length(numbers))").first()
+    shares = -(-texts.count() // 40)
+    assert tuple(sent) == (shares, shares * 3200 * 4)

@@ -159,38 +159,54 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Documents whose CRC-32 of the id is divisible by five are held out, and null labels don't count.
     `apart` marks a quarter, on which thresholds are set.
     """
-    known = labels.filter("toxic in (0, 1) and crc32(cast(doc_id as string)) % 5 != 0").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    learned = "crc32(cast(doc_id as string)) % 5 != 0"
+    known = labels.filter(f"toxic in (0, 1) and {learned}").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
 
     @F.arrow_udf("binary")
     def rows(texts: pa.Array) -> pa.Array:
         out = [part.astype(np.uint16).tobytes() for _, words, first in word_rows(texts) for part in np.split(words, first[1:-1])]
         return pa.array(out, pa.binary())
 
-    texts = docs.join(known, "doc_id").select("doc_id", "lang", "toxic", rows("text").alias("words"))
+    shares = max(1, -(-known.count() // SHARE))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        # Every share costs a whole model in each round, so their number follows from the texts alone.
+        return rows.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(shares))).repartitionById(shares, F.col("share"))
+
+    # Both sides are dealt alike, so the join moves nothing; words take a third of their text's bytes.
+    words = docs.filter(learned).select("doc_id", "lang", rows("text").alias("words"))
+    texts = dealt(words).join(dealt(known), ["share", "doc_id"])
     keyed = texts.select(F.xxhash64("doc_id", "toxic", "words").alias("key"), "lang", "toxic", "words")
-    shares = -(-known.count() // SHARE)
-    return keyed.withColumn("apart", F.pmod(F.xxhash64("key"), F.lit(4)) == 0).repartition(max(1, shares), "key").checkpoint()
+    return keyed.withColumn("apart", F.pmod(F.xxhash64("key"), F.lit(4)) == 0)
 
 
-def _summed(texts: DataFrame, result: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> np.ndarray | None:
-    """The sum of what `result` makes of the words and labels in each task, or None without texts."""
+def _results(texts: DataFrame, result: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
+    """What `result` makes of the words and labels in each task, in parts of single-precision numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, None) if (batches := list(batches)) else None
         if table is not None and table.num_rows:
             table = table.sort_by("key")
             found = result([np.frombuffer(w.as_buffer(), np.uint16) for w in table["words"]], table["toxic"].to_numpy().astype(np.float32))
-            parts = [part.astype(np.float64).tobytes() for part in np.array_split(found, PARTS)]
+            parts = [part.astype(np.float32).tobytes() for part in np.array_split(found, PARTS)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(PARTS), pa.int32()), pa.array([table["key"][0].as_py()] * PARTS, pa.int64()), pa.array(parts, pa.binary())], ["part", "task", "numbers"])
+                [pa.array(range(PARTS), pa.int32()), pa.array([table["key"][0].as_py()] * PARTS, pa.int64()),
+                 pa.array([table.num_rows] * PARTS, pa.int64()), pa.array(parts, pa.binary())], ["part", "task", "texts", "numbers"])
+
+    return texts.select("key", "toxic", "words").mapInArrow(run, "part int, task long, texts long, numbers binary")
+
+
+def _summed(texts: DataFrame, result: Callable[[list[np.ndarray], np.ndarray], np.ndarray], by_texts: bool = False) -> np.ndarray | None:
+    """The sum of the tasks' results, times their numbers of texts if `by_texts`, or None without texts."""
 
     def add(table: pa.Table) -> pa.Table:
         # In a fixed order, so that reruns agree to the last bit.
-        total = sum(np.frombuffer(x.as_buffer(), np.float64) for x in table.sort_by("task")["numbers"])
+        table = table.sort_by("task")
+        total = sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) * (n.as_py() if by_texts else 1)
+                    for x, n in zip(table["numbers"], table["texts"], strict=True))
         return pa.table({"part": table["part"][:1], "numbers": pa.array([total.tobytes()], pa.binary())})
 
-    found = texts.select("key", "toxic", "words").mapInArrow(run, "part int, task long, numbers binary").groupBy("part").applyInArrow(add, "part int, numbers binary")
-    rows = sorted(found.collect())
+    rows = sorted(_results(texts, result).groupBy("part").applyInArrow(add, "part int, numbers binary").collect())
     return np.concatenate([np.frombuffer(r.numbers, np.float64) for r in rows]) if rows else None
 
 
@@ -214,9 +230,9 @@ def trained(texts: DataFrame, rounds: int = 4) -> TextCNN | None:
 
         def train(documents: list[np.ndarray], labels: np.ndarray, start=start, seed=number) -> np.ndarray:
             own = TextCNN(seed=seed, weights={k: v.copy() for k, v in start.items()}).fit(documents, labels)
-            return np.append(np.concatenate([v.ravel() for v in own.weights.values()]).astype(np.float64), 1) * len(labels)
+            return np.append(np.concatenate([v.ravel() for v in own.weights.values()]), np.float32(1))
 
-        total = _summed(texts, train)
+        total = _summed(texts, train, by_texts=True)
         ends = np.cumsum([v.size for v in start.values()])
         means = np.split((total[:-1] / total[-1]).astype(np.float32), ends[:-1])
         model = TextCNN(weights={k: m.reshape(v.shape) for (k, v), m in zip(start.items(), means, strict=True)})
@@ -262,7 +278,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score is 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = labelled_texts(docs, labels)
+    texts = labelled_texts(docs, labels).checkpoint()
     model = trained(texts)
     logits = {lang: np.log(t / (1 - t)) for lang, t in language_thresholds(texts).items()} if model is not None else {}
     middle = logits.pop(None, 0.0)
