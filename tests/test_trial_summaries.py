@@ -1,5 +1,6 @@
 """Trial activity, shared names, assembled studies and the search index on literal rows."""
 
+import re
 from datetime import date
 
 from trialkit.plans import analytics, details, search
@@ -47,3 +48,12 @@ def test_index_counts_words_by_trial_and_is_read_back_in_order(spark, tmp_path):
     index = search.stored_index(search.word_index(criteria, outcomes), str(tmp_path / "index"))
     assert rows(index) == [("18", "a", 1, 0, 1), ("age", "a", 1, 0, 2), ("age", "b", 0, 2, 2), ("follow", "a", 1, 0, 1),
                            ("up", "a", 1, 0, 2), ("up", "b", 0, 2, 2), ("äge", "a", 1, 0, 1)]
+
+
+def test_more_trials_are_indexed_by_more_tasks(spark, capsys):
+    criteria = spark.createDataFrame([("a", "Age")], "nct_id string, criterion_text string")
+    outcomes = spark.createDataFrame([("b", "Age", None)], "nct_id string, measure string, description string")
+    index = search.word_index(criteria, outcomes, trials=100 * search.TRIALS_PER_TASK)
+    index.explain()
+    assert re.search(r"hashpartitioning\(nct_id#\d+, 101\)", capsys.readouterr().out)
+    assert rows(index) == [("age", "a", 1, 0, 2), ("age", "b", 0, 1, 2)]
