@@ -1,10 +1,10 @@
 """Generic DataFrame operators: merges, deduplication and key joins."""
 
-from trialkit.operators.joins import (lookup_dimension, remap_keys, restrict_tables, restrict_to_keys,
-                                      trial_keys)
+from trialkit.operators.joins import (kept_apart, lookup_dimension, remap_keys, restrict_tables,
+                                      restrict_to_keys, trial_keys)
 from trialkit.operators.merge import (dedup_by_key, insert_missing, replace_children, sequence_within,
                                       union_distinct, upsert)
 
-__all__ = ["lookup_dimension", "remap_keys", "restrict_tables", "restrict_to_keys", "trial_keys",
+__all__ = ["kept_apart", "lookup_dimension", "remap_keys", "restrict_tables", "restrict_to_keys", "trial_keys",
            "dedup_by_key", "insert_missing", "replace_children", "sequence_within", "union_distinct",
            "upsert"]
